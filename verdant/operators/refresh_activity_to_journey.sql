@@ -1,0 +1,2 @@
+-- uses: refresh
+SELECT * FROM rj

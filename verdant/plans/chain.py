@@ -1,0 +1,50 @@
+"""The shared chain from a raw activity export to interval tables, as lazy plans."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from verdant.functions.rules import AS_OF, DEFAULT_RULES, Rules
+from verdant.operators import cleaning, intervals
+from verdant.sources import ingest
+
+
+@dataclass(frozen=True)
+class ExtractChain:
+    """Every stage of one activity extract, built lazily from the raw rows."""
+
+    raw: DataFrame
+    as_of: datetime = AS_OF
+    rules: Rules = DEFAULT_RULES
+
+    @property
+    def clean(self) -> DataFrame:
+        return ingest.clean_activity(self.raw)
+
+    @property
+    def rejects(self) -> DataFrame:
+        return ingest.activity_rejects(self.raw)
+
+    def deduped(self, clean: DataFrame | None = None) -> DataFrame:
+        return cleaning.dedupe_activity(self.clean if clean is None else clean)
+
+    def survivors(self, clean: DataFrame | None = None) -> DataFrame:
+        return cleaning.select_best_transaction(self.deduped(clean))
+
+    def sequenced(self, clean: DataFrame | None = None) -> DataFrame:
+        return cleaning.sequence_events(cleaning.drop_noise(self.survivors(clean), self.rules))
+
+    def type_events(self, clean: DataFrame | None = None) -> DataFrame:
+        return cleaning.classify_type_events(self.sequenced(clean), self.rules)
+
+    def status_events(self, clean: DataFrame | None = None) -> DataFrame:
+        return cleaning.classify_status_events(self.sequenced(clean), self.rules)
+
+    def type_intervals(self, clean: DataFrame | None = None) -> DataFrame:
+        return intervals.build_type_intervals(self.type_events(clean), self.as_of, self.rules)
+
+    def status_intervals(self, clean: DataFrame | None = None) -> DataFrame:
+        return intervals.build_status_intervals(self.status_events(clean), self.as_of)

@@ -20,7 +20,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
+BUCKET = "month_bucket"
 
 
 def _ordered_struct(order: Sequence[str], values: Sequence[str]) -> Column:

@@ -57,23 +57,23 @@ def ordered_within(
         bucket,
         F.coalesce(
             F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-        F.lead("_first").over(across).alias("_next"),
-        F.sum("_n").over(Window.partitionBy(*keys)).alias("_total"),
+        ).alias("__offset"),
+        F.lead("_first").over(across).alias("__next"),
+        F.sum("_n").over(Window.partitionBy(*keys)).alias("__total"),
     )
     out = df.join(stats, [*keys, bucket])
     inside = Window.partitionBy(*keys, bucket).orderBy(*order)
     cols = {}
     if number:
-        cols[number] = (F.row_number().over(inside) - 1 + F.col("_offset") + F.lit(number_base)).cast("bigint")
+        cols[number] = (F.row_number().over(inside) - 1 + F.col("__offset") + F.lit(number_base)).cast("bigint")
     if leads:
         is_last = F.lead(F.lit(1)).over(inside).isNull()
         for name, value in leads.items():
             j = lead_values.index(value)
-            cols[name] = F.when(is_last, F.col("_next")[f"v{j}"]).otherwise(F.lead(value).over(inside))
+            cols[name] = F.when(is_last, F.col("__next")[f"v{j}"]).otherwise(F.lead(value).over(inside))
     if total:
-        cols[total] = F.col("_total").cast("bigint")
-    return out.withColumns(cols).drop("_offset", "_next", "_total")
+        cols[total] = F.col("__total").cast("bigint")
+    return out.withColumns(cols).drop("__offset", "__next", "__total")
 
 
 def key_aggregates(

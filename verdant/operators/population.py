@@ -24,13 +24,19 @@ from verdant.functions.expressions import (
 )
 from verdant.functions.rules import ACTIVE, AS_OF, CALENDAR_START, REVOKED, TEMPORARY
 
-DAILY_MEASURES: dict[str, Column] = {
-    "active_cnts": F.col("activity_calc").isin(list(ACTIVE)),
-    "temporary_inactive": F.col("activity_calc").isin(list(TEMPORARY)),
-    "revoked": F.col("activity_calc").isin(list(REVOKED)),
-    "general_leave": F.col("activity_calc") == "general leave",
-    "winbacks": F.col("activity_calc") == "winback",
-}
+DAILY_MEASURE_NAMES = ("active_cnts", "temporary_inactive", "revoked", "general_leave", "winbacks")
+
+
+def daily_measures() -> dict[str, Column]:
+    """The five head-count measures as row conditions on activity_calc."""
+    state = F.col("activity_calc")
+    return {
+        "active_cnts": state.isin(list(ACTIVE)),
+        "temporary_inactive": state.isin(list(TEMPORARY)),
+        "revoked": state.isin(list(REVOKED)),
+        "general_leave": state == "general leave",
+        "winbacks": state == "winback",
+    }
 
 
 def calendar_end(as_of: datetime = AS_OF) -> date:
@@ -93,17 +99,17 @@ def daily_member_counts(
     journey: DataFrame, start: date = CALENDAR_START, end: date | None = None
 ) -> DataFrame:
     """Flagship daily head counts, test accounts skipped, uncovered days omitted."""
-    return daily_counts(exclude_test_accounts(journey), DAILY_MEASURES, start, end or calendar_end())
+    return daily_counts(exclude_test_accounts(journey), daily_measures(), start, end or calendar_end())
 
 
 def snapshot_balances(journey: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The five daily measures at the chosen dates, test accounts included; a
     date covered by no row gives zeros."""
     lo, hi = min(dates), max(dates)
-    counts = daily_counts(journey, DAILY_MEASURES, lo, hi, keep_uncovered=True)
+    counts = daily_counts(journey, daily_measures(), lo, hi, keep_uncovered=True)
     wanted = journey.sparkSession.createDataFrame([(d,) for d in sorted(set(dates))], "snapshot_date date")
     return wanted.join(F.broadcast(counts), wanted.snapshot_date == counts.calendar_date, "left").select(
-        "snapshot_date", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in DAILY_MEASURES]
+        "snapshot_date", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in DAILY_MEASURE_NAMES]
     )
 
 

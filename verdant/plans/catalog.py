@@ -15,12 +15,30 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.functions.rules import AS_OF, DEFAULT_RULES
-from verdant.operators import cleaning, population
+from verdant.functions.expressions import member_key
+from verdant.functions.rules import AS_OF, DEFAULT_RULES, HISTORY_AS_OF
+from verdant.operators import (
+    cleaning,
+    flows,
+    history,
+    intervals,
+    payments,
+    population,
+    quality,
+    retention,
+    shopping,
+    timeseries,
+    trials,
+)
+from verdant.operators import journey as journey_ops
 from verdant.operators.journey import JOURNEY_COLUMNS, member_journey
-from verdant.plans.refresh import ExtractTables, RefreshTables, process_extract, run_refresh
-from verdant.sources.schemas import table_path
+from verdant.plans import jobs
+from verdant.plans.refresh import ExtractTables, RefreshTables, input_key, process_extract, run_refresh
+from verdant.sources import ingest
+from verdant.sources.schemas import read_input, table_path
 from verdant.sources.store import TableStore
+from verdant.streaming.activity_merge import announce_extracts, merge_stream
+from verdant.streaming.store_traffic import run_store_traffic
 
 TYPE_COLUMNS = (
     "email",
@@ -179,4 +197,381 @@ def monthly_enrollments(spark: SparkSession, root: str) -> DataFrame:
     return population.monthly_enrollments(journey_of(spark, root))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "date", "lru_cache"}]
+# --- side inputs -------------------------------------------------------------
+
+
+def merge_raw_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Raw activity history consolidated with the newer extract, exact repeats removed."""
+    hist = _extract_at(spark, root, "activity_log", HISTORY_AS_OF).clean
+    batch = _extract(spark, root, "activity_update").clean
+    store = TableStore.for_session(spark)
+    path = store.write(history.merge_raw_activity(hist, batch), "raw_activity", partition_by=["month_bucket"])
+    return store.read_path(path).select(*history.RAW_COLUMNS)
+
+
+@lru_cache(maxsize=16)
+def _extract_at(spark: SparkSession, root: str, name: str, as_of) -> ExtractTables:
+    return process_extract(spark, table_path(root, name), name, as_of, DEFAULT_RULES, TableStore.for_session(spark))
+
+
+def backfill_latest_trial(spark: SparkSession, root: str) -> DataFrame:
+    return intervals.backfill_latest_trial(types_of(spark, root))
+
+
+def ingest_shop_log(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.shop_table(spark, table_path(root, "shop_visits")).select(
+        "source_seq", "email", "target_name", "subject", "visit_ts", "activity_status", "ingest_date"
+    )
+
+
+def ingest_contacts(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.contacts_table(spark, table_path(root, "contact_directory"))
+
+
+def normalize_reports(spark: SparkSession, root: str) -> DataFrame:
+    """All four CRM reports are normalised and written; the membership report is returned."""
+    for kind in ("member_roster", "payment_failures", "activations"):
+        jobs.report_table(spark, table_path(root, kind), kind)
+    return jobs.report_table(spark, table_path(root, "membership_records"), "membership_records")
+
+
+def read_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.flow_matrix(spark, table_path(root, "flow_matrix")).cells
+
+
+def read_file_listing(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.listing_files(read_input(spark, root, "file_listing"))
+
+
+def invoice_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """The whole invoice job: every listed file with folders, date and status."""
+    return jobs.invoice_inventory_job(spark, table_path(root, "file_listing"))
+
+
+# --- journey views -------------------------------------------------------------
+
+
+def prevailing_status_view(spark: SparkSession, root: str) -> DataFrame:
+    ex = _extract(spark, root, "activity_log")
+    return journey_ops.prevailing_status_view(ex.types, ex.statuses)
+
+
+DEFAULT_REVIEW_WINDOW = (date(2025, 5, 1), date(2025, 7, 31))
+
+
+def member_history(spark: SparkSession, root: str) -> DataFrame:
+    """Journey rows of the current-roster members over the review window."""
+    roster = jobs.report_table(spark, table_path(root, "member_roster"), "member_roster")
+    return journey_ops.member_history(journey_of(spark, root), roster, *DEFAULT_REVIEW_WINDOW)
+
+
+# --- time series ---------------------------------------------------------------
+
+
+def decompose_active_series(spark: SparkSession, root: str) -> DataFrame:
+    """STL components of daily active counts per segment and trend window."""
+    store = TableStore.for_session(spark)
+    series = timeseries.segment_daily_active(journey_of(spark, root))
+    path = store.write(timeseries.decompose_active_series(series), "active_series_components")
+    return store.read_path(path)
+
+
+def series_strength(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.series_strength(decompose_active_series(spark, root))
+
+
+# --- flows ---------------------------------------------------------------------
+
+
+def _default_ends():
+    return flows.month_ends(*flows.default_months(AS_OF))
+
+
+def state_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end state pairs over the twelve months before the run month."""
+    return flows.state_transitions(journey_of(spark, root), _default_ends())
+
+
+def _matrix(spark: SparkSession, root: str) -> jobs.FlowMatrix:
+    return jobs.flow_matrix(spark, table_path(root, "flow_matrix"))
+
+
+def account_flows(spark: SparkSession, root: str) -> DataFrame:
+    m = _matrix(spark, root)
+    return flows.account_flows(state_transitions(spark, root), m.cells, m.categories, _default_ends())
+
+
+def orphan_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return flows.orphan_transitions(state_transitions(spark, root), _matrix(spark, root).cells)
+
+
+def rule_based_balances(spark: SparkSession, root: str) -> DataFrame:
+    return flows.rule_based_balances(state_transitions(spark, root), _default_ends())
+
+
+DEFAULT_BUCKET_DATES = (date(2024, 7, 31), date(2025, 7, 31))
+
+
+def bucket_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return flows.bucket_comparison(journey_of(spark, root), *DEFAULT_BUCKET_DATES)
+
+
+def monthly_account_flows(spark: SparkSession, root: str) -> DataFrame:
+    """The whole monthly flow job for the twelve months before the run month."""
+    first, last = flows.default_months(AS_OF)
+    return jobs.monthly_account_flows_job(spark, journey_of(spark, root), table_path(root, "flow_matrix"), first, last).totals
+
+
+def member_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return flows.member_transitions(journey_of(spark, root), types_of(spark, root), _default_ends())
+
+
+def flow_tie_out(spark: SparkSession, root: str) -> DataFrame:
+    return flows.flow_tie_out(account_flows(spark, root))
+
+
+# --- churn and retention -------------------------------------------------------
+
+DEFAULT_CHURN_DATE = date(2025, 7, 31)
+
+
+def churn_at_date(spark: SparkSession, root: str) -> DataFrame:
+    return retention.churn_at_date(journey_of(spark, root), DEFAULT_CHURN_DATE, 30)
+
+
+def good_standing(spark: SparkSession, root: str) -> DataFrame:
+    return retention.good_standing(journey_of(spark, root), AS_OF, 6)
+
+
+def post_leave_paths(spark: SparkSession, root: str) -> DataFrame:
+    return retention.post_leave_paths(journey_of(spark, root))
+
+
+def winback_after_leave(spark: SparkSession, root: str) -> DataFrame:
+    return retention.winback_after_leave(journey_of(spark, root))
+
+
+def leaves_to_date(spark: SparkSession, root: str) -> DataFrame:
+    return retention.leaves_to_date(journey_of(spark, root))
+
+
+def daily_winbacks(spark: SparkSession, root: str) -> DataFrame:
+    return retention.daily_winbacks(journey_of(spark, root))
+
+
+def first_tenure_survival(spark: SparkSession, root: str) -> DataFrame:
+    return retention.first_tenure_survival(journey_of(spark, root))
+
+
+def time_to_winback(spark: SparkSession, root: str) -> DataFrame:
+    return retention.time_to_winback(journey_of(spark, root))
+
+
+# --- trials --------------------------------------------------------------------
+
+
+def monthly_trial_starts(spark: SparkSession, root: str) -> DataFrame:
+    return trials.monthly_trial_starts(types_of(spark, root))
+
+
+def trial_conversions(spark: SparkSession, root: str) -> DataFrame:
+    return trials.trial_conversions(types_of(spark, root))
+
+
+def conversion_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return trials.conversion_rate_by_month(types_of(spark, root))
+
+
+def trial_after_membership(spark: SparkSession, root: str) -> DataFrame:
+    return trials.trial_after_membership(types_of(spark, root))
+
+
+def repeat_trials_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return trials.repeat_trials_by_year(types_of(spark, root))
+
+
+def trial_rollover_series(spark: SparkSession, root: str) -> DataFrame:
+    return trials.trial_rollover_series(types_of(spark, root))
+
+
+def superseded_trials(spark: SparkSession, root: str) -> DataFrame:
+    return trials.superseded_trials(types_of(spark, root), "month")
+
+
+def trial_meta(spark: SparkSession, root: str) -> DataFrame:
+    return trials.trial_meta(types_of(spark, root))
+
+
+def enrollment_trial_origin(spark: SparkSession, root: str) -> DataFrame:
+    return trials.enrollment_trial_origin(journey_of(spark, root), types_of(spark, root))
+
+
+def signup_trial_share(spark: SparkSession, root: str) -> DataFrame:
+    return trials.signup_trial_share(enrollment_trial_origin(spark, root))
+
+
+def trial_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return trials.trial_outcomes(types_of(spark, root), journey_of(spark, root))
+
+
+def trial_journey_paths(spark: SparkSession, root: str) -> DataFrame:
+    return trials.trial_journey_paths(types_of(spark, root))
+
+
+def cohort_history(spark: SparkSession, root: str) -> DataFrame:
+    return trials.cohort_history(types_of(spark, root), "ever_trial")
+
+
+def member_tier_sets(spark: SparkSession, root: str) -> DataFrame:
+    return trials.member_tier_sets(read_input(spark, root, "membership_records"))
+
+
+def conversion_by_trial_path(spark: SparkSession, root: str) -> DataFrame:
+    return trials.conversion_by_trial_path(types_of(spark, root))
+
+
+def trial_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return trials.trial_gaps(types_of(spark, root))
+
+
+# --- shopping ------------------------------------------------------------------
+
+
+def _outreach(spark: SparkSession, root: str) -> jobs.Outreach:
+    return jobs.trial_outreach_job(
+        spark, types_of(spark, root), table_path(root, "shop_visits"), table_path(root, "contact_directory")
+    )
+
+
+def trial_shopping_habits(spark: SparkSession, root: str) -> DataFrame:
+    return _outreach(spark, root).habits.select(*shopping.HABIT_COLUMNS)
+
+
+def weekly_trial_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return shopping.weekly_trial_cohorts(_outreach(spark, root).habits)
+
+
+def trial_outreach_targets(spark: SparkSession, root: str) -> DataFrame:
+    """The whole outreach job: habits, targets and the dated export."""
+    return _outreach(spark, root).targets
+
+
+def shopping_weekday_profile(spark: SparkSession, root: str) -> DataFrame:
+    shop = jobs.shop_table(spark, table_path(root, "shop_visits"))
+    return shopping.shopping_weekday_profile(_outreach(spark, root).habits, shop)
+
+
+def approx_monthly_shoppers(spark: SparkSession, root: str) -> DataFrame:
+    return shopping.approx_monthly_shoppers(jobs.shop_table(spark, table_path(root, "shop_visits")))
+
+
+# --- data quality --------------------------------------------------------------
+
+
+def profile_table(spark: SparkSession, root: str) -> DataFrame:
+    return quality.profile_table(_extract(spark, root, "activity_log").clean)
+
+
+def value_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return quality.value_distribution(_extract(spark, root, "activity_log").clean, "activity_type", 15)
+
+
+def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    types = types_of(spark, root)
+    contacts = read_input(spark, root, "contact_directory")
+    matrix = ingest.flow_matrix_cells(read_input(spark, root, "flow_matrix")).select("curr_state", "prev_state", "category")
+    sheet_rows = matrix.filter(F.col("category") == F.lit(jobs.flow_matrix(spark, table_path(root, "flow_matrix")).categories[0]))
+    return (
+        quality.duplicate_keys("types", types, [F.col(c) for c in history.HISTORY_KEY])
+        .unionByName(quality.duplicate_keys("contacts", contacts, [member_key("email")]))
+        .unionByName(quality.duplicate_keys("flow_matrix", sheet_rows, [F.col("curr_state"), F.col("prev_state")]))
+    )
+
+
+def simultaneous_entries(spark: SparkSession, root: str) -> DataFrame:
+    return quality.simultaneous_entries(_extract(spark, root, "activity_log").statuses, "minute")
+
+
+def trace_to_source(spark: SparkSession, root: str) -> DataFrame:
+    ex = _extract(spark, root, "activity_log")
+    clashes = quality.simultaneous_entries(ex.statuses, "minute").join(
+        ex.statuses.select("source_seq", "type_raw"), "source_seq"
+    )
+    raw = ingest.with_activity_checks(read_input(spark, root, "activity_log"))
+    return quality.trace_to_source(clashes, raw)
+
+
+def compare_extracts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.compare_extracts(_extract(spark, root, "activity_log").clean, _extract(spark, root, "activity_update").clean)
+
+
+def interval_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return quality.interval_anomalies(journey_of(spark, root))
+
+
+def unclassified_events(spark: SparkSession, root: str) -> DataFrame:
+    clean = _extract(spark, root, "activity_log").clean
+    return cleaning.unclassified_events(cleaning.select_best_transaction(cleaning.dedupe_activity(clean)))
+
+
+def journey_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return quality.journey_coverage(types_of(spark, root), journey_of(spark, root))
+
+
+def conflicting_enrollments(spark: SparkSession, root: str) -> DataFrame:
+    return quality.conflicting_enrollments(journey_of(spark, root))
+
+
+DEFAULT_CHECK_DATE = date(2025, 7, 31)
+
+
+def inactive_member_history(spark: SparkSession, root: str) -> DataFrame:
+    return quality.inactive_member_history(journey_of(spark, root), DEFAULT_CHECK_DATE)
+
+
+def reconcile_roster(spark: SparkSession, root: str) -> DataFrame:
+    roster = read_input(spark, root, "member_roster")
+    return quality.reconcile_roster(journey_of(spark, root), roster, DEFAULT_CHECK_DATE)
+
+
+def reconcile_reports(spark: SparkSession, root: str) -> DataFrame:
+    memberships = jobs.report_table(spark, table_path(root, "membership_records"), "membership_records")
+    signups = _extract(spark, root, "activity_log").clean.filter(F.col("activity_type") == "Membership Signup")
+    return quality.reconcile_reports(memberships, signups, by_day=False)
+
+
+def type_status_crosstab(spark: SparkSession, root: str) -> DataFrame:
+    memberships = jobs.report_table(spark, table_path(root, "membership_records"), "membership_records")
+    return quality.type_status_crosstab(memberships, 10)
+
+
+# --- payments ------------------------------------------------------------------
+
+
+def payment_failure_summary(spark: SparkSession, root: str) -> DataFrame:
+    return payments.payment_failure_summary(jobs.report_table(spark, table_path(root, "payment_failures"), "payment_failures"))
+
+
+def payment_followup(spark: SparkSession, root: str) -> DataFrame:
+    """The whole payment job: the follow-up list, also exported as a dated CSV."""
+    _, followup, _ = jobs.payment_followup_job(spark, table_path(root, "payment_failures"), table_path(root, "activations"))
+    return followup
+
+
+# --- streaming -----------------------------------------------------------------
+
+
+def streaming_activity_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Both extracts streamed as manifests, history first, merged batch by batch."""
+    store = TableStore.for_session(spark)
+    log, update = table_path(root, "activity_log"), table_path(root, "activity_update")
+    key = input_key(log, update)
+    manifests = f"{store.root}/stream_manifests_{key}"
+    announce_extracts(spark, manifests, [(0, log, "activity_log", HISTORY_AS_OF), (1, update, "activity_update", AS_OF)])
+    return merge_stream(spark, manifests, store, f"stream_history_{key}").select(*TYPE_COLUMNS)
+
+
+def streaming_store_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Daily visits and distinct shoppers from the visit log read as a stream."""
+    store = TableStore.for_session(spark)
+    return run_store_traffic(spark, root, "shop_visits.parquet", store, f"store_traffic_{input_key(root)}")

@@ -28,7 +28,7 @@ ACTIVITY_OUTPUT = (
 )
 
 
-def _with_activity_checks(raw: DataFrame) -> DataFrame:
+def with_activity_checks(raw: DataFrame) -> DataFrame:
     email = F.coalesce(member_key("target_email"), member_key("source_email"))
     return raw.withColumns({"email": email, "activity_ts": parse_minute_time("activity_date")})
 
@@ -40,7 +40,7 @@ def clean_activity(raw: DataFrame) -> DataFrame:
     lower-cased. Exact repeats are kept; deduplication comes later. The result
     carries a month bucket column used to partition the per-member work.
     """
-    checked = _with_activity_checks(raw)
+    checked = with_activity_checks(raw)
     kept = checked.filter(F.col("email").isNotNull() & F.col("activity_ts").isNotNull())
     return kept.select(
         "source_seq",
@@ -56,7 +56,7 @@ def clean_activity(raw: DataFrame) -> DataFrame:
 
 def activity_rejects(raw: DataFrame) -> DataFrame:
     """Rows that clean_activity refuses, with the reason and the raw date text."""
-    checked = _with_activity_checks(raw)
+    checked = with_activity_checks(raw)
     reason = F.when(F.col("email").isNull(), F.lit("no_member")).when(
         F.col("activity_ts").isNull(), F.lit("bad_date")
     )
@@ -69,7 +69,7 @@ def activity_rejects(raw: DataFrame) -> DataFrame:
 
 def ingest_counts(raw: DataFrame, kept: DataFrame) -> DataFrame:
     """One row of input, kept and rejected counts (one pass over the raw export)."""
-    checked = _with_activity_checks(raw)
+    checked = with_activity_checks(raw)
     ok = F.col("email").isNotNull() & F.col("activity_ts").isNotNull()
     return checked.agg(
         F.count(F.lit(1)).alias("input_rows"),

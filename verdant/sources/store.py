@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -34,10 +35,19 @@ class StoreNotConfigured(RuntimeError):
 
 
 def session_store_root(spark: SparkSession) -> str:
-    """The store folder inside the cluster's shared checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The store folder inside the cluster's shared checkpoint folder.
+
+    On a cluster the folder must be configured (``spark.checkpoint.dir``). A
+    local-mode session without one gets a fresh temporary folder, which is
+    then also its checkpoint folder.
+    """
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        raise StoreNotConfigured("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise StoreNotConfigured("set spark.checkpoint.dir to a folder shared by the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="verdant-run-"))
+        base = sc.getCheckpointDir()
     return f"{base.rstrip('/')}/{STORE_FOLDER}"
 
 

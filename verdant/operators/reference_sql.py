@@ -17,7 +17,7 @@ from __future__ import annotations
 from functools import cache
 from pathlib import Path
 
-from verdant.functions.rules import AS_OF, CALENDAR_START, HISTORY_AS_OF, NOISE_SUBJECTS, STATUS_RULES, TYPE_RULES
+from verdant.functions.rules import AS_OF, BALANCE_PAIRS, CALENDAR_START, HISTORY_AS_OF, NOISE_SUBJECTS, STATUS_RULES, TYPE_RULES
 
 HERE = Path(__file__).parent
 
@@ -78,6 +78,9 @@ def prelude(kind: str) -> list[str]:
         ]
     if kind == "calendar":
         return [calendar_cte()]
+    if kind == "balances":
+        rows = ", ".join(f"('{b}', '{c}', '{p}')" for b, c, p in BALANCE_PAIRS)
+        return [f"balance_pairs(balance, curr_activity_calc, prev_activity_calc) AS (VALUES {rows})"]
     raise ValueError(f"unknown prelude {kind}")
 
 
@@ -91,7 +94,7 @@ def reference_sql(query: str) -> str:
     body = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--"))
     if not ctes:
         return body
-    return "WITH " + ",\n".join(ctes) + "\n" + body
+    return "WITH " + ",\n".join(ctes) + "\n" + body.lstrip()
 
 
 def available() -> list[str]:

@@ -205,7 +205,7 @@ def merge_raw_activity(spark: SparkSession, root: str) -> DataFrame:
     hist = _extract_at(spark, root, "activity_log", HISTORY_AS_OF).clean
     batch = _extract(spark, root, "activity_update").clean
     store = TableStore.for_session(spark)
-    path = store.write(history.merge_raw_activity(hist, batch), "raw_activity", partition_by=["month_bucket"])
+    path = store.write(history.merge_raw_activity(hist, batch), "raw_activity", partition_by=["month_bucket"], cluster_by=["email"])
     return store.read_path(path).select(*history.RAW_COLUMNS)
 
 

@@ -65,7 +65,7 @@ def shop_table(spark: SparkSession, path: str, as_of: datetime = AS_OF, store: T
     raw = read_export(spark, path, "shop_visits")
 
     def build() -> str:
-        out = store.write(ingest.clean_shop_log(raw, as_of), f"shop_{fp}", partition_by=[BUCKET])
+        out = store.write(ingest.clean_shop_log(raw, as_of), f"shop_{fp}", partition_by=[BUCKET], cluster_by=["email"])
         store.write(ingest.shop_rejects_count(raw), f"shop_{fp}_rejected")
         return out
 

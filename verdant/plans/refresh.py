@@ -89,7 +89,7 @@ def process_extract(
 
     raw = read_export(spark, path, kind)
     written: dict[str, str] = {}
-    written["clean"] = store.write(ingest.clean_activity(raw), f"{prefix}_clean", partition_by=[BUCKET])
+    written["clean"] = store.write(ingest.clean_activity(raw), f"{prefix}_clean", partition_by=[BUCKET], cluster_by=["email"])
     written["rejects"] = store.write(ingest.activity_rejects(raw), f"{prefix}_rejects")
     clean = store.read_path(written["clean"])
     written["counts"] = store.write(ingest.ingest_counts(raw, clean), f"{prefix}_counts")

@@ -51,6 +51,9 @@ def session_store_root(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/{STORE_FOLDER}"
 
 
+_SESSION_STORES: dict[str, TableStore] = {}
+
+
 @dataclass(frozen=True)
 class Commit:
     table: str
@@ -64,16 +67,27 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: dict[str, list[Commit]] = {}
 
     @classmethod
     def for_session(cls, spark: SparkSession) -> TableStore:
-        return cls(spark, session_store_root(spark))
+        """The store in the session's shared folder (one instance per folder)."""
+        root = session_store_root(spark)
+        store = _SESSION_STORES.get(root)
+        if store is None or store.spark is not spark:
+            store = _SESSION_STORES[root] = cls(spark, root)
+        return store
 
     def _commits_path(self, table: str) -> str:
         return f"{self.root}/{table}/_commits"
 
     def commits(self, table: str) -> list[Commit]:
-        """All commit records of a table, oldest first (a handful of tiny rows)."""
+        """All commit records of a table, oldest first (a handful of tiny rows).
+
+        Records this store wrote or read are remembered, so repeated lookups by
+        the single writer of a table do not re-read the log."""
+        if table in self._known:
+            return list(self._known[table])
         try:
             log = self.spark.read.schema(
                 "table string, version long, path string, fingerprint string, committed_at string"
@@ -81,7 +95,10 @@ class TableStore:
             rows = log.orderBy("version").collect()
         except AnalysisException:
             return []
-        return [Commit(**r.asDict()) for r in rows]
+        known = [Commit(**r.asDict()) for r in rows]
+        if known:
+            self._known[table] = known
+        return list(known)
 
     def current(self, table: str) -> Commit | None:
         commits = self.commits(table)
@@ -92,12 +109,20 @@ class TableStore:
         current = self.current(table)
         return current if current is not None and current.fingerprint == fingerprint else None
 
-    def write(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> str:
-        """Write a new, not yet published, version of a table; returns its folder."""
+    def write(
+        self, df: DataFrame, table: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
+    ) -> str:
+        """Write a new, not yet published, version of a table; returns its folder.
+
+        With ``partition_by`` the rows are range-partitioned on the partition
+        columns then ``cluster_by``, so a large partition value is split over
+        several balanced tasks instead of landing in one, and each task writes
+        few files."""
         path = f"{self.root}/{table}/attempt-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
-            writer = df.repartition(*partition_by).write.mode("errorifexists").partitionBy(*partition_by)
+            ranged = df.repartitionByRange(*partition_by, *cluster_by)
+            writer = ranged.write.mode("errorifexists").partitionBy(*partition_by)
         writer.parquet(path)
         return path
 
@@ -112,6 +137,7 @@ class TableStore:
         )
         record = self.spark.createDataFrame([commit.__dict__])
         record.coalesce(1).write.mode("append").json(self._commits_path(table))
+        self._known[table] = [*self._known.get(table, []), commit]
         return commit
 
     def read_path(self, path: str) -> DataFrame:

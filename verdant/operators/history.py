@@ -22,11 +22,12 @@ RAW_DISTINCT = ("email", "activity_ts", "activity_type", "subject", "activity_st
 def _cut_and_append(history: DataFrame, batch: DataFrame, time_col: str, columns: tuple[str, ...]) -> DataFrame:
     """History before the batch's earliest time (one cut-off for everyone), plus the batch.
 
-    The cut-off is a one-row aggregate broadcast to the history scan; with an
-    empty batch it is null and all history is kept.
+    The cut-off is a scalar subquery (one small aggregate job, its value
+    inlined into the history scan's filter); with an empty batch it is null
+    and all history is kept.
     """
-    cut = F.broadcast(batch.agg(F.min(time_col).alias("_cut")))
-    kept = history.crossJoin(cut).filter(F.col("_cut").isNull() | (F.col(time_col) < F.col("_cut")))
+    cut = batch.agg(F.min(time_col)).scalar()
+    kept = history.filter(cut.isNull() | (F.col(time_col) < cut))
     return kept.select(*columns, BUCKET).unionByName(batch.select(*columns, BUCKET))
 
 
@@ -39,8 +40,8 @@ def _merge_intervals(history: DataFrame, batch: DataFrame, columns: tuple[str, .
         .agg(F.max(F.struct("ingest_date", "source_seq")).alias("_pick"))
         .select(*HISTORY_KEY, BUCKET, "_pick.ingest_date", "_pick.source_seq")
     )
-    horizon = F.broadcast(newest.agg(F.max("ingest_date").alias("_horizon")))
-    return restitch_ends(newest.crossJoin(horizon), F.col("_horizon")).drop("_horizon")
+    horizon = newest.agg(F.max("ingest_date")).scalar()
+    return restitch_ends(newest, horizon)
 
 
 def merge_type_history(history: DataFrame, batch: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -82,33 +83,30 @@ GATES = (
 def promotion_gates(table_name: str, current: DataFrame, candidate: DataFrame, batch: DataFrame | None) -> DataFrame:
     """Count and date checks on a merged history, one row per gate.
 
-    Each side is reduced to one row first, so the checks cost three scans and
-    a join of single rows. ``batch`` is given for plan history only.
+    Each check reads single values of three aggregates, computed as scalar
+    subqueries (Spark merges those over the same input into one scan).
+    ``batch`` is given for plan history only.
     """
-    cur = current.agg(
-        F.count(F.lit(1)).alias("cur_rows"), F.min("start_dt").alias("cur_min"), F.max("start_dt").alias("cur_max")
+    cur_rows, cur_min, cur_max = (current.agg(a).scalar() for a in (F.count(F.lit(1)), F.min("start_dt"), F.max("start_dt")))
+    cand_rows, cand_min, cand_max, cand_top_end = (
+        candidate.agg(a).scalar()
+        for a in (F.count(F.lit(1)), F.min("start_dt"), F.max("start_dt"), F.max("lead_date"))
     )
-    cand = candidate.agg(
-        F.count(F.lit(1)).alias("cand_rows"),
-        F.min("start_dt").alias("cand_min"),
-        F.max("start_dt").alias("cand_max"),
-        F.max("lead_date").alias("cand_top_end"),
-    )
-    top = F.broadcast(cand.select("cand_top_end"))
-    open_rows = candidate.crossJoin(top).agg(
-        F.count_if(F.col("lead_date") == F.col("cand_top_end")).alias("open_rows"),
-        F.count_if(~F.col("lead_date").eqNullSafe(F.col("cand_top_end"))).alias("other_rows"),
+    open_rows, other_rows = (
+        candidate.agg(a).scalar()
+        for a in (
+            F.count_if(F.col("lead_date") == cand_top_end),
+            F.count_if(~F.col("lead_date").eqNullSafe(cand_top_end)),
+        )
     )
-    row = cur.crossJoin(cand).crossJoin(open_rows)
     checks = [
-        ("candidate_not_smaller", F.col("cand_rows") >= F.col("cur_rows")),
-        ("same_earliest_start", F.col("cand_min").eqNullSafe(F.col("cur_min"))),
-        ("latest_not_earlier", F.col("cand_max") >= F.col("cur_max")),
+        ("candidate_not_smaller", cand_rows >= cur_rows),
+        ("same_earliest_start", cand_min.eqNullSafe(cur_min)),
+        ("latest_not_earlier", cand_max >= cur_max),
     ]
     if batch is not None:
-        row = row.crossJoin(batch.agg(F.max("start_dt").alias("batch_max")))
-        checks.append(("matches_batch_latest", F.col("cand_max").eqNullSafe(F.col("batch_max"))))
-    checks.append(("open_rows_majority", F.col("open_rows") > F.col("other_rows")))
+        checks.append(("matches_batch_latest", cand_max.eqNullSafe(batch.agg(F.max("start_dt")).scalar())))
+    checks.append(("open_rows_majority", open_rows > other_rows))
     blocking = dict(GATES)
     stacked = F.explode(
         F.array(
@@ -122,6 +120,7 @@ def promotion_gates(table_name: str, current: DataFrame, candidate: DataFrame, b
             ]
         )
     )
-    return row.select(F.lit(table_name).alias("table_name"), stacked.alias("g")).select(
+    one_row = current.sparkSession.range(1)
+    return one_row.select(F.lit(table_name).alias("table_name"), stacked.alias("g")).select(
         "table_name", "g.gate", "g.passed", "g.blocking"
     )

@@ -127,22 +127,22 @@ def active_state_mix(journey: DataFrame, day: date) -> DataFrame:
     )
 
 
-def _first_and_last(daily: DataFrame) -> DataFrame:
-    return F.broadcast(
-        daily.agg(
-            F.min("calendar_date").alias("_first"),
-            F.max("calendar_date").alias("_last"),
-            F.max("active_cnts").alias("_peak"),
-            F.max_by("active_cnts", "calendar_date").alias("_latest_active"),
-        )
-    )
+def _first_and_last(daily: DataFrame) -> dict:
+    """Whole-series values as scalar subqueries over the (calendar-sized) daily series."""
+    aggregates = {
+        "first": F.min("calendar_date"),
+        "last": F.max("calendar_date"),
+        "peak": F.max("active_cnts"),
+        "latest_active": F.max_by("active_cnts", "calendar_date"),
+    }
+    return {name: daily.agg(a).scalar() for name, a in aggregates.items()}
 
 
 def weekly_member_levels(daily: DataFrame) -> DataFrame:
     """Every seventh day from the series' first day, with actives net of winbacks."""
+    first = _first_and_last(daily)["first"]
     return (
-        daily.crossJoin(_first_and_last(daily))
-        .filter(F.datediff("calendar_date", "_first") % 7 == 0)
+        daily.filter(F.datediff(F.col("calendar_date"), first) % 7 == 0)
         .select(
             "calendar_date",
             "active_cnts",
@@ -154,14 +154,14 @@ def weekly_member_levels(daily: DataFrame) -> DataFrame:
 
 def high_water_mark(daily: DataFrame) -> DataFrame:
     """All days at the peak active count, with the latest day's level."""
+    whole = _first_and_last(daily)
     return (
-        daily.crossJoin(_first_and_last(daily))
-        .filter(F.col("active_cnts") == F.col("_peak"))
+        daily.filter(F.col("active_cnts") == whole["peak"])
         .select(
             "calendar_date",
             "active_cnts",
-            F.col("_last").alias("latest_date"),
-            F.col("_latest_active").cast("bigint").alias("latest_active"),
+            whole["last"].alias("latest_date"),
+            whole["latest_active"].cast("bigint").alias("latest_active"),
         )
     )
 

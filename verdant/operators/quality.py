@@ -31,8 +31,8 @@ def value_distribution(df: DataFrame, column: str = "activity_type", top: int =
         F.count(F.lit(1)).alias("freq"), F.count_distinct("subject").alias("subjects")
     )
     ranked = per_value.orderBy(F.col("freq").desc(), F.col("value").asc_nulls_first()).limit(top)
-    distinct_values = F.broadcast(df.agg(F.count_distinct(column).alias("distinct_values")))
-    return ranked.crossJoin(distinct_values).select("value", "freq", "distinct_values", "subjects")
+    distinct_values = df.agg(F.count_distinct(column)).scalar()
+    return ranked.select("value", "freq", distinct_values.alias("distinct_values"), "subjects")
 
 
 def render_key(columns: Sequence[Column]) -> Column:
@@ -96,17 +96,13 @@ def compare_extracts(a: DataFrame, b: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias(name)
         )
 
-    ranges = F.broadcast(
-        a.agg(F.min("activity_ts").alias("a_lo"), F.max("activity_ts").alias("a_hi")).crossJoin(
-            b.agg(F.min("activity_ts").alias("b_lo"), F.max("activity_ts").alias("b_hi"))
-        )
-    )
+    a_lo, a_hi = a.agg(F.min("activity_ts")).scalar(), a.agg(F.max("activity_ts")).scalar()
+    b_lo, b_hi = b.agg(F.min("activity_ts")).scalar(), b.agg(F.max("activity_ts")).scalar()
     joined = weekly(a, "rows_a").join(weekly(b, "rows_b"), ["week", "activity_type"], "full")
-    lo = week_start_sunday(F.greatest("a_lo", "b_lo"))
-    hi = F.to_date(F.least("a_hi", "b_hi"))
+    lo = week_start_sunday(F.greatest(a_lo, b_lo))
+    hi = F.to_date(F.least(a_hi, b_hi))
     return (
-        joined.crossJoin(ranges)
-        .filter((F.col("week") >= lo) & (F.col("week") <= hi))
+        joined.filter((F.col("week") >= lo) & (F.col("week") <= hi))
         .select(
             "week",
             "activity_type",
@@ -181,10 +177,13 @@ def reconcile_reports(memberships: DataFrame, signups: DataFrame, by_day: bool =
     right = signups.select("email", F.to_date("activity_ts").alias("_day"))
     keys = ["email", "_day"] if by_day else ["email"]
     left_keys, right_keys = left.select(*keys).distinct(), right.select(*keys).distinct()
-    matched = left.join(right_keys, keys, "left_semi").agg(F.count(F.lit(1)).alias("matched_left"))
-    unmatched = left.join(right_keys, keys, "left_anti").agg(F.count(F.lit(1)).alias("unmatched_left"))
-    unmatched_right = right.join(left_keys, keys, "left_anti").agg(F.count(F.lit(1)).alias("unmatched_right"))
-    return matched.crossJoin(unmatched).crossJoin(unmatched_right)
+    rows = F.count(F.lit(1))
+    matched = left.join(right_keys, keys, "left_semi").agg(rows).scalar()
+    unmatched = left.join(right_keys, keys, "left_anti").agg(rows).scalar()
+    unmatched_right = right.join(left_keys, keys, "left_anti").agg(rows).scalar()
+    return memberships.sparkSession.range(1).select(
+        matched.alias("matched_left"), unmatched.alias("unmatched_left"), unmatched_right.alias("unmatched_right")
+    )
 
 
 def type_status_crosstab(memberships: DataFrame, min_count: int = 10) -> DataFrame:

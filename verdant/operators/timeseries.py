@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from verdant.functions.expressions import date_lit, first_covered_day, last_covered_day
 from verdant.functions.rules import ACTIVE, CALENDAR_START
-from verdant.operators.population import calendar_days, calendar_end
+from verdant.operators.population import calendar_end
 
 PERIOD = 7
 SEASONAL_WINDOW = 7
@@ -111,8 +111,10 @@ def segment_daily_active(journey: DataFrame, start: date = CALENDAR_START, end:
         .groupBy("segment", "day")
         .agg(F.sum("d").alias("d"))
     )
-    segments = deltas.select("segment").distinct()
-    grid = F.broadcast(calendar_days(journey.sparkSession, start, end)).crossJoin(segments)
+    # One row per (segment, calendar day): each segment expands its own day range.
+    grid = deltas.select("segment").distinct().select(
+        "segment", F.explode(F.sequence(date_lit(start), date_lit(end))).alias("calendar_date")
+    )
     running = Window.partitionBy("segment").orderBy("calendar_date").rowsBetween(Window.unboundedPreceding, 0)
     return (
         grid.join(deltas, (grid.segment == deltas.segment) & (grid.calendar_date == deltas.day), "left")
@@ -133,7 +135,7 @@ def decompose_active_series(
     windows are rounded up to odd; 0 means the default window)."""
     fitter = make_stl()
     windows = sorted({(w if w % 2 else w + 1) if w else default_trend_window(period, seasonal_window) for w in trend_windows})
-    fan = series.crossJoin(F.broadcast(series.sparkSession.createDataFrame([(w,) for w in windows], "t_window int")))
+    fan = series.withColumn("t_window", F.explode(F.array(*[F.lit(w) for w in windows])))
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("calendar_date")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from verdant.functions.expressions import date_lit, first_covered_day, last_covered_day, month_ends_between
 from verdant.functions.rules import AS_OF, BALANCE_PAIRS, BALANCES, BUCKET_WORDS, FULL
+from verdant.functions.sizing import broadcast_if_small
 
 NONE_STATE = "None"
 
@@ -103,12 +104,12 @@ def _months_frame(spark: SparkSession, ends: Sequence[date]) -> DataFrame:
 def account_flows(transitions: DataFrame, matrix: DataFrame, categories: Sequence[str], ends: Sequence[date]) -> DataFrame:
     """Nine flow totals per month end: member counts times the category weights.
 
-    The matrix is the fixed-size category sheet (states x states x categories),
-    so it is broadcast. Pairs outside the matrix add nothing; months with no
-    transitions give zeros.
+    The matrix is the category sheet (states x states x categories); it is
+    broadcast when its size check passes, else joined by shuffle. Pairs outside
+    the matrix add nothing; months with no transitions give zeros.
     """
     weighted = transitions.join(
-        F.broadcast(matrix),
+        broadcast_if_small(matrix),
         (transitions.curr_activity_calc == matrix.curr_state) & (transitions.prev_activity_calc == matrix.prev_state),
     ).select("current_month", "category", (F.col("unq_email") * F.col("weight")).alias("n"))
     totals = weighted.groupBy("current_month").pivot("category", list(categories)).agg(F.sum("n"))
@@ -124,7 +125,7 @@ def orphan_transitions(transitions: DataFrame, matrix: DataFrame) -> DataFrame:
         F.col("curr_state").alias("curr_activity_calc"), F.col("prev_state").alias("prev_activity_calc")
     ).distinct()
     return (
-        transitions.join(F.broadcast(pairs), ["curr_activity_calc", "prev_activity_calc"], "left_anti")
+        transitions.join(broadcast_if_small(pairs), ["curr_activity_calc", "prev_activity_calc"], "left_anti")
         .groupBy("curr_activity_calc", "prev_activity_calc")
         .agg(
             F.count_distinct("current_month").alias("months"),

@@ -33,7 +33,14 @@ from verdant.operators import (
 from verdant.operators import journey as journey_ops
 from verdant.operators.journey import JOURNEY_COLUMNS, member_journey
 from verdant.plans import jobs
-from verdant.plans.refresh import ExtractTables, RefreshTables, input_key, process_extract, run_refresh
+from verdant.plans.refresh import (
+    ExtractTables,
+    RefreshTables,
+    input_key,
+    process_extract,
+    production_namespace,
+    run_refresh,
+)
 from verdant.sources import ingest
 from verdant.sources.schemas import read_input, table_path
 from verdant.sources.store import TableStore
@@ -159,8 +166,11 @@ def promotion_gates(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_member_counts(spark: SparkSession, root: str) -> DataFrame:
     """Flagship: daily active, temporarily inactive, revoked, general-leave and
-    winback row counts, 2020-01-01 to the end of the run year."""
-    return population.daily_member_counts(journey_of(spark, root))
+    winback row counts, 2020-01-01 to the end of the run year, written as the
+    daily series table."""
+    refreshed(spark, root)
+    log, update = table_path(root, "activity_log"), table_path(root, "activity_update")
+    return jobs.daily_series_table(spark, f"{production_namespace(log, update)}/journey")
 
 
 DEFAULT_SNAPSHOT_DATES = (date(2023, 12, 31), date(2024, 6, 30), date(2024, 12, 31), date(2025, 6, 30))

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 from verdant.functions.rules import AS_OF
 from verdant.functions.sequencing import BUCKET
-from verdant.operators import flows, invoices, payments, shopping
+from verdant.operators import flows, invoices, payments, population, shopping
 from verdant.sources import ingest
 from verdant.sources.schemas import read_export
 from verdant.sources.store import TableStore, input_fingerprint
@@ -54,10 +54,26 @@ def export_dated_csv(df: DataFrame, folder: str, name: str, as_of: datetime = AS
         ]
     )
     path = f"{folder.rstrip('/')}/{name}_{as_of:%Y%m%d}"
-    flat.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    flat.write.mode("overwrite").option("header", True).csv(path)
     return path
 
 
+def daily_series_table(spark: SparkSession, journey_table: str, store: TableStore | None = None) -> DataFrame:
+    """Daily head counts over the current version of a published journey,
+    written as a table and reused while that journey version stays current."""
+    store = store or TableStore.for_session(spark)
+    source = store.current(journey_table)
+    if source is None:
+        raise LookupError(f"journey table {journey_table} has no published version")
+    fp = hashlib.sha256(f"{source.path}|daily|{JOB_VERSION}".encode()).hexdigest()[:24]
+    table = f"{journey_table}_daily_series"
+
+    def build() -> str:
+        return store.write(population.daily_member_counts(store.read_path(source.path)), table)
+
+    return _cached(store, table, fp, build)
+
+
 def shop_table(spark: SparkSession, path: str, as_of: datetime = AS_OF, store: TableStore | None = None) -> DataFrame:
     """The store-visit table: keyed rows stamped with the ingest time, partitioned by month."""
     store = store or TableStore.for_session(spark)

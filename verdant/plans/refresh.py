@@ -60,6 +60,11 @@ def input_key(*paths: str) -> str:
     return hashlib.sha256("|".join(paths).encode()).hexdigest()[:12]
 
 
+def production_namespace(history_path: str, batch_path: str) -> str:
+    """Folder of the production tables made from one pair of source locations."""
+    return "production_" + input_key(history_path, batch_path)
+
+
 def _rules_key(rules: Rules) -> str:
     return repr(rules)
 
@@ -131,7 +136,7 @@ def run_refresh(
         {"as_of": as_of, "history_as_of": history_as_of, "rules": _rules_key(rules), "version": PIPELINE_VERSION},
     )
     # Production tables are named per pair of source locations.
-    ns = "production_" + input_key(history_path, batch_path)
+    ns = production_namespace(history_path, batch_path)
     published = ("types", "statuses", "gates", "journey")
     if store.find(f"{ns}/journey", fp):
         tables = {n: store.read(f"{ns}/{n}") for n in published}

@@ -147,10 +147,32 @@ def winback_after_leave(journey: DataFrame) -> DataFrame:
 def leaves_to_date(journey: DataFrame) -> DataFrame:
     """Running count of leave rows; rows at the same instant count together.
 
-    The running sum is one ordered pass over the distinct leave instants."""
-    per_instant = journey.filter(is_leave()).groupBy("start_dt").agg(F.count(F.lit(1)).alias("leaves"))
-    running = Window.orderBy("start_dt").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_instant.select("start_dt", "leaves", F.sum("leaves").over(running).cast("bigint").alias("leaves_to_date"))
+    Leaves are first counted per instant. The running sum is then taken inside
+    each day (a day holds at most 1,440 minute instants) and offset by the
+    total of all earlier days, a running sum over one row per day, so no
+    single task orders all instants."""
+    per_instant = (
+        journey.filter(is_leave())
+        .groupBy("start_dt")
+        .agg(F.count(F.lit(1)).alias("leaves"))
+        .withColumn("_day", F.to_date("start_dt"))
+    )
+    earlier_days = (
+        per_instant.groupBy("_day")
+        .agg(F.sum("leaves").alias("_day_leaves"))
+        .select(
+            "_day",
+            F.coalesce(
+                F.sum("_day_leaves").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            ).alias("_before"),
+        )
+    )
+    within_day = Window.partitionBy("_day").orderBy("start_dt").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_instant.join(earlier_days, "_day").select(
+        "start_dt",
+        "leaves",
+        (F.col("_before") + F.sum("leaves").over(within_day)).cast("bigint").alias("leaves_to_date"),
+    )
 
 
 def daily_winbacks(journey: DataFrame, start: date = CALENDAR_START, end: date | None = None) -> DataFrame:

@@ -170,7 +170,7 @@ def daily_member_counts(spark: SparkSession, root: str) -> DataFrame:
     daily series table."""
     refreshed(spark, root)
     log, update = table_path(root, "activity_log"), table_path(root, "activity_update")
-    return jobs.daily_series_table(spark, f"{production_namespace(log, update)}/journey")
+    return jobs.daily_series_table(spark, production_namespace(log, update))
 
 
 DEFAULT_SNAPSHOT_DATES = (date(2023, 12, 31), date(2024, 6, 30), date(2024, 12, 31), date(2025, 6, 30))

@@ -58,18 +58,18 @@ def export_dated_csv(df: DataFrame, folder: str, name: str, as_of: datetime = AS
     return path
 
 
-def daily_series_table(spark: SparkSession, journey_table: str, store: TableStore | None = None) -> DataFrame:
-    """Daily head counts over the current version of a published journey,
-    written as a table and reused while that journey version stays current."""
+def daily_series_table(spark: SparkSession, production: str, store: TableStore | None = None) -> DataFrame:
+    """Daily head counts over the journey of the current production version,
+    written as a table and reused while that version stays current."""
     store = store or TableStore.for_session(spark)
-    source = store.current(journey_table)
+    source = store.current(production)
     if source is None:
-        raise LookupError(f"journey table {journey_table} has no published version")
+        raise LookupError(f"production tables {production} have no published version")
     fp = hashlib.sha256(f"{source.path}|daily|{JOB_VERSION}".encode()).hexdigest()[:24]
-    table = f"{journey_table}_daily_series"
+    table = f"{production}_daily_series"
 
     def build() -> str:
-        return store.write(population.daily_member_counts(store.read_path(source.path)), table)
+        return store.write(population.daily_member_counts(store.read(production, "journey")), table)
 
     return _cached(store, table, fp, build)
 

@@ -87,29 +87,32 @@ def process_extract(
     fp = input_fingerprint(
         spark, [path], {"kind": kind, "as_of": as_of, "rules": _rules_key(rules), "version": PIPELINE_VERSION}
     )
-    prefix = f"extract_{fp}"
+    table = f"extract_{fp}"
     names = ("clean", "rejects", "counts", "events", "types", "statuses")
-    if all(store.find(f"{prefix}_{n}", fp) for n in names):
-        return ExtractTables(*[store.read(f"{prefix}_{n}") for n in names])
+    if store.find(table, fp):
+        return ExtractTables(*[store.read(table, n) for n in names])
 
     raw = read_export(spark, path, kind)
-    written: dict[str, str] = {}
-    written["clean"] = store.write(ingest.clean_activity(raw), f"{prefix}_clean", partition_by=[BUCKET], cluster_by=["email"])
-    written["rejects"] = store.write(ingest.activity_rejects(raw), f"{prefix}_rejects")
+    version = store.new_version(table)
+    written = {
+        "clean": store.write_part(
+            ingest.clean_activity(raw), version, "clean", partition_by=[BUCKET], cluster_by=["email"]
+        ),
+        "rejects": store.write_part(ingest.activity_rejects(raw), version, "rejects"),
+    }
     clean = store.read_path(written["clean"])
-    written["counts"] = store.write(ingest.ingest_counts(raw, clean), f"{prefix}_counts")
+    written["counts"] = store.write_part(ingest.ingest_counts(raw, clean), version, "counts")
 
     survivors = cleaning.select_best_transaction(cleaning.dedupe_activity(clean))
     events = cleaning.sequence_events(cleaning.drop_noise(survivors, rules))
-    written["events"] = store.write(events, f"{prefix}_events")
+    written["events"] = store.write_part(events, version, "events")
     events = store.read_path(written["events"])
 
     types = intervals.build_type_intervals(cleaning.classify_type_events(events, rules), as_of, rules)
     statuses = intervals.build_status_intervals(cleaning.classify_status_events(events, rules), as_of)
-    written["types"] = store.write(types, f"{prefix}_types")
-    written["statuses"] = store.write(statuses, f"{prefix}_statuses")
-    for name in names:
-        store.publish(f"{prefix}_{name}", written[name], fp)
+    written["types"] = store.write_part(types, version, "types")
+    written["statuses"] = store.write_part(statuses, version, "statuses")
+    store.publish(table, version, fp)
     return ExtractTables(*[store.read_path(written[n]) for n in names])
 
 
@@ -138,28 +141,26 @@ def run_refresh(
     # Production tables are named per pair of source locations.
     ns = production_namespace(history_path, batch_path)
     published = ("types", "statuses", "gates", "journey")
-    if store.find(f"{ns}/journey", fp):
-        tables = {n: store.read(f"{ns}/{n}") for n in published}
+    if store.find(ns, fp):
+        tables = {n: store.read(ns, n) for n in published}
         return RefreshTables(history, batch, **tables)
 
-    types_path = store.write(merge_type_history(history.types, batch.types, rules), f"{ns}/types")
-    statuses_path = store.write(merge_status_history(history.statuses, batch.statuses), f"{ns}/statuses")
+    version = store.new_version(ns)
+    types_path = store.write_part(merge_type_history(history.types, batch.types, rules), version, "types")
+    statuses_path = store.write_part(merge_status_history(history.statuses, batch.statuses), version, "statuses")
     types, statuses = store.read_path(types_path), store.read_path(statuses_path)
 
     gates = promotion_gates("types", history.types, types, batch.types).unionByName(
         promotion_gates("statuses", history.statuses, statuses, None)
     )
-    gates_path = store.write(gates.coalesce(1), f"{ns}/gates")
+    gates_path = store.write_part(gates.coalesce(1), version, "gates")
     blocked = [r for r in _gate_rows(store.read_path(gates_path)) if r["blocking"] and not r["passed"]]
     if blocked:
         names = ", ".join(f"{r['table_name']}.{r['gate']}" for r in blocked)
         raise PromotionBlocked(f"merged history not published; failed gates: {names}")
 
-    journey_path = store.write(member_journey(types, statuses, rules), f"{ns}/journey")
-    store.publish(f"{ns}/types", types_path, fp)
-    store.publish(f"{ns}/statuses", statuses_path, fp)
-    store.publish(f"{ns}/gates", gates_path, fp)
-    store.publish(f"{ns}/journey", journey_path, fp)
+    journey_path = store.write_part(member_journey(types, statuses, rules), version, "journey")
+    store.publish(ns, version, fp)
     return RefreshTables(
         history,
         batch,

@@ -4,6 +4,8 @@ Layout under the store root (any Hadoop-compatible folder shared by the
 cluster, by default inside the session's ``spark.checkpoint.dir``)::
 
     <root>/<table>/<attempt>/        data of one written version
+    <root>/<table>/<attempt>/<part>/ or the parts of a version that holds a
+                                     job's several outputs, published together
     <root>/<table>/_commits/         JSON commit records, one file per publish
 
 A version is readable as soon as it is written, but only a commit record
@@ -109,6 +111,10 @@ class TableStore:
         current = self.current(table)
         return current if current is not None and current.fingerprint == fingerprint else None
 
+    def new_version(self, table: str) -> str:
+        """A fresh folder for one version of a table (not yet written or published)."""
+        return f"{self.root}/{table}/attempt-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
     def write(
         self, df: DataFrame, table: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
     ) -> str:
@@ -118,7 +124,22 @@ class TableStore:
         columns then ``cluster_by``, so a large partition value is split over
         several balanced tasks instead of landing in one, and each task writes
         few files."""
-        path = f"{self.root}/{table}/attempt-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        return self.write_to(df, self.new_version(table), partition_by, cluster_by)
+
+    def write_part(
+        self,
+        df: DataFrame,
+        version: str,
+        part: str,
+        partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
+    ) -> str:
+        """Write one of several tables that make up a version (a job's outputs,
+        published together by one commit record); returns its folder."""
+        return self.write_to(df, f"{version}/{part}", partition_by, cluster_by)
+
+    @staticmethod
+    def write_to(df: DataFrame, path: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> str:
         writer = df.write.mode("errorifexists")
         if partition_by:
             ranged = df.repartitionByRange(*partition_by, *cluster_by)
@@ -143,11 +164,12 @@ class TableStore:
     def read_path(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, part: str | None = None) -> DataFrame:
+        """The current version of a table, or one part of a multi-table version."""
         current = self.current(table)
         if current is None:
             raise LookupError(f"table {table} has no published version in {self.root}")
-        return self.read_path(current.path)
+        return self.read_path(current.path if part is None else f"{current.path}/{part}")
 
 
 def input_fingerprint(spark: SparkSession, paths: Iterable[str], params: dict) -> str:

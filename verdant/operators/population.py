@@ -73,11 +73,17 @@ def daily_counts(
         F.least(F.col("last_day"), date_lit(end)).alias("hi"),
         *[F.when(cond, 1).otherwise(0).alias(n) for n, cond in measures.items()],
     ).filter(F.col("lo") <= F.col("hi"))
-    plus = spans.select(F.col("lo").alias("day"), F.lit(1).alias("_rows"), *names)
-    minus = spans.select(
-        F.date_add("hi", 1).alias("day"), F.lit(-1).alias("_rows"), *[(-F.col(n)).alias(n) for n in names]
+    # Each row yields its +1 and its -1 from one scan of the journey.
+    edges = F.explode(
+        F.array(
+            F.struct(F.col("lo").alias("day"), F.lit(1).alias("sign")),
+            F.struct(F.date_add("hi", 1).alias("day"), F.lit(-1).alias("sign")),
+        )
+    )
+    signed = spans.select(edges.alias("_e"), *names).select(
+        F.col("_e.day").alias("day"), F.col("_e.sign").alias("_rows"), *[(F.col(n) * F.col("_e.sign")).alias(n) for n in names]
     )
-    deltas = plus.unionByName(minus).groupBy("day").agg(*[F.sum(c).alias(c) for c in ["_rows", *names]])
+    deltas = signed.groupBy("day").agg(*[F.sum(c).alias(c) for c in ["_rows", *names]])
     days = calendar_days(journey.sparkSession, start, end)
     running = Window.orderBy("calendar_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = days.join(F.broadcast(deltas), days.calendar_date == deltas.day, "left").select(

@@ -105,11 +105,16 @@ def segment_daily_active(journey: DataFrame, start: date = CALENDAR_START, end:
         F.greatest(first_covered_day("start_dt"), date_lit(start)).alias("lo"),
         F.least(last_covered_day("lead_date"), date_lit(end)).alias("hi"),
     ).filter(F.col("lo") <= F.col("hi"))
+    edges = F.explode(
+        F.array(
+            F.struct(F.col("lo").alias("day"), F.lit(1).alias("d")),
+            F.struct(F.date_add("hi", 1).alias("day"), F.lit(-1).alias("d")),
+        )
+    )
     deltas = (
-        spans.select("segment", F.col("lo").alias("day"), F.lit(1).alias("d"))
-        .unionByName(spans.select("segment", F.date_add("hi", 1).alias("day"), F.lit(-1).alias("d")))
-        .groupBy("segment", "day")
-        .agg(F.sum("d").alias("d"))
+        spans.select("segment", edges.alias("_e"))
+        .groupBy("segment", F.col("_e.day").alias("day"))
+        .agg(F.sum("_e.d").alias("d"))
     )
     # One row per (segment, calendar day): each segment expands its own day range.
     grid = deltas.select("segment").distinct().select(

@@ -10,7 +10,10 @@ window; the summary table has one row per member-month, so its own window over
 a member stays small.
 
 The bucket column must be monotone in the ordering: every row of an earlier
-bucket sorts before every row of a later one.
+bucket sorts before every row of a later one. Inside the helpers each bucket
+is split further by the day of the first ordering column (itself monotone in
+the ordering), so the largest ordered partition is one member's day, while
+the stored tables keep their month partitioning.
 """
 
 from __future__ import annotations
@@ -19,8 +22,21 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 BUCKET = "month_bucket"
+DAY = "_seq_day"
+MICROS_PER_DAY = 86_400_000_000
+
+
+def _with_day(df: DataFrame, first_order: str, micros: bool = False) -> tuple[DataFrame, list[str]]:
+    """Add the day of the first ordering column; returns the frame and the day
+    column names to append to the bucket (none when the column is not a time)."""
+    if micros:
+        return df.withColumn(DAY, F.floor(F.col(first_order) / F.lit(MICROS_PER_DAY))), [DAY]
+    if isinstance(df.schema[first_order].dataType, (TimestampType, TimestampNTZType, DateType)):
+        return df.withColumn(DAY, F.to_date(first_order)), [DAY]
+    return df, []
 
 
 def _ordered_struct(order: Sequence[str], values: Sequence[str]) -> Column:
@@ -47,22 +63,24 @@ def ordered_within(
     """
     leads = dict(leads or {})
     lead_values = list(dict.fromkeys(leads.values()))
-    stats = df.groupBy(*keys, bucket).agg(
+    df, day = _with_day(df, order[0])
+    buckets = [bucket, *day]
+    stats = df.groupBy(*keys, *buckets).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min(_ordered_struct(order, lead_values)).alias("_first"),
     )
-    across = Window.partitionBy(*keys).orderBy(bucket)
+    across = Window.partitionBy(*keys).orderBy(*buckets)
     stats = stats.select(
         *keys,
-        bucket,
+        *buckets,
         F.coalesce(
             F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("__offset"),
         F.lead("_first").over(across).alias("__next"),
         F.sum("_n").over(Window.partitionBy(*keys)).alias("__total"),
     )
-    out = df.join(stats, [*keys, bucket])
-    inside = Window.partitionBy(*keys, bucket).orderBy(*order)
+    out = df.join(stats, [*keys, *buckets])
+    inside = Window.partitionBy(*keys, *buckets).orderBy(*order)
     cols = {}
     if number:
         cols[number] = (F.row_number().over(inside) - 1 + F.col("__offset") + F.lit(number_base)).cast("bigint")
@@ -73,7 +91,7 @@ def ordered_within(
             cols[name] = F.when(is_last, F.col("__next")[f"v{j}"]).otherwise(F.lead(value).over(inside))
     if total:
         cols[total] = F.col("__total").cast("bigint")
-    return out.withColumns(cols).drop("__offset", "__next", "__total")
+    return out.withColumns(cols).drop("__offset", "__next", "__total", *day)
 
 
 def key_aggregates(
@@ -107,26 +125,28 @@ def carry_last_anchor(
     This is an as-of join written as one ordered pass.
     """
     anchor_struct = F.when(F.col(is_anchor), _ordered_struct(order, payload))
+    df, day = _with_day(df, order[0])
+    buckets = [bucket, *day]
     stats = (
-        df.groupBy(*keys, bucket)
+        df.groupBy(*keys, *buckets)
         .agg(F.max(anchor_struct).alias("_last"))
         .select(
             *keys,
-            bucket,
+            *buckets,
             F.last("_last", ignorenulls=True)
-            .over(Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1))
+            .over(Window.partitionBy(*keys).orderBy(*buckets).rowsBetween(Window.unboundedPreceding, -1))
             .alias("_before"),
         )
     )
-    inside = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(
+    inside = Window.partitionBy(*keys, *buckets).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     found = F.coalesce(F.last(anchor_struct, ignorenulls=True).over(inside), F.col("_before"))
     fields = [found[f"v{j}"].alias(p) for j, p in enumerate(payload)]
     return (
-        df.join(stats, [*keys, bucket])
+        df.join(stats, [*keys, *buckets])
         .withColumn(out, F.when(found.isNotNull(), F.struct(*fields)))
-        .drop("_before")
+        .drop("_before", *day)
     )
 
 
@@ -144,20 +164,22 @@ def next_anchor_after(
     ``time_micros`` is a numeric time key; ``value`` must increase with it.
     """
     anchor_value = F.when(F.col(is_anchor), F.col(value))
+    df, day = _with_day(df, time_micros, micros=True)
+    buckets = [bucket, *day]
     stats = (
-        df.groupBy(*keys, bucket)
+        df.groupBy(*keys, *buckets)
         .agg(F.min(anchor_value).alias("_first"))
         .select(
             *keys,
-            bucket,
+            *buckets,
             F.min("_first")
-            .over(Window.partitionBy(*keys).orderBy(bucket).rowsBetween(1, Window.unboundedFollowing))
+            .over(Window.partitionBy(*keys).orderBy(*buckets).rowsBetween(1, Window.unboundedFollowing))
             .alias("_after"),
         )
     )
-    inside = Window.partitionBy(*keys, bucket).orderBy(time_micros).rangeBetween(1, Window.unboundedFollowing)
+    inside = Window.partitionBy(*keys, *buckets).orderBy(time_micros).rangeBetween(1, Window.unboundedFollowing)
     return (
-        df.join(stats, [*keys, bucket])
+        df.join(stats, [*keys, *buckets])
         .withColumn(out, F.coalesce(F.min(anchor_value).over(inside), F.col("_after")))
-        .drop("_after")
+        .drop("_after", *day)
     )

@@ -22,12 +22,12 @@ def dedupe_activity(clean: DataFrame) -> DataFrame:
     """One row per distinct (email, time, type, subject, status), nulls equal,
     keeping the smallest source_seq.
 
-    Grouping also by the month bucket (a function of the time) changes nothing
-    but lets later per-member steps reuse this shuffle's partitioning.
+    The grouping shuffles on all its keys (time included), so a busy member's
+    rows spread over many tasks and combine map-side first. The month bucket is
+    a function of the time and only carried along.
     """
     return (
-        clean.repartition("email", BUCKET)
-        .groupBy("email", BUCKET, *DEDUP_KEYS[1:])
+        clean.groupBy("email", BUCKET, *DEDUP_KEYS[1:])
         .agg(F.min("source_seq").alias("source_seq"))
         .select(*EVENT_COLUMNS, BUCKET)
     )

@@ -1,4 +1,4 @@
-"""Every report with a reference statement returns exactly the reference's rows
+"""Every report with a reference statement returns exactly that statement's rows
 on the smallest sample and on the sample with nulls, repeats and odd keys."""
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.llm.text import WORD_SPACE, shared_folder, whole_text, written
@@ -18,13 +18,17 @@ from verdant.llm.text import WORD_SPACE, shared_folder, whole_text, written
 HOT_SHARE = 10_000
 
 
+def digest_of(text_column: str) -> Column:
+    """SHA-256 of the text without white space, as 32 bytes."""
+    return F.unhex(F.sha2(F.translate(whole_text(text_column), WORD_SPACE, ""), 256))
+
+
 def text_digests(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """(id, chars, digest): code points of the text, SHA-256 of the text without white space."""
-    text = whole_text(text_column)
+    """(id, chars: code points of the text, digest)."""
     return docs.select(
         F.col(id_column).alias("id"),
-        F.char_length(text).alias("chars"),
-        F.unhex(F.sha2(F.translate(text, WORD_SPACE, ""), 256)).alias("digest"),
+        F.char_length(whole_text(text_column)).alias("chars"),
+        digest_of(text_column).alias("digest"),
     )
 
 

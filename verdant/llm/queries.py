@@ -8,21 +8,72 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.llm.exact_dedup import DigestIndex, deduplicate
+from verdant.llm.language import identify_languages, page_evidence
+from verdant.llm.mixture import fit_topics, mix
 from verdant.llm.packing import pack_documents
 from verdant.llm.passages import repeated_words_removed
+from verdant.llm.personal_data import KINDS, find_personal_data
+from verdant.llm.quality_embeddings import fit, score_quality
+from verdant.llm.rule_cascade import MEASURES, apply_cascade, cascade_order
 from verdant.llm.shard_shuffle import shuffle_into_shards
 from verdant.llm.simhash import near_duplicates
 from verdant.llm.text import whole_text
 
 
+LANGUAGES = ["de", "en", "es", "fr"]
+#: Target shares are the corpus's own raised to these powers.
+MIXTURE_POWER = {"source": 0.5, "lang": 0.7, "topic": 0.7}
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts by kind and where every span lies."""
+    found = find_personal_data(_documents(spark, folder))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    fixed = F.filter("spans", lambda s: s["fixed"])
+    counts = [F.expr(f"size(filter(spans, s -> s.fixed and s.kind = '{k}'))").cast("long").alias(f"n_{k}") for k in KINDS[:4]]
+    return found.select("doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of each document and whether the quality rules keep it."""
+    docs = _documents(spark, folder)
+    judged = apply_cascade(docs, cascade_order(docs), measures=MEASURES)
+    base_failed = F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")
+    return judged.select("doc_id", *MEASURES, base_failed.alias("base_failed"), "kept")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, learned from three quarters of the labels."""
+    docs, labels = _documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit(docs, labels.where(~held_out), "doc_id", "text", "quality", sample_rows=4000)
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents drawn so that small sources, languages and topics gain and large ones lose."""
+    docs = _documents(spark, folder)
+    return mix(docs, fit_topics(docs), MIXTURE_POWER)
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each web page from its text, markup and address."""
+    pages = page_evidence(spark.read.parquet(f"{folder}/pages.parquet"))
+    return identify_languages(pages, LANGUAGES).withColumnRenamed("id", "page_id")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by SimHash fingerprints at four bits or fewer from each other."""
     return near_duplicates(_documents(spark, folder), shingle=4, radius=4, seed=42)

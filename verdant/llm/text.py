@@ -15,6 +15,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from verdant.sources.store import session_store_root
 
@@ -46,6 +48,8 @@ def map_columns(df: DataFrame, function: Callable[[dict[str, list]], dict[str, o
     Strings arrive as UTF-8 bytes. Memory is bounded by Spark's Arrow batch size.
     """
 
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = {}
@@ -53,7 +57,7 @@ def map_columns(df: DataFrame, function: Callable[[dict[str, list]], dict[str, o
                 if pa.types.is_string(field.type) or pa.types.is_large_string(field.type):
                     values = values.cast(pa.binary())
                 columns[field.name] = values.to_pylist()
-            yield pa.RecordBatch.from_pydict(function(columns))
+            yield pa.RecordBatch.from_pydict(function(columns), schema=arrow_schema)
 
     return df.mapInArrow(run, schema)
 
@@ -78,6 +82,40 @@ class WordHashes(dict):
 #: One table of word hashes for each Python worker.
 WORD_HASHES = WordHashes()
 
+
+class WordRows(dict):
+    """A row of numbers for each word, made when a worker first meets the word."""
+
+    def __init__(self, row_of: Callable[[bytes], list[float]], width: int, most: int = 400_000):
+        super().__init__()
+        self.row_of, self.most = row_of, most
+        self.rows = np.zeros((most, width))
+
+    def __missing__(self, word: bytes) -> int:
+        place = len(self)
+        if place >= len(self.rows):
+            self.rows = np.resize(self.rows, (2 * place, self.rows.shape[1]))
+        self.rows[place] = self.row_of(word)
+        self[word] = place
+        return place
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        if len(self) > self.most:
+            self.clear()
+        places = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return self.rows[places]
+
+
+_WORKER: dict[str, tuple] = {}
+
+
+def kept_in_worker(name: str, model: object, make: Callable[[], object]) -> object:
+    """What `make` gives, kept in the Python worker under `name` until `model` is another one."""
+    if name not in _WORKER or _WORKER[name][0] is not model:
+        _WORKER[name] = (model, make())
+    return _WORKER[name][1]
+
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _HALF = np.uint64(32)

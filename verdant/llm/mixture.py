@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.llm.text import WORD_HASHES, WordRows, kept_in_worker, map_columns, whole_text, written
+from verdant.llm.text import WordRows, kept_in_worker, map_columns, whole_text, word_hashes, written
 
 N_TERMS = 4096
 MARGINS = ("source", "lang", "topic")
@@ -38,7 +38,7 @@ def fit_topics(docs: DataFrame, n_topics: int = 8, sample_rows: int = 1500, text
     rows = texts.orderBy(F.xxhash64("text")).limit(sample_rows).collect()
     terms = np.zeros((max(len(rows), n_topics), N_TERMS), np.float32)
     for k, row in enumerate(rows):
-        hashes = WORD_HASHES.of(row["text"].encode().split())
+        hashes = word_hashes(row["text"].encode().split())
         terms[k] = np.log1p(np.bincount((hashes % np.uint64(N_TERMS)).astype(np.int64), minlength=N_TERMS))
     rarity = np.log((1 + len(rows)) / (1 + (terms > 0).sum(axis=0)))
     terms *= rarity
@@ -59,7 +59,7 @@ def topics_and_tokens(docs: DataFrame, model: TopicModel, id_column: str, text_c
     n_topics = model.weight.shape[1]
 
     def word_row(word: bytes) -> np.ndarray:
-        return shared.value.weight[WORD_HASHES[word] % N_TERMS]
+        return shared.value.weight[int(word_hashes([word])[0]) % N_TERMS]
 
     def read(columns: dict) -> dict:
         words = kept_in_worker("topics", shared.value, lambda: WordRows(word_row, n_topics))

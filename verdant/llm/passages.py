@@ -8,15 +8,16 @@ with a smaller id. Repeats are found and removed in three passes over the texts:
    phrases, are compared across the corpus.
 2. Windows whose anchor recurs are compared whole, which confirms the recurring
    passages.
-3. Documents are dealt over shards. The confirmed windows of a shard, each told by one
-   document only, are compiled into an Aho-Corasick automaton over words, and all texts
-   of the shard are streamed through it to locate every occurrence.
+3. Documents are dealt over shards. The anchors of a shard's confirmed windows are compiled
+   into an Aho-Corasick automaton, all texts of the shard are streamed through it, and where
+   it finds a phrase every occurrence of a confirmed window is located.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.llm.text import WORD_HASHES, covered_positions, map_columns, whole_text, window_hashes
+from verdant.llm.text import covered_positions, map_columns, whole_text, window_hashes, word_hashes
 
 #: Rows without an id count as the last document.
 LAST_ID = 2**63 - 1
@@ -36,7 +37,21 @@ def anchor_hashes(hashes: np.ndarray, window: int, phrase: int) -> np.ndarray:
     span = window - phrase + 1
     if len(phrases) < span:
         return np.empty(0, np.uint64)
-    return np.lib.stride_tricks.sliding_window_view(phrases, span).min(axis=1)
+    low, width = phrases, 1
+    while width < span:  # minima of ever wider runs of phrases
+        step = min(width, span - width)
+        low = np.minimum(low[:-step], low[step:])
+        width += step
+    return low
+
+
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The place in `known`, which is sorted, of each value, or -1. Runs of one value are looked up once."""
+    if not len(values) or not len(known):
+        return np.full(len(values), -1)
+    first = np.r_[True, values[1:] != values[:-1]]
+    place = np.minimum(np.searchsorted(known, values[first]), len(known) - 1)
+    return np.where(known[place] == values[first], place, -1)[np.cumsum(first) - 1]
 
 
 def recurring(keys: DataFrame, later_only: bool) -> DataFrame:
@@ -64,8 +79,8 @@ def recurring(keys: DataFrame, later_only: bool) -> DataFrame:
     return keys.repartition("key").sortWithinPartitions("key", "id").mapInArrow(runs, "key long, id long")
 
 
-def _texts(table: pa.Table) -> list[list[bytes]]:
-    return [text.split() for text in table.column("text").cast(pa.binary()).to_pylist()]
+def _rows(table: pa.Table) -> Iterator[tuple[int, bytes]]:
+    return zip(table.column("id").to_pylist(), table.column("text").cast(pa.binary()).to_pylist(), strict=True)
 
 
 def repeated_words_removed(
@@ -91,39 +106,40 @@ def repeated_words_removed(
     sharded = texts.select(shard, "id", "text").groupBy("shard")
 
     def anchors_of(columns: dict) -> dict:
-        keys = [np.unique(anchor_hashes(WORD_HASHES.of(t.split()), window, phrase)) for t in columns["text"]]
+        keys = []
+        for text in columns["text"]:
+            own = anchor_hashes(word_hashes(text.split()), window, phrase)
+            keys.append(np.unique(own[np.r_[True, own[1:] != own[:-1]]] if len(own) else own))
         found = np.concatenate([*keys, np.empty(0, np.uint64)]).view(np.int64)
         return {"key": found, "id": np.repeat(np.array(columns["id"], np.int64), [len(k) for k in keys])}
 
     def windows_of(texts: pa.Table, anchors: pa.Table) -> pa.Table:
-        shared = np.sort(anchors.column("key").to_numpy().view(np.uint64))
+        shared = np.unique(anchors.column("key").to_numpy().view(np.uint64))
         keys, ids = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         if len(shared):
-            for doc, words in zip(texts.column("id").to_pylist(), _texts(texts), strict=True):
-                hashes = WORD_HASHES.of(words)
-                own = anchor_hashes(hashes, window, phrase)
-                place = np.minimum(np.searchsorted(shared, own), len(shared) - 1)
-                keys.append(np.unique(window_hashes(hashes, window)[shared[place] == own]))
+            for doc, text in _rows(texts):
+                hashes = word_hashes(text.split())
+                recurs = among(anchor_hashes(hashes, window, phrase), shared) >= 0
+                keys.append(np.unique(window_hashes(hashes, window)[recurs]) if recurs.any() else keys[0])
                 ids.append(np.full(len(keys[-1]), doc))
         return pa.table({"key": np.concatenate(keys).view(np.int64), "id": np.concatenate(ids)})
 
     def remove(texts: pa.Table, passages: pa.Table) -> pa.Table:
-        automaton, since, numbers = compile_passages(texts, passages, window)
+        told = PassageIndex(texts, passages, window, phrase)
         out = {name: [] for name in ("id", "n_words", "n_removed", "kept_text", "kept_sha256")}
-        for doc, words in zip(texts.column("id").to_pylist(), _texts(texts), strict=True):
+        for doc, text in _rows(texts):
+            words = text.split()
+            starts = told.repeats(doc, words)
             kept = words
-            if since and len(words) >= window:
-                found = automaton.iter(tuple(numbers.get(word, 0) for word in words))
-                starts = np.array([end - window + 1 for end, k in found if since[k] <= doc], np.int64)
-                if len(starts):
-                    covered = covered_positions(starts, window, len(words))
-                    kept = [words[k] for k in np.flatnonzero(~covered)]
-            text = b" ".join(kept)
+            if len(starts):
+                covered = covered_positions(starts, window, len(words))
+                kept = [words[k] for k in np.flatnonzero(~covered)]
+            left = b" ".join(kept)
             out["id"].append(doc)
             out["n_words"].append(len(words))
             out["n_removed"].append(len(words) - len(kept))
-            out["kept_text"].append(text.decode())
-            out["kept_sha256"].append(hashlib.sha256(text).hexdigest())
+            out["kept_text"].append(left.decode())
+            out["kept_sha256"].append(hashlib.sha256(left).hexdigest())
         return pa.table(out, schema=result)
 
     result = pa.schema(
@@ -131,35 +147,63 @@ def repeated_words_removed(
         + [("kept_sha256", pa.string())]
     )
     anchors = recurring(map_columns(texts, anchors_of, "key long, id long"), later_only=False)
-    shard_anchors = anchors.select(shard, "key").distinct().groupBy("shard")
+    shard_anchors = anchors.select(shard, "key").groupBy("shard")
     windows = sharded.cogroup(shard_anchors).applyInArrow(windows_of, "key long, id long")
-    told = recurring(windows, later_only=True).groupBy(shard, "key").agg(F.min("id").alias("id"))
+    told = recurring(windows, later_only=True).select(shard, "key", "id")
     cleaned = sharded.cogroup(told.groupBy("shard")).applyInArrow(
         remove, "id long, n_words long, n_removed long, kept_text string, kept_sha256 string"
     )
     return cleaned.withColumn("id", F.nullif("id", F.lit(LAST_ID))).withColumnRenamed("id", id_column)
 
 
-def compile_passages(texts: pa.Table, passages: pa.Table, window: int) -> tuple:
-    """The automaton of a shard's recurring windows. Each row of `passages` is the hash of
-    a window and the first document of the shard that repeats it, which has its words.
-    Returns the automaton over word numbers, that document by pattern, and the numbers."""
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-    since: list[int] = []
-    numbers: dict[bytes, int] = {}
-    key, teller = passages.column("key").to_numpy().view(np.uint64), passages.column("id").to_numpy()
-    order = np.lexsort((key, teller))
-    key, teller = key[order], teller[order]
-    for doc, words in zip(texts.column("id").to_pylist(), _texts(texts), strict=True):
-        a, b = np.searchsorted(teller, [doc, doc + 1]) if doc < LAST_ID else (np.searchsorted(teller, doc), len(key))
-        if a == b:
-            continue
-        hashes = window_hashes(WORD_HASHES.of(words), window)
-        own = [numbers.setdefault(word, len(numbers) + 1) for word in words]
-        different, starts = np.unique(hashes, return_index=True)
-        for start in starts[np.isin(different, key[a:b])].tolist():
-            automaton.add_word(tuple(own[start : start + window]), len(since))
-            since.append(doc)
-    if since:
-        automaton.make_automaton()
-    return automaton, since, numbers
+class WordLetters(dict):
+    """Each word of the phrases as three letters, of which each place has 64 of its own, so that
+    automaton nodes have few children and phrases match at word boundaries only."""
+
+    def learn(self, word: bytes) -> str:
+        if word not in self:
+            n = len(self)
+            self[word] = chr(0x100 + n % 64) + chr(0x200 + n // 64 % 64) + chr(0x300 + n // 4096)
+        return self[word]
+
+
+class PassageIndex:
+    """The confirmed windows of a shard and an Aho-Corasick automaton of their anchor phrases.
+
+    `passages` has a (key, id) row for each window hash and document of the shard that repeats
+    it from an earlier document. The smallest such id tells which other texts repeat it too.
+    """
+
+    def __init__(self, texts: pa.Table, passages: pa.Table, window: int, phrase: int):
+        self.window = window
+        key, doc = passages.column("key").to_numpy().view(np.uint64), passages.column("id").to_numpy()
+        order = np.lexsort((doc, key))
+        key, doc = key[order], doc[order]
+        first = np.r_[True, key[1:] != key[:-1]] if len(key) else np.empty(0, bool)
+        self.keys, self.since = key[first], doc[first]
+        self.letters = WordLetters()
+        self.automaton = ahocorasick.Automaton()
+        tellers = set(self.since.tolist())
+        for teller, text in _rows(texts):
+            if teller not in tellers:
+                continue
+            words = text.split()
+            hashes = word_hashes(words)
+            place = among(window_hashes(hashes, window), self.keys)
+            own = np.flatnonzero((place >= 0) & (self.since[place] == teller))
+            anchors = np.unique(anchor_hashes(hashes, window, phrase)[own])
+            found, at = np.unique(window_hashes(hashes, phrase), return_index=True)
+            for start in at[np.searchsorted(found, anchors)].tolist():
+                self.automaton.add_word("".join(map(self.letters.learn, words[start : start + phrase])), 1)
+        if len(self.automaton):
+            self.automaton.make_automaton()
+
+    def repeats(self, doc: int, words: list[bytes]) -> np.ndarray:
+        """Where windows start in a text that also stand in a document before `doc`. Only texts in
+        which the automaton finds a phrase are compared window by window."""
+        if len(words) < self.window or not len(self.automaton):
+            return np.empty(0, np.int64)
+        if next(self.automaton.iter("".join(map(self.letters.get, words, repeat("   ")))), None) is None:
+            return np.empty(0, np.int64)
+        place = among(window_hashes(word_hashes(words), self.window), self.keys)
+        return np.flatnonzero((place >= 0) & (self.since[place] <= doc))

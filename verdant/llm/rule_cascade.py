@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.llm.text import WORD_HASHES, covered_positions, map_columns, whole_text, window_hashes
+from verdant.llm.text import covered_positions, map_columns, whole_text, window_hashes, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -60,7 +60,7 @@ class TextMeasures:
     @cached_property
     def n_repeat_words(self) -> int:
         """Words in windows of eight words that occur twice or more."""
-        windows = window_hashes(WORD_HASHES.of(self.words), REPEAT_WINDOW)
+        windows = window_hashes(word_hashes(self.words), REPEAT_WINDOW)
         _, which, count = np.unique(windows, return_inverse=True, return_counts=True)
         repeated = np.flatnonzero(count[which] > 1)
         return int(covered_positions(repeated, REPEAT_WINDOW, self.n_words).sum()) if len(repeated) else 0

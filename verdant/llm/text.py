@@ -11,8 +11,8 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -62,25 +62,23 @@ def map_columns(df: DataFrame, function: Callable[[dict[str, list]], dict[str, o
     return df.mapInArrow(run, schema)
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered while the worker lives and bounded in number."""
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_MIX = np.uint64(0xBF58476D1CE4E5B9)
+_HALF = np.uint64(32)
 
-    def __init__(self, most: int = 400_000):
-        super().__init__()
-        self.most = most
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.most:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes ^= hashes >> _HALF
+    hashes *= _MIX
+    hashes ^= hashes >> _HALF
+    return hashes
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
-
-#: One table of word hashes for each Python worker.
-WORD_HASHES = WordHashes()
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every process."""
+    column = np.empty(len(words), object)
+    column[:] = words
+    return pd.util.hash_array(column, categorize=False)
 
 
 class WordRows(dict):
@@ -116,11 +114,6 @@ def kept_in_worker(name: str, model: object, make: Callable[[], object]) -> obje
     return _WORKER[name][1]
 
 
-_STEP = np.uint64(0x9E3779B97F4A7C15)
-_MIX = np.uint64(0xBF58476D1CE4E5B9)
-_HALF = np.uint64(32)
-
-
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash for each run of `width` consecutive word hashes, by first word."""
     n = len(hashes) - width + 1
@@ -130,10 +123,7 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     for k in range(width):
         out *= _STEP
         out += hashes[k : k + n]
-    out ^= out >> _HALF
-    out *= _MIX
-    out ^= out >> _HALF
-    return out
+    return _mixed(out)
 
 
 def covered_positions(starts: np.ndarray, width: int, n_words: int) -> np.ndarray:

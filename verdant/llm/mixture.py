@@ -10,10 +10,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.llm.text import WordRows, kept_in_worker, map_columns, whole_text, word_hashes, written
+from verdant.llm.text import WordRows, kept_in_worker, map_columns, whole_text, written
 
 N_TERMS = 4096
 MARGINS = ("source", "lang", "topic")
@@ -32,14 +33,17 @@ class TopicModel:
     weight: np.ndarray
 
 
-def fit_topics(docs: DataFrame, n_topics: int = 8, sample_rows: int = 1500, text_column: str = "text", seed: int = 3) -> TopicModel:
+def term(word: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(word) % N_TERMS
+
+
+def fit_topics(docs: DataFrame, n_topics: int = 8, sample_rows: int = 1000, text_column: str = "text", seed: int = 3) -> TopicModel:
     """Topics as groups of like vocabulary: spherical k-means over hashed terms of a bounded sample."""
     texts = docs.select(whole_text(text_column).alias("text")).where("text <> ''")
     rows = texts.orderBy(F.xxhash64("text")).limit(sample_rows).collect()
     terms = np.zeros((max(len(rows), n_topics), N_TERMS), np.float32)
     for k, row in enumerate(rows):
-        hashes = word_hashes(row["text"].encode().split())
-        terms[k] = np.log1p(np.bincount((hashes % np.uint64(N_TERMS)).astype(np.int64), minlength=N_TERMS))
+        terms[k] = np.log1p(np.bincount(np.array([term(w) for w in row["text"].encode().split()], np.int64), minlength=N_TERMS))
     rarity = np.log((1 + len(rows)) / (1 + (terms > 0).sum(axis=0)))
     terms *= rarity
     terms /= np.maximum(np.linalg.norm(terms, axis=1, keepdims=True), 1e-9)
@@ -59,7 +63,7 @@ def topics_and_tokens(docs: DataFrame, model: TopicModel, id_column: str, text_c
     n_topics = model.weight.shape[1]
 
     def word_row(word: bytes) -> np.ndarray:
-        return shared.value.weight[int(word_hashes([word])[0]) % N_TERMS]
+        return shared.value.weight[term(word)]
 
     def read(columns: dict) -> dict:
         words = kept_in_worker("topics", shared.value, lambda: WordRows(word_row, n_topics))
@@ -129,7 +133,8 @@ def mix(
     cells = named.groupBy(*keys).agg(F.sum("n_tokens").alias("n")).toPandas()
     targets = [tempered(shares[margin], power.get(margin, 1.0)) for margin in MARGINS]
     places = [{value: k for k, value in enumerate(target)} for target in targets]
-    cells = cells[[all(v in p for v, p in zip(row, places, strict=True)) for row in cells[keys].itertuples(index=False)]]
+    aimed = [all(v in p for v, p in zip(row, places, strict=True)) for row in cells[keys].itertuples(index=False)]
+    cells = cells[np.array(aimed, bool)].copy()
     values = [cells[key].map(place).to_numpy(np.int64) for key, place in zip(keys, places, strict=True)]
     wanted = [np.array(list(target.values())) for target in targets]
     cells["keep_probability"] = rake(cells["n"].to_numpy(float), values, wanted, budget_share * total)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from verdant.llm.text import WordRows, kept_in_worker, map_columns, whole_text
 
 N_VECTORS = 1 << 17
-NGRAMS = (3, 4)
+NGRAMS = (3,)
 #: The pair of a word with itself, whatever the word.
 REPEAT = N_VECTORS - 1
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
@@ -31,7 +31,8 @@ def word_features(word: bytes) -> list[int]:
     """The vectors of a word and of its character n-grams, ends marked. The first is the word's own."""
     marked = f"<{word.decode()}>"
     parts = [marked, *(marked[k : k + n] for n in NGRAMS for k in range(len(marked) - n + 1))]
-    return [xxhash.xxh3_64_intdigest(part) % (N_VECTORS - 1) for part in parts]
+    digest = xxhash.xxh3_64_intdigest
+    return [digest(part) % (N_VECTORS - 1) for part in parts]
 
 
 def pair_features(first_hash: np.ndarray) -> np.ndarray:
@@ -61,7 +62,7 @@ class QualityModel:
     bias: float
 
 
-def train(texts: list[bytes], labels: list[int], dim: int = 12, epochs: int = 6, rate: float = 0.5, seed: int = 1) -> QualityModel:
+def train(texts: list[bytes], labels: list[int], dim: int = 12, epochs: int = 5, rate: float = 0.5, seed: int = 1) -> QualityModel:
     """Learn vectors and softmax weights by SGD, one document at a time. Both labels weigh the same."""
     draw = np.random.default_rng(seed)
     vectors = draw.uniform(-1 / dim, 1 / dim, (N_VECTORS, dim)).astype(np.float32)

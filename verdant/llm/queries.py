@@ -57,7 +57,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is of good quality, learned from three quarters of the labels."""
     docs, labels = _documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    model = fit(docs, labels.where(~held_out), "doc_id", "text", "quality", sample_rows=4000)
+    model = fit(docs, labels.where(~held_out), "doc_id", "text", "quality", sample_rows=2500)
     scored = score_quality(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

@@ -107,7 +107,7 @@ def identify_languages(rows: DataFrame, languages: list[str], sample_rows: int =
         return [*model.value.weight[:, grams].sum(axis=1), len(grams)]
 
     def read(columns: dict) -> dict:
-        words = kept_in_worker("language", model.value, lambda: WordRows(gram_row, len(languages) + 1))
+        words = kept_in_worker(model.value, lambda: WordRows(gram_row, len(languages) + 1))
         sums = np.array([words.of(text.split()).sum(axis=0) for text in columns.pop("text")]).reshape(-1, len(languages) + 1)
         grams = sums[:, -1:]
         likely = sums[:, :-1] * np.minimum(grams, MOST_EVIDENCE) / np.maximum(grams, 1)

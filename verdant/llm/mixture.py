@@ -66,7 +66,7 @@ def topics_and_tokens(docs: DataFrame, model: TopicModel, id_column: str, text_c
         return shared.value.weight[term(word)]
 
     def read(columns: dict) -> dict:
-        words = kept_in_worker("topics", shared.value, lambda: WordRows(word_row, n_topics))
+        words = kept_in_worker(shared.value, lambda: WordRows(word_row, n_topics))
         rows = [words.of(text.split()) for text in columns["text"]]
         return {
             "id": columns["id"],

@@ -8,8 +8,8 @@ decreasing, in randomised groups of documents that run independently.
 from __future__ import annotations
 
 import re
+import sys
 import zlib
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from verdant.llm.text import map_columns, whole_text
+from verdant.llm.text import kept_in_worker, map_columns, whole_text
 
 END_OF_DOCUMENT = np.zeros(1, "<u4").tobytes()
 PIECE = "id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
@@ -33,7 +33,7 @@ class WordTokens(dict):
     space_run = re.compile(r" \s"), re.compile(r"[^\S ] ")
     single_space = re.compile(r"(?<=\S) (?=\S)")
 
-    def __init__(self, tokenizer_file: str, most: int = 700_000):
+    def __init__(self, tokenizer_file: str, most: int = 400_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.most = most
@@ -56,12 +56,6 @@ class WordTokens(dict):
         return self.encode(first) + b"".join(map(self.__getitem__, words))
 
 
-@lru_cache(maxsize=1)
-def word_tokens(tokenizer_file: str) -> WordTokens:
-    """The tokenizer of this Python worker."""
-    return WordTokens(tokenizer_file)
-
-
 class FirstFit:
     """Bins in the order they are opened, under a tournament tree of their free space."""
 
@@ -92,7 +86,7 @@ def token_pieces(
     """Each document's ids and one id 0 after them, cut into pieces of at most `length`."""
 
     def cut(columns: dict) -> dict:
-        tokens = word_tokens(tokenizer_file)
+        tokens = kept_in_worker(sys.intern(tokenizer_file), lambda: WordTokens(tokenizer_file))
         out = {name: [] for name in ("id", "start", "length", "ids_crc32", "doc_tokens", "ids")}
         for doc, text in zip(columns["id"], columns["text"], strict=True):
             ids = tokens.of(text.decode()) + END_OF_DOCUMENT

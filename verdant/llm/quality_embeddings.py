@@ -125,7 +125,7 @@ def score_quality(docs: DataFrame, model: QualityModel, id_column: str = "doc_id
 
     def score(columns: dict) -> dict:
         model = shared.value
-        words = kept_in_worker("quality", model, lambda: WordRows(word_row, 3))
+        words = kept_in_worker(model, lambda: WordRows(word_row, 3))
         odds = np.array([log_odds(text, model, words) for text in columns["text"]])
         return {"id": columns["id"], "score": 1 / (1 + np.exp(-np.clip(odds, -50, 50)))}
 

@@ -84,7 +84,7 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
 class WordRows(dict):
     """A row of numbers for each word, made when a worker first meets the word."""
 
-    def __init__(self, row_of: Callable[[bytes], list[float]], width: int, most: int = 400_000):
+    def __init__(self, row_of: Callable[[bytes], list[float]], width: int, most: int = 250_000):
         super().__init__()
         self.row_of, self.most = row_of, most
         self.rows = np.zeros((most, width))
@@ -104,14 +104,16 @@ class WordRows(dict):
         return self.rows[places]
 
 
-_WORKER: dict[str, tuple] = {}
+_WORKER: list = [None, None]
 
 
-def kept_in_worker(name: str, model: object, make: Callable[[], object]) -> object:
-    """What `make` gives, kept in the Python worker under `name` until `model` is another one."""
-    if name not in _WORKER or _WORKER[name][0] is not model:
-        _WORKER[name] = (model, make())
-    return _WORKER[name][1]
+def kept_in_worker(model: object, make: Callable[[], object]) -> object:
+    """What `make` gives, kept in the Python worker as long as `model` is the same object.
+    Only one thing is kept, so a job of many steps needs no more memory than its largest."""
+    if _WORKER[0] is not model:
+        _WORKER[:] = [None, None]
+        _WORKER[:] = [model, make()]
+    return _WORKER[1]
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:

@@ -97,9 +97,6 @@ def first_rule_label(text: Column | str, rules: Sequence[tuple[str, str]]) -> Co
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def in_set(c: Column | str, values: Iterable[str]) -> Column:
-    return col(c).isin(list(values))
-
 
 def nullable_word_after(text: Column | str, marker_regex: str) -> Column:
     """The single word right after a marker, null when the marker is absent."""

@@ -13,6 +13,7 @@ from datetime import date, datetime
 # Default run time of the pipeline and the date of the older history extract.
 AS_OF = datetime(2025, 8, 2, 12, 0, 0)
 HISTORY_AS_OF = datetime(2025, 7, 1, 0, 0, 0)
+NEXT_AS_OF = datetime(2025, 9, 2, 12, 0, 0)
 CALENDAR_START = date(2020, 1, 1)
 
 # Plan rules: case-sensitive substring of the subject -> plan label, first hit wins.

@@ -105,7 +105,8 @@ def promotion_gates(table_name: str, current: DataFrame, candidate: DataFrame, b
         ("latest_not_earlier", cand_max >= cur_max),
     ]
     if batch is not None:
-        checks.append(("matches_batch_latest", cand_max.eqNullSafe(batch.agg(F.max("start_dt")).scalar())))
+        batch_max = batch.agg(F.max("start_dt")).scalar()  # null for an empty batch, which any history matches
+        checks.append(("matches_batch_latest", batch_max.isNull() | (cand_max == batch_max)))
     checks.append(("open_rows_majority", open_rows > other_rows))
     blocking = dict(GATES)
     stacked = F.explode(

@@ -97,6 +97,21 @@ def daily_counts(
     return counts.drop("_rows")
 
 
+def member_days(journey: DataFrame, start: date = CALENDAR_START, end: date = AS_OF.date()) -> DataFrame:
+    """One row per journey row and day in [start, end] at whose midnight it is in force."""
+    spans = covered_days(journey).withColumns(
+        {"first_day": F.greatest("first_day", date_lit(start)), "last_day": F.least("last_day", date_lit(end))}
+    )
+    return spans.filter("first_day <= last_day").select(
+        F.explode(F.sequence("first_day", "last_day")).alias("calendar_date"),
+        "email",
+        "activity",
+        "source_seq",
+        "mem_type",
+        "activity_calc",
+    )
+
+
 def exclude_test_accounts(journey: DataFrame) -> DataFrame:
     return journey.filter(~F.col("email").contains("test"))
 

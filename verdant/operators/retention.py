@@ -30,7 +30,7 @@ from verdant.functions.rules import (
     WINBACK_SERIES_INACTIVE,
 )
 from verdant.functions.sequencing import BUCKET, key_aggregates, next_anchor_after
-from verdant.operators.population import calendar_end, daily_counts
+from verdant.operators.population import calendar_end, covered_days, daily_counts
 
 CHURN_CATEGORIES = ("active throughout", "churners", "irrelevant")
 
@@ -78,6 +78,39 @@ def churn_at_date(journey: DataFrame, day: date, days: int = 30) -> DataFrame:
     return totals.select(stacked.alias("s")).select("s.category", F.col("s.rows").cast("bigint").alias("rows"))
 
 
+def monthly_churn_rate(journey: DataFrame, first: date, last: date) -> DataFrame:
+    """Per month end and plan, the members active at the month end before and the share lost since.
+
+    A member is lost who has no active row at the month end and either an inactive one, or no
+    row at all then or later. Changing plan is not churn; a member active in two plans counts in both.
+    """
+    before = first.replace(day=1) - timedelta(days=1)
+    rows = covered_days(journey).select(
+        "email",
+        "mem_type",
+        F.col("activity_calc").isin(list(ACTIVE)).alias("active"),
+        F.col("activity_calc").isin(list(INACTIVE)).alias("inactive"),
+        F.greatest("first_day", date_lit(before)).alias("lo"),
+        F.least("last_day", date_lit(last)).alias("hi"),
+    )
+    months = F.transform(F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("interval 1 month")), F.last_day)
+    at_end = rows.filter("lo <= hi").withColumn("day", F.explode(months)).filter("day between lo and hi")
+    was_active = at_end.filter(F.col("active") & (F.col("day") < date_lit(last))).select(
+        "email", F.col("mem_type").alias("plan"), F.last_day(F.add_months("day", 1)).alias("month_end")
+    )
+    state = at_end.groupBy("email", F.col("day").alias("month_end")).agg(
+        F.bool_or("active").alias("active"), F.bool_or("inactive").alias("inactive")
+    )
+    latest = journey.groupBy("email").agg(F.max("start_dt").alias("latest"))
+    gone = F.col("active").isNull() & (F.col("latest") <= F.col("month_end").cast("timestamp_ntz"))
+    lost = ~F.coalesce("active", F.lit(False)) & (F.coalesce("inactive", F.lit(False)) | gone)
+    members = was_active.distinct().join(state, ["email", "month_end"], "left").join(latest, "email")
+    counts = members.groupBy("month_end", "plan").agg(
+        F.count(F.lit(1)).alias("active_before"), F.count_if(lost).alias("churners")
+    )
+    return counts.withColumn("churn_rate", F.col("churners") / F.col("active_before"))
+
+
 def add_months_ts(ts: datetime, months: int) -> datetime:
     y, m = ts.year, ts.month + months
     while m <= 0:

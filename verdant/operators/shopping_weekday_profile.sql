@@ -5,8 +5,11 @@
 conv AS (SELECT email, type_clean, latest_trial.start_dt AS trial_start FROM mt
          WHERE type_clean NOT IN ('2 mo trial', '6 mo trial') AND type_clean NOT IN ('park slope', 'bushwick', 'central brooklyn') AND latest_trial IS NOT NULL),
 cv AS (SELECT email, max(type_clean) AS conv_type, max(CAST(trial_start AS DATE)) AS conv_day FROM conv GROUP BY email),
-trials AS (SELECT * FROM mt WHERE type_clean IN ('2 mo trial', '6 mo trial')
-           AND start_dt BETWEEN (SELECT min(visit_ts) FROM shop) AND (SELECT max(visit_ts) FROM shop)),
+trials AS (SELECT min(source_seq) AS source_seq, email, min(start_dt) AS start_dt, max(trial_expiration) AS trial_expiration,
+                  type_clean, arg_max(latest_trial, start_dt) AS latest_trial
+           FROM mt WHERE type_clean IN ('2 mo trial', '6 mo trial')
+           AND start_dt BETWEEN (SELECT min(visit_ts) FROM shop) AND (SELECT max(visit_ts) FROM shop)
+           GROUP BY email, type_clean, CAST(start_dt AS DATE)),
 j AS (SELECT t.source_seq, t.email, t.start_dt, t.trial_expiration, t.type_clean, t.latest_trial, s.visit_ts,
              CASE WHEN s.visit_ts IS NULL THEN 'n/a' WHEN s.visit_ts BETWEEN t.start_dt AND t.trial_expiration THEN 'in trial'
                   WHEN s.visit_ts < t.start_dt THEN 'pre trial' ELSE 'post trial' END AS period

@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdant.functions.expressions import date_lit, first_covered_day, last_covered_day
-from verdant.functions.rules import ACTIVE, CALENDAR_START
-from verdant.operators.population import calendar_end
+from verdant.functions.rules import ACTIVE, AS_OF, CALENDAR_START
 
 PERIOD = 7
 SEASONAL_WINDOW = 7
@@ -97,8 +96,9 @@ stl = make_stl()
 
 
 def segment_daily_active(journey: DataFrame, start: date = CALENDAR_START, end: date | None = None) -> DataFrame:
-    """Daily active row counts per segment ('all' and each plan), every calendar day."""
-    end = end or calendar_end()
+    """Daily active row counts per segment ('all' and each plan), every calendar day up to
+    the segment's last covered one, which is the run date at the latest."""
+    end = end or AS_OF.date()
     active = journey.filter(F.col("activity_calc").isin(list(ACTIVE)) & ~F.col("email").contains("test"))
     spans = active.select(
         F.explode(F.array(F.lit("all"), F.col("mem_type"))).alias("segment"),
@@ -117,9 +117,8 @@ def segment_daily_active(journey: DataFrame, start: date = CALENDAR_START, end:
         .agg(F.sum("_e.d").alias("d"))
     )
     # One row per (segment, calendar day): each segment expands its own day range.
-    grid = deltas.select("segment").distinct().select(
-        "segment", F.explode(F.sequence(date_lit(start), date_lit(end))).alias("calendar_date")
-    )
+    ends = deltas.groupBy("segment").agg(F.date_sub(F.max("day"), 1).alias("last_day"))
+    grid = ends.select("segment", F.explode(F.sequence(date_lit(start), "last_day")).alias("calendar_date"))
     running = Window.partitionBy("segment").orderBy("calendar_date").rowsBetween(Window.unboundedPreceding, 0)
     return (
         grid.join(deltas, (grid.segment == deltas.segment) & (grid.calendar_date == deltas.day), "left")

@@ -10,13 +10,12 @@ report over the same inputs. Parameters default to the pipeline's run time
 from __future__ import annotations
 
 from datetime import date
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.functions.expressions import member_key
-from verdant.functions.rules import AS_OF, DEFAULT_RULES, HISTORY_AS_OF
+from verdant.functions.rules import AS_OF, DEFAULT_RULES, HISTORY_AS_OF, NEXT_AS_OF
 from verdant.operators import (
     cleaning,
     flows,
@@ -32,7 +31,7 @@ from verdant.operators import (
 )
 from verdant.operators import journey as journey_ops
 from verdant.operators.journey import JOURNEY_COLUMNS, member_journey
-from verdant.plans import jobs
+from verdant.plans import jobs, refresh
 from verdant.plans.refresh import (
     ExtractTables,
     RefreshTables,
@@ -62,12 +61,10 @@ TYPE_COLUMNS = (
 STATUS_COLUMNS = TYPE_COLUMNS[:8]
 
 
-@lru_cache(maxsize=16)
 def _extract(spark: SparkSession, root: str, name: str) -> ExtractTables:
     return process_extract(spark, table_path(root, name), name, AS_OF, DEFAULT_RULES, TableStore.for_session(spark))
 
 
-@lru_cache(maxsize=16)
 def refreshed(spark: SparkSession, root: str) -> RefreshTables:
     """The refresh job over ``activity_log`` (history) and ``activity_update`` (batch)."""
     return run_refresh(
@@ -161,6 +158,41 @@ def promotion_gates(spark: SparkSession, root: str) -> DataFrame:
     return refreshed(spark, root).gates
 
 
+def bootstrap_history(spark: SparkSession, root: str) -> DataFrame:
+    """Plan history, status history and journey seeded from the first extract alone, stacked."""
+    path = table_path(root, "activity_log")
+    tables = refresh.bootstrap_history(spark, path, f"seeded_{input_key(path)}")
+    stacked = [
+        tables[part].select(
+            F.lit(name).alias("table_name"), "email", "source_seq", "type_raw", F.col(label).alias("label"), "start_dt", "lead_date"
+        )
+        for part, name, label in (
+            ("types", "plan_history", "type_clean"),
+            ("statuses", "status_history", "type_clean"),
+            ("journey", "journey", "activity_calc"),
+        )
+    ]
+    return stacked[0].unionByName(stacked[1]).unionByName(stacked[2])
+
+
+def refresh_published_history(spark: SparkSession, root: str) -> DataFrame:
+    """The journey after the newest extract is merged into the history already published."""
+    refreshed(spark, root)
+    production = production_namespace(table_path(root, "activity_log"), table_path(root, "activity_update"))
+    version, _ = refresh.merge_next_extract(spark, table_path(root, "activity_next"), "activity_next", production, NEXT_AS_OF)
+    return TableStore.for_session(spark).read_path(f"{version}/journey").select(*JOURNEY_COLUMNS)
+
+
+def member_days(spark: SparkSession, root: str) -> DataFrame:
+    """The member-day table: each journey row on every midnight that it covers."""
+    return jobs.member_day_table(spark, journey_of(spark, root), refreshed(spark, root).version)
+
+
+def monthly_churn_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each plan's active members lost by the next month end."""
+    return retention.monthly_churn_rate(journey_of(spark, root), date(2020, 2, 29), date(2025, 7, 31))
+
+
 # --- population ----------------------------------------------------------------
 
 
@@ -168,9 +200,8 @@ def daily_member_counts(spark: SparkSession, root: str) -> DataFrame:
     """Flagship: daily active, temporarily inactive, revoked, general-leave and
     winback row counts, 2020-01-01 to the end of the run year, written as the
     daily series table."""
-    refreshed(spark, root)
-    log, update = table_path(root, "activity_log"), table_path(root, "activity_update")
-    return jobs.daily_series_table(spark, production_namespace(log, update))
+    tables = refreshed(spark, root)
+    return jobs.daily_series_table(spark, tables.journey, tables.version)
 
 
 DEFAULT_SNAPSHOT_DATES = (date(2023, 12, 31), date(2024, 6, 30), date(2024, 12, 31), date(2025, 6, 30))
@@ -219,7 +250,6 @@ def merge_raw_activity(spark: SparkSession, root: str) -> DataFrame:
     return store.read_path(path).select(*history.RAW_COLUMNS)
 
 
-@lru_cache(maxsize=16)
 def _extract_at(spark: SparkSession, root: str, name: str, as_of) -> ExtractTables:
     return process_extract(spark, table_path(root, name), name, as_of, DEFAULT_RULES, TableStore.for_session(spark))
 
@@ -287,7 +317,9 @@ def decompose_active_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def series_strength(spark: SparkSession, root: str) -> DataFrame:
-    return timeseries.series_strength(decompose_active_series(spark, root))
+    """Strength of the trend and of the yearly season of each segment's daily series."""
+    series = timeseries.segment_daily_active(journey_of(spark, root))
+    return timeseries.series_strength(timeseries.decompose_active_series(series, period=365))
 
 
 # --- flows ---------------------------------------------------------------------
@@ -499,12 +531,12 @@ def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def simultaneous_entries(spark: SparkSession, root: str) -> DataFrame:
-    return quality.simultaneous_entries(_extract(spark, root, "activity_log").statuses, "minute")
+    return quality.simultaneous_entries(_extract(spark, root, "activity_log").statuses, "day")
 
 
 def trace_to_source(spark: SparkSession, root: str) -> DataFrame:
     ex = _extract(spark, root, "activity_log")
-    clashes = quality.simultaneous_entries(ex.statuses, "minute").join(
+    clashes = quality.simultaneous_entries(ex.statuses, "day").join(
         ex.statuses.select("source_seq", "type_raw"), "source_seq"
     )
     raw = ingest.with_activity_checks(read_input(spark, root, "activity_log"))

@@ -58,20 +58,20 @@ def export_dated_csv(df: DataFrame, folder: str, name: str, as_of: datetime = AS
     return path
 
 
-def daily_series_table(spark: SparkSession, production: str, store: TableStore | None = None) -> DataFrame:
-    """Daily head counts over the journey of the current production version,
-    written as a table and reused while that version stays current."""
+def daily_series_table(spark: SparkSession, journey: DataFrame, version: str, store: TableStore | None = None) -> DataFrame:
+    """Daily head counts over the journey of one history version, written as a table
+    and reused for that version."""
     store = store or TableStore.for_session(spark)
-    source = store.current(production)
-    if source is None:
-        raise LookupError(f"production tables {production} have no published version")
-    fp = hashlib.sha256(f"{source.path}|daily|{JOB_VERSION}".encode()).hexdigest()[:24]
-    table = f"{production}_daily_series"
+    fp = hashlib.sha256(f"{version}|daily|{JOB_VERSION}".encode()).hexdigest()[:24]
+    table = f"daily_series_{fp}"
+    return _cached(store, table, fp, lambda: store.write(population.daily_member_counts(journey), table))
 
-    def build() -> str:
-        return store.write(population.daily_member_counts(store.read(production, "journey")), table)
 
-    return _cached(store, table, fp, build)
+def member_day_table(spark: SparkSession, journey: DataFrame, version: str, store: TableStore | None = None) -> DataFrame:
+    """The member-day table of one history version, written once for later queries."""
+    store = store or TableStore.for_session(spark)
+    fp = hashlib.sha256(f"{version}|days|{JOB_VERSION}".encode()).hexdigest()[:24]
+    return _cached(store, f"member_days_{fp}", fp, lambda: store.write(population.member_days(journey), f"member_days_{fp}"))
 
 
 def shop_table(spark: SparkSession, path: str, as_of: datetime = AS_OF, store: TableStore | None = None) -> DataFrame:
@@ -82,7 +82,7 @@ def shop_table(spark: SparkSession, path: str, as_of: datetime = AS_OF, store: T
 
     def build() -> str:
         out = store.write(ingest.clean_shop_log(raw, as_of), f"shop_{fp}", partition_by=[BUCKET], cluster_by=["email"])
-        store.write(ingest.shop_rejects_count(raw), f"shop_{fp}_rejected")
+        store.publish(f"shop_{fp}_rejected", store.write(ingest.shop_rejects_count(raw), f"shop_{fp}_rejected"), fp)
         return out
 
     return _cached(store, f"shop_{fp}", fp, build)
@@ -96,7 +96,7 @@ def contacts_table(spark: SparkSession, path: str, store: TableStore | None = No
     raw = read_export(spark, path, "contact_directory")
 
     def build() -> str:
-        store.write(ingest.shared_contact_emails(raw), f"contacts_{fp}_shared")
+        store.publish(f"contacts_{fp}_shared", store.write(ingest.shared_contact_emails(raw), f"contacts_{fp}_shared"), fp)
         return store.write(ingest.clean_contacts(raw), f"contacts_{fp}")
 
     return _cached(store, f"contacts_{fp}", fp, build)

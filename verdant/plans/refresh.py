@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from verdant.functions.rules import AS_OF, DEFAULT_RULES, HISTORY_AS_OF, Rules
 from verdant.functions.sequencing import BUCKET
@@ -30,10 +29,6 @@ from verdant.sources.store import TableStore, input_fingerprint
 PIPELINE_VERSION = "1"
 
 
-class PromotionBlocked(RuntimeError):
-    """A blocking gate failed; production keeps its previous version."""
-
-
 @dataclass(frozen=True)
 class ExtractTables:
     """Published stages of one activity extract."""
@@ -54,6 +49,9 @@ class RefreshTables:
     statuses: DataFrame
     gates: DataFrame
     journey: DataFrame
+    #: Folder of this version; `published` tells whether the gates let it become production.
+    version: str
+    published: bool
 
 
 def input_key(*paths: str) -> str:
@@ -116,8 +114,30 @@ def process_extract(
     return ExtractTables(*[store.read_path(written[n]) for n in names])
 
 
-def _gate_rows(gates: DataFrame) -> list:
-    return gates.collect()  # at most ten rows: one per (table, gate)
+def _merge_and_publish(
+    store: TableStore, production: str, fp: str, history: tuple[DataFrame, DataFrame], batch: ExtractTables, rules: Rules
+) -> tuple[str, bool]:
+    """Merge a batch into plan and status history, build the journey, and make the result
+    production's next version if no blocking gate fails. Returns (version folder, published).
+
+    The merged version is kept under its own name either way, so a rerun finds it and a
+    blocked one can be reviewed; production then stays as it was."""
+    merged = f"merged_{fp}"
+    if not store.find(merged, fp):
+        version = store.new_version(merged)
+        types = store.read_path(store.write_part(merge_type_history(history[0], batch.types, rules), version, "types"))
+        statuses = store.read_path(store.write_part(merge_status_history(history[1], batch.statuses), version, "statuses"))
+        gates = promotion_gates("types", history[0], types, batch.types).unionByName(
+            promotion_gates("statuses", history[1], statuses, None)
+        )
+        store.write_part(gates.coalesce(1), version, "gates")
+        store.write_part(member_journey(types, statuses, rules), version, "journey")
+        store.publish(merged, version, fp)
+    version = store.current(merged).path
+    passed = store.read(merged, "gates").filter("blocking and not passed").isEmpty()
+    if passed and not store.find(production, fp):
+        store.publish(production, version, fp)
+    return version, passed
 
 
 def run_refresh(
@@ -138,40 +158,56 @@ def run_refresh(
         [history_path, batch_path],
         {"as_of": as_of, "history_as_of": history_as_of, "rules": _rules_key(rules), "version": PIPELINE_VERSION},
     )
-    # Production tables are named per pair of source locations.
-    ns = production_namespace(history_path, batch_path)
-    published = ("types", "statuses", "gates", "journey")
-    if store.find(ns, fp):
-        tables = {n: store.read(ns, n) for n in published}
-        return RefreshTables(history, batch, **tables)
-
-    version = store.new_version(ns)
-    types_path = store.write_part(merge_type_history(history.types, batch.types, rules), version, "types")
-    statuses_path = store.write_part(merge_status_history(history.statuses, batch.statuses), version, "statuses")
-    types, statuses = store.read_path(types_path), store.read_path(statuses_path)
-
-    gates = promotion_gates("types", history.types, types, batch.types).unionByName(
-        promotion_gates("statuses", history.statuses, statuses, None)
-    )
-    gates_path = store.write_part(gates.coalesce(1), version, "gates")
-    blocked = [r for r in _gate_rows(store.read_path(gates_path)) if r["blocking"] and not r["passed"]]
-    if blocked:
-        names = ", ".join(f"{r['table_name']}.{r['gate']}" for r in blocked)
-        raise PromotionBlocked(f"merged history not published; failed gates: {names}")
-
-    journey_path = store.write_part(member_journey(types, statuses, rules), version, "journey")
-    store.publish(ns, version, fp)
-    return RefreshTables(
-        history,
-        batch,
-        types,
-        statuses,
-        store.read_path(gates_path),
-        store.read_path(journey_path),
-    )
+    production = production_namespace(history_path, batch_path)
+    version, published = _merge_and_publish(store, production, fp, (history.types, history.statuses), batch, rules)
+    tables = [store.read_path(f"{version}/{n}") for n in ("types", "statuses", "gates", "journey")]
+    return RefreshTables(history, batch, *tables, version, published)
+
 
+SEEDED = ("types", "statuses", "journey")
 
-def with_month_bucket(df: DataFrame, time_col: str = "start_dt") -> DataFrame:
-    if BUCKET in df.columns:
-        return df
-    return df.withColumn(BUCKET, F.trunc(F.to_date(time_col), "month"))
+
+def bootstrap_history(
+    spark: SparkSession, path: str, production: str, as_of: datetime = AS_OF, rules: Rules = DEFAULT_RULES, store: TableStore | None = None
+) -> dict[str, DataFrame]:
+    """Make the first version of plan history, status history and the journey from one extract.
+
+    Running it again on the same extract returns the seeded tables. A history that came from
+    another extract is never overwritten: that raises ValueError."""
+    store = store or TableStore.for_session(spark)
+    extract = process_extract(spark, path, "activity_log", as_of, rules, store)
+    fp = input_fingerprint(spark, [path], {"as_of": as_of, "rules": _rules_key(rules), "seed": PIPELINE_VERSION})
+    commits = store.commits(production)
+    if commits and commits[0].fingerprint != fp:
+        raise ValueError(f"{production} already has a history made from another extract")
+    if not commits:
+        version = store.new_version(production)
+        tables = (extract.types, extract.statuses, member_journey(extract.types, extract.statuses, rules))
+        for name, table in zip(SEEDED, tables, strict=True):
+            store.write_part(table, version, name)
+        for name, table in zip(SEEDED[:2], tables, strict=False):
+            if store.read_path(f"{version}/{name}").count() != table.count():
+                raise RuntimeError(f"{name}: fewer rows written than computed")
+        store.publish(production, version, fp)
+    first = store.commits(production)[0].path
+    return {name: store.read_path(f"{first}/{name}") for name in SEEDED}
+
+
+def merge_next_extract(
+    spark: SparkSession, path: str, kind: str, production: str, as_of: datetime, rules: Rules = DEFAULT_RULES, store: TableStore | None = None
+) -> tuple[str, bool]:
+    """Merge a later extract into the history that `production` has published.
+
+    Returns (version folder, published). An extract that was merged before, in whatever
+    version, changes nothing; a failed gate leaves production as it was."""
+    store = store or TableStore.for_session(spark)
+    batch = process_extract(spark, path, kind, as_of, rules, store)
+    current = store.current(production)
+    if current is None:
+        raise LookupError(f"{production} has no history yet; seed it from a first extract")
+    fp = input_fingerprint(spark, [path], {"as_of": as_of, "rules": _rules_key(rules), "into": production})
+    done = next((c for c in store.commits(production) if c.fingerprint == fp), None)
+    if done:
+        return done.path, True
+    history = tuple(store.read_path(f"{current.path}/{name}") for name in SEEDED[:2])
+    return _merge_and_publish(store, production, fp, history, batch, rules)

@@ -71,6 +71,7 @@ FLOW_MATRIX_STATE_COLUMNS = ("curr_activity_calc", "prev_activity_calc")
 REQUIRED = {
     "activity_log": ACTIVITY_COLUMNS,
     "activity_update": ACTIVITY_COLUMNS,
+    "activity_next": ACTIVITY_COLUMNS,
     "shop_visits": SHOP_COLUMNS,
     "contact_directory": CONTACT_COLUMNS,
     "member_roster": ROSTER_COLUMNS,

@@ -28,6 +28,7 @@ from datetime import datetime, timezone
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 STORE_FOLDER = "verdant-store"
 
@@ -144,6 +145,9 @@ class TableStore:
         if partition_by:
             ranged = df.repartitionByRange(*partition_by, *cluster_by)
             writer = ranged.write.mode("errorifexists").partitionBy(*partition_by)
+            # A partitioned table without rows has no file to read its columns from.
+            spark = df.sparkSession
+            spark.createDataFrame([(df.schema.json(),)], "value string").coalesce(1).write.text(f"{path}.schema")
         writer.parquet(path)
         return path
 
@@ -162,7 +166,13 @@ class TableStore:
         return commit
 
     def read_path(self, path: str) -> DataFrame:
-        return self.spark.read.parquet(path)
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            schema = StructType.fromJson(json.loads(self.spark.read.text(f"{path}.schema").first()[0]))
+            return self.spark.createDataFrame([], schema)
 
     def read(self, table: str, part: str | None = None) -> DataFrame:
         """The current version of a table, or one part of a multi-table version."""

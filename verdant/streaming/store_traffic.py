@@ -38,8 +38,10 @@ def daily_traffic(visits: DataFrame) -> DataFrame:
 def run_store_traffic(
     spark: SparkSession, source_folder: str, file_glob: str, store: TableStore, name: str = "store_traffic"
 ) -> DataFrame:
-    """Stream the visit files matching `file_glob` in `source_folder`; returns daily traffic."""
-    sample = spark.read.parquet(f"{source_folder.rstrip('/')}/{file_glob}")
+    """Stream the visit files matching `file_glob` in `source_folder`, each a file or a
+    folder of part files; returns daily traffic."""
+    source = f"{source_folder.rstrip('/')}/{file_glob}"
+    sample = spark.read.parquet(source)
     state = f"{store.root}/{name}/visits"
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
@@ -47,9 +49,8 @@ def run_store_traffic(
 
     query = (
         spark.readStream.schema(sample.schema)
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", 1)
-        .parquet(source_folder)
+        .parquet(source)
         .writeStream.foreachBatch(absorb)
         .option("checkpointLocation", f"{store.root}/{name}/_checkpoint")
         .trigger(availableNow=True)

@@ -10,15 +10,13 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.llm.text import WordRows, kept_in_worker, map_columns, whole_text, written
+from verdant.llm.text import map_columns, whole_text, written
 
 N_GRAMS = 1 << 15
 #: Neighbouring n-grams tell much the same, so a text counts as this many independent ones at most.
@@ -34,12 +32,15 @@ def visible_text(page: str) -> str:
     return html.unescape(_HIDDEN.sub(" ", page))
 
 
-def word_grams(word: bytes) -> list[int]:
-    """Hashed character bigrams and trigrams of a word in lower case; none without a letter."""
-    marked = f" {''.join(c for c in word.decode().lower() if c.isalpha())} "
-    if len(marked) == 2:
-        return []
-    return [xxhash.xxh3_64_intdigest(marked[k : k + n]) % N_GRAMS for n in (2, 3) for k in range(len(marked) - n + 1)]
+#: Letters in lower case; every other character parts words. Bytes over 127 belong to letters with accents.
+_LETTER = np.array([b if chr(b).isalpha() or b > 127 else 32 for b in range(256)], np.uint32)
+
+
+def trigrams(text: bytes) -> np.ndarray:
+    """Places of the text's trigrams around each letter, in bytes, among N_GRAMS."""
+    letters = np.r_[_LETTER[32], _LETTER[np.frombuffer(text.lower(), np.uint8)], _LETTER[32]]
+    grams = (letters[:-2] * np.uint32(7919) + letters[1:-1] * np.uint32(211) + letters[2:]) % np.uint32(N_GRAMS)
+    return grams[letters[1:-1] != 32]
 
 
 @dataclass(frozen=True)
@@ -52,14 +53,9 @@ class TextModel:
 def fit_text_model(rows: DataFrame, languages: list[str], sample_rows: int = 800) -> TextModel:
     """N-gram probabilities from a bounded sample of rows (id, text, declared) that declare their language."""
     chosen = rows.where(F.col("declared").isin(languages)).select("declared", "text", F.xxhash64("id").alias("order"))
-    words: dict[str, Counter] = {language: Counter() for language in languages}
-    for row in chosen.orderBy("order").limit(sample_rows).collect():
-        words[row["declared"]].update(row["text"].encode().split())
     counts = np.full((len(languages), N_GRAMS), 0.5)
-    for of_language, (_, found) in zip(counts, words.items(), strict=True):
-        for word, times in found.items():
-            for gram in word_grams(word):
-                of_language[gram] += times
+    for row in chosen.orderBy("order").limit(sample_rows).collect():
+        counts[languages.index(row["declared"])] += np.bincount(trigrams(row["text"].encode()), minlength=N_GRAMS)
     return TextModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)))
 
 
@@ -102,15 +98,12 @@ def identify_languages(rows: DataFrame, languages: list[str], sample_rows: int =
     )
     model = rows.sparkSession.sparkContext.broadcast(fit_text_model(rows, languages, sample_rows))  # fixed size
 
-    def gram_row(word: bytes) -> list[float]:
-        grams = word_grams(word)
-        return [*model.value.weight[:, grams].sum(axis=1), len(grams)]
-
     def read(columns: dict) -> dict:
-        words = kept_in_worker(model.value, lambda: WordRows(gram_row, len(languages) + 1))
-        sums = np.array([words.of(text.split()).sum(axis=0) for text in columns.pop("text")]).reshape(-1, len(languages) + 1)
-        grams = sums[:, -1:]
-        likely = sums[:, :-1] * np.minimum(grams, MOST_EVIDENCE) / np.maximum(grams, 1)
+        weight = model.value.weight.T
+        found = [trigrams(text) for text in columns.pop("text")]
+        grams = np.array([len(f) for f in found]).reshape(-1, 1)
+        sums = np.array([weight[f].sum(axis=0) for f in found]).reshape(-1, len(languages))
+        likely = sums * np.minimum(grams, MOST_EVIDENCE) / np.maximum(grams, 1)
         return columns | {"likely": likely.tolist(), "belief": softmax(likely).tolist(), "spoken": (grams[:, 0] > 0).tolist()}
 
     evidence = written(

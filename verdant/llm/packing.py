@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import sys
 import zlib
+from array import array
 
 import numpy as np
 import pandas as pd
@@ -33,18 +34,23 @@ class WordTokens(dict):
     space_run = re.compile(r" \s"), re.compile(r"[^\S ] ")
     single_space = re.compile(r"(?<=\S) (?=\S)")
 
-    def __init__(self, tokenizer_file: str, most: int = 400_000):
+    def __init__(self, tokenizer_file: str, most: int = 1_000_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.most = most
+        self.marks = {mark: self.encode(mark) for mark in ".,"}
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.most:
             self.clear()
-        ids = self[word] = self.encode(" " + word)
+        if word[-1:] in self.marks and word[:-1].isalpha():  # the tokenizer parts letters from punctuation
+            ids = self[word[:-1]] + self.marks[word[-1]]
+        else:
+            ids = self.encode(" " + word)
+        self[word] = ids
         return ids
 
     def of(self, text: str) -> bytes:

@@ -39,19 +39,29 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.most = most
         self.marks = {mark: self.encode(mark) for mark in ".,"}
+        size = self.tokenizer.get_vocab_size()
+        #: Which ids begin with a space, as only the first of a word does.
+        self.spaced = np.array([(self.tokenizer.id_to_token(k) or "").startswith("\u0120") for k in range(size)])
 
     def encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.most:
+    def learn(self, words: list[str]) -> None:
+        """Tokenize new words in one call, which costs much less than a call for each."""
+        if len(self) + len(words) > self.most:
             self.clear()
-        if word[-1:] in self.marks and word[:-1].isalpha():  # the tokenizer parts letters from punctuation
-            ids = self[word[:-1]] + self.marks[word[-1]]
-        else:
-            ids = self.encode(" " + word)
-        self[word] = ids
-        return ids
+        together = []
+        for word in words:
+            if " " in word or word[-1].isspace():
+                self[word] = self.encode(" " + word)
+            else:
+                together.append(word)
+        if together:
+            ids = self.tokenizer.encode_batch_fast([" " + " ".join(together)], add_special_tokens=False)[0].ids
+            ids = np.array(ids, "<u4")
+            starts = (4 * np.flatnonzero(self.spaced[ids])).tolist()
+            raw = ids.tobytes()
+            self.update(zip(together, (raw[a:b] for a, b in zip(starts, [*starts[1:], len(raw)], strict=True)), strict=True))
 
     def of(self, text: str) -> bytes:
         """The ids of a whole text, the same as the tokenizer gives for it in one call."""
@@ -59,7 +69,18 @@ class WordTokens(dict):
             first, *words = self.single_space.split(text)
         else:
             first, *words = text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, words))
+        ids = list(map(self.get, words))
+        if None in ids:
+            new = [k for k, known in enumerate(ids) if known is None]
+            for k in new:  # the tokenizer parts letters from punctuation
+                word = words[k]
+                if word[-1] in self.marks and word[:-1].isalpha() and word[:-1] in self:
+                    ids[k] = self[word] = self[word[:-1]] + self.marks[word[-1]]
+            new = [k for k in new if ids[k] is None]
+            self.learn(list({words[k] for k in new}))
+            for k in new:
+                ids[k] = self[words[k]]
+        return self.encode(first) + b"".join(ids)
 
 
 class FirstFit:

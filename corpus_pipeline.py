@@ -32,11 +32,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of texts that are equal without white space, the longest document stays."""
-    stays = deduplicate(docs, DigestIndex(spark)).where("kept").select("doc_id", "text_sha256").distinct()
-    marked = docs.withColumn("text_sha256", F.lower(F.hex(digest_of("text"))))
-    same = marked["doc_id"].eqNullSafe(stays["doc_id"]) & (marked["text_sha256"] == stays["text_sha256"])
-    kept = marked.join(stays, same, "left_semi")
-    return kept.dropDuplicates(["doc_id", "text_sha256"]).select(*docs.columns)
+    found = deduplicate(docs, DigestIndex(spark)).where("kept")
+    stays = found.select(F.struct("doc_id", "text_sha256").alias("row_key"))
+    # One key for both steps, so that texts are shuffled once. Within it, null ids are equal.
+    marked = docs.withColumn("row_key", F.struct("doc_id", F.lower(F.hex(digest_of("text"))).alias("text_sha256")))
+    return marked.join(stays, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

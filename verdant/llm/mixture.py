@@ -67,13 +67,17 @@ def topics_and_tokens(docs: DataFrame, model: TopicModel, id_column: str, text_c
 
     def read(columns: dict) -> dict:
         words = kept_in_worker(shared.value, lambda: WordRows(word_row, n_topics))
-        rows = [words.of(text.split()) for text in columns["text"]]
+        topics, n_tokens = [], []
+        for text in columns["text"]:
+            rows = words.of(text.split())
+            topics.append(int(rows.sum(axis=0).argmax()))
+            n_tokens.append(len(rows))
         return {
             "id": columns["id"],
             "source": [v and v.decode() for v in columns["source"]],
             "lang": [v and v.decode() for v in columns["lang"]],
-            "topic": [int(r.sum(axis=0).argmax()) for r in rows],
-            "n_tokens": [len(r) for r in rows],
+            "topic": topics,
+            "n_tokens": n_tokens,
         }
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), "source", "lang", whole_text(text_column).alias("text"))

@@ -22,6 +22,8 @@ from verdant.sources.store import session_store_root
 
 #: The characters between words: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD_SPACE = " \t\n\x0b\x0c\r"
+#: Rows that a Python worker turns into lists at once.
+BATCH_ROWS = 1000
 
 
 def whole_text(column: str) -> Column:
@@ -45,13 +47,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def map_columns(df: DataFrame, function: Callable[[dict[str, list]], dict[str, object]], schema: str) -> DataFrame:
     """Map batches of rows, given and returned as columns.
 
-    Strings arrive as UTF-8 bytes. Memory is bounded by Spark's Arrow batch size.
+    Strings arrive as UTF-8 bytes. `function` gets at most BATCH_ROWS rows at a time, so
+    what it makes of them stays small.
     """
 
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        parts = (batch.slice(k, BATCH_ROWS) for batch in batches for k in range(0, batch.num_rows, BATCH_ROWS))
+        for batch in parts:
             columns = {}
             for field, values in zip(batch.schema, batch.columns, strict=True):
                 if pa.types.is_string(field.type) or pa.types.is_large_string(field.type):

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.llm.text import map_columns, whole_text, written
+from verdant.llm.text import hash_sample, map_columns, whole_text, written
 
 N_GRAMS = 1 << 15
 #: Neighbouring n-grams tell much the same, so a text counts as this many independent ones at most.
@@ -52,9 +52,9 @@ class TextModel:
 
 def fit_text_model(rows: DataFrame, languages: list[str], sample_rows: int = 800) -> TextModel:
     """N-gram probabilities from a bounded sample of rows (id, text, declared) that declare their language."""
-    chosen = rows.where(F.col("declared").isin(languages)).select("declared", "text", F.xxhash64("id").alias("order"))
+    telling = rows.where(F.col("declared").isin(languages)).select("id", "declared", "text")
     counts = np.full((len(languages), N_GRAMS), 0.5)
-    for row in chosen.orderBy("order").limit(sample_rows).collect():
+    for row in hash_sample(telling, sample_rows, "id").collect():
         counts[languages.index(row["declared"])] += np.bincount(trigrams(row["text"].encode()), minlength=N_GRAMS)
     return TextModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)))
 
@@ -143,7 +143,7 @@ def identify_languages(rows: DataFrame, languages: list[str], sample_rows: int =
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
-    """(id, text, declared, host) of web pages given as (page_id, url, html)."""
+    """(id, text, declared, host) of web pages given as (page_id, url, html), parsed once and written."""
 
     def parse(columns: dict) -> dict:
         return {"id": columns["id"], "text": [visible_text(p.decode()) for p in columns["html"]]} | {
@@ -155,4 +155,4 @@ def page_evidence(pages: DataFrame) -> DataFrame:
     rows = pages.select(
         F.col("page_id").cast("long").alias("id"), whole_text("html").alias("html"), declared.alias("declared"), host.alias("host")
     )
-    return map_columns(rows, parse, "id long, text string, declared string, host string")
+    return written(map_columns(rows, parse, "id long, text string, declared string, host string"), "page-texts")

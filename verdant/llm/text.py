@@ -44,6 +44,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hash_sample(rows: DataFrame, most: int, key: str) -> DataFrame:
+    """At most `most` rows, those with the smallest hashes of `key`.
+
+    Hashes over a bound that leaves about four times as many rows are dropped first, so
+    that the tasks of a large corpus together send a bounded number of rows to the driver.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(1 << 40))
+    bound = min(1.0, 4 * most / max(rows.count(), 1)) * (1 << 40)
+    return rows.where(place < int(bound)).orderBy(place, key).limit(most)
+
+
 def map_columns(df: DataFrame, function: Callable[[dict[str, list]], dict[str, object]], schema: str) -> DataFrame:
     """Map batches of rows, given and returned as columns.
 

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.llm.text import WordRows, kept_in_worker, map_columns, whole_text, written
+from verdant.llm.text import WordRows, hash_sample, kept_in_worker, map_columns, whole_text, written
 
 N_TERMS = 4096
 MARGINS = ("source", "lang", "topic")
@@ -37,10 +37,17 @@ def term(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) % N_TERMS
 
 
-def fit_topics(docs: DataFrame, n_topics: int = 8, sample_rows: int = 1000, text_column: str = "text", seed: int = 3) -> TopicModel:
+def fit_topics(
+    docs: DataFrame,
+    n_topics: int = 8,
+    sample_rows: int = 1000,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    seed: int = 3,
+) -> TopicModel:
     """Topics as groups of like vocabulary: spherical k-means over hashed terms of a bounded sample."""
-    texts = docs.select(whole_text(text_column).alias("text")).where("text <> ''")
-    rows = texts.orderBy(F.xxhash64("text")).limit(sample_rows).collect()
+    texts = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
+    rows = [row for row in hash_sample(texts, sample_rows, "id").collect() if row["text"]]
     terms = np.zeros((max(len(rows), n_topics), N_TERMS), np.float32)
     for k, row in enumerate(rows):
         terms[k] = np.log1p(np.bincount(np.array([term(w) for w in row["text"].encode().split()], np.int64), minlength=N_TERMS))

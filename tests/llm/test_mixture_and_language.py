@@ -7,12 +7,13 @@ from verdant.llm.language import identify_languages, page_evidence, visible_text
 from verdant.llm.mixture import fit_topics, mix, rake, tempered
 
 
-def test_raking_meets_both_margins():
-    tokens = np.array([[60.0, 10.0], [20.0, 30.0]]).ravel()
-    rows, columns = np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])
-    kept = tokens * rake(tokens, [rows, columns], [np.array([0.5, 0.5]), np.array([0.6, 0.4])], 60)
-    assert np.allclose(np.bincount(rows, kept), [30, 30], atol=0.1)
-    assert np.allclose(np.bincount(columns, kept), [36, 24], atol=0.1)
+def test_raking_meets_both_margins(spark):
+    cells = spark.createDataFrame([(0, 0, 60), (0, 1, 10), (1, 0, 20), (1, 1, 30)], "row int, column int, n long")
+    shares = {"row": [(0, 0.5), (1, 0.5)], "column": [(0, 0.6), (1, 0.4)]}
+    targets = {margin: spark.createDataFrame(rows, f"{margin} int, target double") for margin, rows in shares.items()}
+    kept = rake(cells, targets).selectExpr("row", "column", "60 * n * weight as kept").toPandas()
+    assert np.allclose(kept.groupby("row")["kept"].sum(), [30, 30], atol=0.1)
+    assert np.allclose(kept.groupby("column")["kept"].sum(), [36, 24], atol=0.1)
 
 
 def test_sampled_tokens_follow_the_targets(spark):
@@ -26,6 +27,16 @@ def test_sampled_tokens_follow_the_targets(spark):
     assert abs(sum(tokens.values()) / 60_000 - 0.6) < 0.03
 
 
+def test_each_small_source_has_its_own_target(spark):
+    rows = spark.range(0, 6000).selectExpr(
+        "id as doc_id", "'some words' as text", "if(id < 2000, 'big', concat('small', id % 2000)) as source", "'en' as lang"
+    )
+    got = mix(rows, fit_topics(rows), {"source": 0.5}).groupBy("source").agg({"keep_probability": "max"}).collect()
+    keep = {r[0]: r[1] for r in got}
+    assert len(keep) == 2001
+    assert keep["big"] < 0.2 < 0.9 < min(v for k, v in keep.items() if k != "big")
+
+
 def test_mixture_takes_odd_rows(spark):
     docs = documents(spark, odd_texts())
     nameless = docs.selectExpr("doc_id", "text", "cast(null as string) lang", "cast(null as string) source")

@@ -1,8 +1,8 @@
 """Sample a corpus so that its tokens follow target shares of source, language and topic.
 
 Tokens are summed by (source, language, topic) cell. Iterative proportional fitting rakes the
-cells' keep probabilities until the sampled tokens meet each target in turn, and each document
-is then drawn with the probability of its cell, by a seeded hash of its id.
+table of cells until the sampled tokens meet each target in turn, and each document is then
+drawn with the probability of its cell, by a seeded hash of its id.
 """
 
 from __future__ import annotations
@@ -18,13 +18,8 @@ from verdant.llm.text import WordRows, hash_sample, kept_in_worker, map_columns,
 
 N_TERMS = 4096
 MARGINS = ("source", "lang", "topic")
-#: A source or language under this share of all tokens is raked together with the others like it,
-#: so that no margin has more values than one over this.
-LEAST_SHARE = 0.001
-#: Where targets contradict each other, raking stops here instead of emptying a cell.
+#: No cell is thinned further than this.
 LEAST_KEEP = 0.1
-OTHERS = "(others)"
-MISSING = "(missing)"
 
 
 @dataclass(frozen=True)
@@ -97,19 +92,45 @@ def tempered(shares: dict[str, float], power: float) -> dict[str, float]:
     return {k: v / sum(raised.values()) for k, v in raised.items()}
 
 
-def rake(tokens: np.ndarray, values: list[np.ndarray], targets: list[np.ndarray], budget: float, rounds: int = 200) -> np.ndarray:
-    """Keep probability of each cell. `values[m]` is the place of each cell's value in
-    `targets[m]`, whose shares of `budget` tokens are met as far as probabilities between
-    LEAST_KEEP and 1 allow."""
-    keep = np.full(len(tokens), min(1.0, budget / max(tokens.sum(), 1)))
-    for _ in range(rounds):
-        before = keep
-        for value, target in zip(values, targets, strict=True):
-            now = np.bincount(value, tokens * keep, len(target))
-            keep = np.clip(keep * (budget * target / np.maximum(now, 1e-9))[value], LEAST_KEEP, 1.0)
-        if np.abs(keep - before).max(initial=0) < 1e-6:
+def target_shares(cells: DataFrame, margin: str, power: float) -> DataFrame:
+    """(margin, target) of every value that has tokens: its share raised to `power`, scaled to sum to 1."""
+    sums = cells.groupBy(margin).agg(F.sum("n").alias("n")).where("n > 0")
+    raised = written(sums.select(margin, F.pow(F.col("n").cast("double"), F.lit(power)).alias("raised")), "raised")
+    total = raised.agg(F.sum("raised")).first()[0] or 1.0
+    return raised.select(margin, (F.col("raised") / total).alias("target"))
+
+
+def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 50) -> DataFrame:
+    """Weigh cells so that the weighted tokens meet the target shares of every margin.
+
+    `cells` has a column for each margin and the tokens `n`; `targets` has (margin, target) by
+    margin. Returns the cells whose values all have targets, with their `weight`. A weight is
+    the product of one factor for each value, and each step sets the factors of one margin by
+    a grouped sum. Where targets contradict each other, the last margin's are met.
+    """
+    factors = {m: target.select(m, F.lit(1.0).alias(f"{m}_factor")) for m, target in targets.items()}
+
+    def weighed(margins: list[str]) -> DataFrame:
+        rows = cells.withColumn("weight", F.lit(1.0))
+        for m in margins:
+            rows = rows.join(factors[m], m).withColumn("weight", F.col("weight") * F.col(f"{m}_factor")).drop(f"{m}_factor")
+        return rows
+
+    before = np.inf
+    for k in range(rounds):
+        change = 0.0
+        for m, target in targets.items():
+            sums = weighed([other for other in targets if other != m]).groupBy(m).agg(F.sum(F.col("n") * F.col("weight")).alias("now"))
+            fitted = sums.join(target, m).join(factors[m].withColumnRenamed(f"{m}_factor", "old"), m)
+            fitted = written(fitted.select(m, (F.col("target") / F.col("now")).alias(f"{m}_factor"), "old"), "factors")
+            moved = fitted.agg(F.max(F.abs(F.log(F.col(f"{m}_factor") / F.col("old"))))).first()[0]
+            change = max(change, moved or 0.0)
+            factors[m] = fitted.drop("old")
+        # Changes shrink from round to round unless targets contradict each other.
+        if change < 1e-3 or k > 5 and change > 0.99 * before:
             break
-    return keep
+        before = change
+    return weighed(list(targets))
 
 
 def mix(
@@ -124,41 +145,24 @@ def mix(
     """Draw documents so that tokens follow each margin's shares raised to `power[margin]`.
 
     `docs` has the columns source and lang. Returns (id_column, source, lang, topic, n_tokens,
-    keep_probability, kept) for every row; about `budget_share` of all tokens is kept. Null
-    sources and languages are raked as values of their own, and documents without words are
+    keep_probability, kept) for every row; about `budget_share` of all tokens is kept. Every
+    source and language has its own target, null as well, and documents without words are
     kept as likely as others of their cell. Repeated rows are kept or left together.
     """
     marks = written(topics_and_tokens(docs, model, id_column, text_column), "topics")
-    total = marks.agg(F.sum("n_tokens")).first()[0] or 0
-    named = marks.withColumn("topic_name", F.col("topic").cast("string"))
-    shares = {}
-    for column, margin in zip(("source", "lang", "topic_name"), MARGINS, strict=True):
-        sums = named.groupBy(F.coalesce(column, F.lit(MISSING)).alias("value")).agg(F.sum("n_tokens").alias("n"))
-        large = sums.where(F.col("n") >= LEAST_SHARE * total).collect()  # bounded by the least share
-        shares[margin] = {r["value"]: r["n"] / max(total, 1) for r in large}
-        shares[margin][OTHERS] = max(0.0, 1 - sum(shares[margin].values()))
-        known = F.coalesce(column, F.lit(MISSING))
-        named = named.withColumn(f"{margin}_cell", F.when(known.isin(list(shares[margin])), known).otherwise(OTHERS))
-
-    keys = [f"{margin}_cell" for margin in MARGINS]
-    cells = named.groupBy(*keys).agg(F.sum("n_tokens").alias("n")).toPandas()
-    targets = [tempered(shares[margin], power.get(margin, 1.0)) for margin in MARGINS]
-    places = [{value: k for k, value in enumerate(target)} for target in targets]
-    aimed = [all(v in p for v, p in zip(row, places, strict=True)) for row in cells[keys].itertuples(index=False)]
-    cells = cells[np.array(aimed, bool)].copy()
-    values = [cells[key].map(place).to_numpy(np.int64) for key, place in zip(keys, places, strict=True)]
-    wanted = [np.array(list(target.values())) for target in targets]
-    cells["keep_probability"] = rake(cells["n"].to_numpy(float), values, wanted, budget_share * total)
-    probabilities = docs.sparkSession.createDataFrame(
-        cells[[*keys, "keep_probability"]], ", ".join([*(f"{key} string" for key in keys), "keep_probability double"])
-    )
+    # In a struct, nulls are equal to each other.
+    keys = [F.struct(margin).alias(f"{margin}_key") for margin in MARGINS]
+    named = marks.select("*", *keys)
+    names = [f"{margin}_key" for margin in MARGINS]
+    cells = written(named.groupBy(*names).agg(F.sum("n_tokens").alias("n")), "cells")
+    targets = {f"{margin}_key": target_shares(cells, f"{margin}_key", power.get(margin, 1.0)) for margin in MARGINS}
+    weighed = written(rake(cells, targets), "weights")
+    sampled = weighed.agg(F.sum(F.col("n") * F.col("weight")), F.sum("n")).first()
+    scale = budget_share * (sampled[1] or 0) / (sampled[0] or 1.0)
+    keep = F.greatest(F.lit(LEAST_KEEP), F.least(F.lit(1.0), F.col("weight") * scale))
     drawn = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 40)) / float(1 << 40)
-    return named.join(F.broadcast(probabilities), keys, "left").select(
-        F.col("id").alias(id_column),
-        "source",
-        "lang",
-        "topic",
-        "n_tokens",
-        F.coalesce("keep_probability", F.lit(budget_share)).alias("keep_probability"),
-        (drawn < F.coalesce("keep_probability", F.lit(budget_share))).alias("kept"),
+    return (
+        named.join(weighed.select(*names, keep.alias("keep_probability")), names, "left")
+        .withColumn("keep_probability", F.coalesce("keep_probability", F.lit(1.0)))
+        .select(F.col("id").alias(id_column), *MARGINS, "n_tokens", "keep_probability", (drawn < F.col("keep_probability")).alias("kept"))
     )

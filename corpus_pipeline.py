@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from verdant.llm.exact_dedup import DigestIndex, deduplicate, digest_of
 from verdant.llm.language import identify_languages
-from verdant.llm.mixture import fit_topics, mix
+from verdant.llm.mixture import count_terms, fit_topics, mix
 from verdant.llm.packing import pack_documents
 from verdant.llm.queries import LANGUAGES, MIXTURE_POWER
 from verdant.llm.simhash import near_duplicates
@@ -48,7 +48,8 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Draw documents towards the target shares of source, language and topic."""
-    drawn = mix(docs, fit_topics(docs), MIXTURE_POWER).where("kept").select("doc_id").distinct()
+    counted = count_terms(docs)
+    drawn = mix(counted, fit_topics(counted), MIXTURE_POWER).where("kept").select("doc_id").distinct()
     return docs.join(drawn, docs["doc_id"].eqNullSafe(drawn["doc_id"]), "left_semi")
 
 

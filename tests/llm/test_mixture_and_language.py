@@ -37,6 +37,16 @@ def test_each_small_source_has_its_own_target(spark):
     assert keep["big"] < 0.2 < 0.9 < min(v for k, v in keep.items() if k != "big")
 
 
+def test_a_rare_vocabulary_gets_its_own_topic(spark):
+    group = "if(id % 2000 = 10, 'rare', concat('g', id % 7))"
+    rows = spark.range(0, 6000).selectExpr(
+        "id as doc_id", f"concat_ws(' ', transform(sequence(1, 9), k -> concat({group}, 'word', k))) as text", "'web' as source", "'en' as lang"
+    )
+    topics = mix(rows, fit_topics(rows), {}).selectExpr("doc_id % 2000 = 10 as rare", "topic").distinct().collect()
+    assert len(topics) == len({r.topic for r in topics}) == 8
+    assert sum(r.rare for r in topics) == 1
+
+
 def test_mixture_takes_odd_rows(spark):
     docs = documents(spark, odd_texts())
     nameless = docs.selectExpr("doc_id", "text", "cast(null as string) lang", "cast(null as string) source")

@@ -7,14 +7,16 @@ drawn with the probability of its cell, by a seeded hash of its id.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.llm.text import WordRows, hash_sample, kept_in_worker, map_columns, whole_text, written
+from verdant.llm.text import BATCH_ROWS, kept_in_worker, map_columns, whole_text, written
 
 N_TERMS = 4096
 MARGINS = ("source", "lang", "topic")
@@ -24,66 +26,159 @@ LEAST_KEEP = 0.1
 
 @dataclass(frozen=True)
 class TopicModel:
-    #: What each hashed term adds to each topic's score.
-    weight: np.ndarray
+    #: How much each hashed term tells: the rarer, the more.
+    rarity: np.ndarray
+    #: Each topic's share of every term, as vectors of length 1.
+    centres: np.ndarray
 
 
 def term(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) % N_TERMS
 
 
+class TermOfWord(dict):
+    """The hashed term of each word, found when a worker first meets the word."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= 1_000_000:
+            self.clear()
+        self[word] = term(word)
+        return self[word]
+
+
+def count_terms(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(id, source, lang, n_tokens, hashed_terms, term_counts) of every row, written; tokens are words.
+
+    The last two are packed arrays of the text's terms and how often it has each.
+    """
+    if "hashed_terms" in docs.columns:
+        return docs
+
+    def read(columns: dict) -> dict:
+        terms = kept_in_worker(TermOfWord, TermOfWord)
+        found = {"n_tokens": [], "hashed_terms": [], "term_counts": []}
+        for text in columns["text"]:
+            words = text.split()
+            counts = np.bincount(np.fromiter(map(terms.__getitem__, words), np.int64, len(words)), minlength=N_TERMS)
+            present = np.flatnonzero(counts)
+            found["n_tokens"].append(len(words))
+            found["hashed_terms"].append(present.astype(np.uint16).tobytes())
+            found["term_counts"].append(counts[present].astype(np.uint32).tobytes())
+        names = {name: [v and v.decode() for v in columns[name]] for name in ("source", "lang")}
+        return {"id": columns["id"]} | names | found
+
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), "source", "lang", whole_text(text_column).alias("text"))
+    schema = "id long, source string, lang string, n_tokens long, hashed_terms binary, term_counts binary"
+    return written(map_columns(rows, read, schema), "terms")
+
+
+class TermVectors:
+    """Vectors of length 1 for a batch of rows from `count_terms`, by their terms other than zero."""
+
+    def __init__(self, columns: dict, rarity: np.ndarray):
+        self.terms = np.frombuffer(b"".join(columns["hashed_terms"]), np.uint16).astype(np.int64)
+        self.sizes = np.array([len(packed) // 2 for packed in columns["hashed_terms"]], np.int64)
+        self.rows = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        values = np.log1p(np.frombuffer(b"".join(columns["term_counts"]), np.uint32)) * rarity[self.terms]
+        lengths = np.sqrt(np.bincount(self.rows, values**2, len(self.sizes)))
+        self.values = values / np.maximum(lengths, 1e-9)[self.rows]
+
+    def likeness(self, centres: np.ndarray) -> np.ndarray:
+        """Cosine of each row with each centre."""
+        likeness = np.zeros((len(self.sizes), len(centres)))
+        if len(self.terms):
+            filled = self.sizes > 0
+            starts = (np.cumsum(self.sizes) - self.sizes)[filled]
+            likeness[filled] = np.add.reduceat(centres.T[self.terms] * self.values[:, None], starts, axis=0)
+        return likeness
+
+
+def summed(rows: DataFrame, function: Callable[[dict], np.ndarray], size: int) -> np.ndarray:
+    """The sum of what `function` gives for batches of rows: `size` numbers, added up in each partition first."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size)
+        for batch in batches:
+            for k in range(0, batch.num_rows, BATCH_ROWS):
+                sums += function(batch.slice(k, BATCH_ROWS).to_pydict())
+        places = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_pydict({"place": places, "total": sums[places]})
+
+    found = rows.mapInArrow(run, "place long, total double").groupBy("place").agg(F.sum("total").alias("total")).toPandas()
+    sums = np.zeros(size)
+    sums[found["place"].to_numpy(np.int64)] = found["total"]
+    return sums
+
+
+def first_centres(counted: DataFrame, rarity: np.ndarray, n_topics: int, seed: int) -> np.ndarray:
+    """Documents to start from, each drawn from all by how little it is like those before it."""
+    centres = np.zeros((0, N_TERMS))
+    for k in range(n_topics):
+
+        def draw(columns: dict, centres: np.ndarray = centres) -> dict:
+            unlike = 1 - TermVectors(columns, rarity).likeness(centres).max(axis=1, initial=0)
+            unlike[np.array([not packed for packed in columns["hashed_terms"]], bool)] = 0
+            # The largest of these keys falls on a row with a chance in proportion to `unlike`.
+            keys = np.where(unlike > 1e-6, np.log(np.array(columns["chance"])) / np.maximum(unlike, 1e-6), -np.inf)
+            best = int(keys.argmax())
+            return {"luck": [keys[best]]} | {name: [columns[name][best]] for name in ("hashed_terms", "term_counts")}
+
+        chance = (F.pmod(F.xxhash64(F.lit(seed + k), "id", "hashed_terms"), F.lit(1 << 40)) + 1) / float((1 << 40) + 1)
+        rows = counted.select("hashed_terms", "term_counts", chance.alias("chance"))
+        drawn = map_columns(rows, draw, "luck double, hashed_terms binary, term_counts binary")
+        best = drawn.where(F.col("luck") > float("-inf")).agg(F.max(F.struct("luck", "hashed_terms", "term_counts"))).first()[0]
+        if best is None:  # every document is like one of the centres
+            break
+        vector = TermVectors({name: [bytes(best[name])] for name in ("hashed_terms", "term_counts")}, rarity)
+        centres = np.vstack([centres, np.bincount(vector.terms, vector.values, N_TERMS)])
+    return np.vstack([centres, np.zeros((n_topics - len(centres), N_TERMS))])
+
+
 def fit_topics(
     docs: DataFrame,
     n_topics: int = 8,
-    sample_rows: int = 1000,
     id_column: str = "doc_id",
     text_column: str = "text",
     seed: int = 3,
+    rounds: int = 12,
 ) -> TopicModel:
-    """Topics as groups of like vocabulary: spherical k-means over hashed terms of a bounded sample."""
-    texts = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
-    rows = [row for row in hash_sample(texts, sample_rows, "id").collect() if row["text"]]
-    terms = np.zeros((max(len(rows), n_topics), N_TERMS), np.float32)
-    for k, row in enumerate(rows):
-        terms[k] = np.log1p(np.bincount(np.array([term(w) for w in row["text"].encode().split()], np.int64), minlength=N_TERMS))
-    rarity = np.log((1 + len(rows)) / (1 + (terms > 0).sum(axis=0)))
-    terms *= rarity
-    terms /= np.maximum(np.linalg.norm(terms, axis=1, keepdims=True), 1e-9)
-    centres = terms[np.random.default_rng(seed).choice(len(terms), n_topics, replace=False)]
-    for _ in range(12):
-        nearest = (terms @ centres.T).argmax(axis=1)
-        for topic in range(n_topics):
-            total = terms[nearest == topic].sum(axis=0)
-            if total.any():
-                centres[topic] = total / np.linalg.norm(total)
-    return TopicModel((centres * rarity).T.astype(np.float64))
+    """Topics as groups of like vocabulary: spherical k-means over the hashed terms of all documents.
+
+    `docs` are documents or what `count_terms` gives for them.
+    """
+    counted = count_terms(docs, id_column, text_column)
+    packed = counted.select("hashed_terms", "term_counts")
+
+    def holders(columns: dict) -> np.ndarray:
+        return np.bincount(np.frombuffer(b"".join(columns["hashed_terms"]), np.uint16), minlength=N_TERMS)
+
+    rarity = np.log((1 + counted.count()) / (1 + summed(packed, holders, N_TERMS)))
+    centres = first_centres(counted, rarity, n_topics, seed)
+    for _ in range(rounds):
+
+        def members(columns: dict, centres: np.ndarray = centres) -> np.ndarray:
+            vectors = TermVectors(columns, rarity)
+            nearest = vectors.likeness(centres).argmax(axis=1)
+            # Whole numbers add up to the same in any order.
+            return np.bincount(nearest[vectors.rows] * N_TERMS + vectors.terms, np.rint(vectors.values * (1 << 20)), n_topics * N_TERMS)
+
+        sums = summed(packed, members, n_topics * N_TERMS).reshape(n_topics, N_TERMS)
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        before, centres = centres, np.where(lengths > 0, sums / np.maximum(lengths, 1), centres)
+        if np.abs(centres - before).max() < 1e-3:
+            break
+    return TopicModel(rarity, centres)
 
 
 def topics_and_tokens(docs: DataFrame, model: TopicModel, id_column: str, text_column: str) -> DataFrame:
     """(id, source, lang, topic, n_tokens) of every row; tokens are words."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # a fixed number of weights
-    n_topics = model.weight.shape[1]
-
-    def word_row(word: bytes) -> np.ndarray:
-        return shared.value.weight[term(word)]
 
     def read(columns: dict) -> dict:
-        words = kept_in_worker(shared.value, lambda: WordRows(word_row, n_topics))
-        topics, n_tokens = [], []
-        for text in columns["text"]:
-            rows = words.of(text.split())
-            topics.append(int(rows.sum(axis=0).argmax()))
-            n_tokens.append(len(rows))
-        return {
-            "id": columns["id"],
-            "source": [v and v.decode() for v in columns["source"]],
-            "lang": [v and v.decode() for v in columns["lang"]],
-            "topic": topics,
-            "n_tokens": n_tokens,
-        }
+        topics = TermVectors(columns, model.rarity).likeness(model.centres).argmax(axis=1)
+        names = {name: [v and v.decode() for v in columns[name]] for name in ("source", "lang")}
+        return {"id": columns["id"], "topic": topics, "n_tokens": columns["n_tokens"]} | names
 
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), "source", "lang", whole_text(text_column).alias("text"))
-    return map_columns(rows, read, "id long, source string, lang string, topic int, n_tokens long")
+    return map_columns(count_terms(docs, id_column, text_column), read, "id long, source string, lang string, topic int, n_tokens long")
 
 
 def tempered(shares: dict[str, float], power: float) -> dict[str, float]:
@@ -144,7 +239,7 @@ def mix(
 ) -> DataFrame:
     """Draw documents so that tokens follow each margin's shares raised to `power[margin]`.
 
-    `docs` has the columns source and lang. Returns (id_column, source, lang, topic, n_tokens,
+    `docs` has the columns source and lang, or is what `count_terms` gives for them. Returns (id_column, source, lang, topic, n_tokens,
     keep_probability, kept) for every row; about `budget_share` of all tokens is kept. Every
     source and language has its own target, null as well, and documents without words are
     kept as likely as others of their cell. Repeated rows are kept or left together.

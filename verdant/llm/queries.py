@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from verdant.llm.exact_dedup import DigestIndex, deduplicate
 from verdant.llm.language import identify_languages, page_evidence
-from verdant.llm.mixture import fit_topics, mix
+from verdant.llm.mixture import count_terms, fit_topics, mix
 from verdant.llm.packing import pack_documents
 from verdant.llm.passages import repeated_words_removed
 from verdant.llm.personal_data import KINDS, find_personal_data
@@ -64,8 +64,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Documents drawn so that small sources, languages and topics gain and large ones lose."""
-    docs = _documents(spark, folder)
-    return mix(docs, fit_topics(docs), MIXTURE_POWER)
+    counted = count_terms(_documents(spark, folder))
+    return mix(counted, fit_topics(counted), MIXTURE_POWER)
 
 
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,14 +4,15 @@ import numpy as np
 from corpus import documents, odd_texts
 
 from verdant.llm.language import identify_languages, page_evidence, visible_text
-from verdant.llm.mixture import fit_topics, mix, rake, tempered
+from verdant.llm.mixture import count_terms, fit_topics, mix, rake, tempered
+from verdant.llm.queries import MIXTURE_POWER
 
 
 def test_raking_meets_both_margins(spark):
     cells = spark.createDataFrame([(0, 0, 60), (0, 1, 10), (1, 0, 20), (1, 1, 30)], "row int, column int, n long")
     shares = {"row": [(0, 0.5), (1, 0.5)], "column": [(0, 0.6), (1, 0.4)]}
     targets = {margin: spark.createDataFrame(rows, f"{margin} int, target double") for margin, rows in shares.items()}
-    kept = rake(cells, targets).selectExpr("row", "column", "60 * n * weight as kept").toPandas()
+    kept = rake(cells, targets, 60 / 120).selectExpr("row", "column", "n * keep as kept").toPandas()
     assert np.allclose(kept.groupby("row")["kept"].sum(), [30, 30], atol=0.1)
     assert np.allclose(kept.groupby("column")["kept"].sum(), [36, 24], atol=0.1)
 
@@ -27,6 +28,18 @@ def test_sampled_tokens_follow_the_targets(spark):
     assert abs(sum(tokens.values()) / 60_000 - 0.6) < 0.03
 
 
+def test_production_settings_meet_every_target(spark, data_dir):
+    docs = count_terms(spark.read.parquet(str(data_dir / "sf0.1/documents.parquet")))
+    rows = mix(docs, fit_topics(docs), MIXTURE_POWER).toPandas()
+    rows["sampled"] = rows["n_tokens"] * rows["keep_probability"]
+    assert rows["sampled"].sum() > 0.2 * rows["n_tokens"].sum()
+    for margin, power in MIXTURE_POWER.items():
+        sums = rows.groupby(margin)[["n_tokens", "sampled"]].sum()
+        want = tempered((sums["n_tokens"] / sums["n_tokens"].sum()).to_dict(), power)
+        got = (sums["sampled"] / sums["sampled"].sum()).to_dict()
+        assert all(abs(got[value] / want[value] - 1) < 0.01 for value in want), margin
+
+
 def test_each_small_source_has_its_own_target(spark):
     rows = spark.range(0, 6000).selectExpr(
         "id as doc_id", "'some words' as text", "if(id < 2000, 'big', concat('small', id % 2000)) as source", "'en' as lang"

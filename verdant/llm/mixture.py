@@ -20,8 +20,8 @@ from verdant.llm.text import BATCH_ROWS, kept_in_worker, map_columns, whole_text
 
 N_TERMS = 4096
 MARGINS = ("source", "lang", "topic")
-#: No cell is thinned further than this.
-LEAST_KEEP = 0.1
+#: Shares of the sampled tokens are met to within this part of their targets.
+TOLERANCE = 0.01
 
 
 @dataclass(frozen=True)
@@ -195,44 +195,48 @@ def target_shares(cells: DataFrame, margin: str, power: float) -> DataFrame:
     return raised.select(margin, (F.col("raised") / total).alias("target"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 50) -> DataFrame:
-    """Weigh cells so that the weighted tokens meet the target shares of every margin.
+def rake(cells: DataFrame, targets: dict[str, DataFrame], budget_share: float = 1.0, rounds: int = 60) -> DataFrame:
+    """Find keep probabilities of cells so that the sampled tokens meet the target shares of every margin.
 
     `cells` has a column for each margin and the tokens `n`; `targets` has (margin, target) by
-    margin. Returns the cells whose values all have targets, with their `weight`. A weight is
-    the product of one factor for each value, and each step sets the factors of one margin by
-    a grouped sum. Where targets contradict each other, the last margin's are met.
+    margin. Returns the cells whose values all have targets, with `keep`. Each step scales one
+    margin by a grouped sum, and no probability passes 1. The budget starts at the most that the
+    scarcest value allows, at most `budget_share` of all tokens, and is lowered where the margins
+    together allow less. Where targets contradict each other, the last margin's are met.
     """
-    factors = {m: target.select(m, F.lit(1.0).alias(f"{m}_factor")) for m, target in targets.items()}
-
-    def weighed(margins: list[str]) -> DataFrame:
-        rows = cells.withColumn("weight", F.lit(1.0))
-        for m in margins:
-            rows = rows.join(factors[m], m).withColumn("weight", F.col("weight") * F.col(f"{m}_factor")).drop(f"{m}_factor")
-        return rows
+    total = cells.agg(F.sum("n")).first()[0] or 0
+    budget = budget_share * total
+    for m, target in targets.items():
+        cells = cells.join(target.withColumnRenamed("target", f"{m}_target"), m)
+        most = cells.groupBy(m).agg((F.sum("n") / F.first(f"{m}_target")).alias("most")).agg(F.min("most")).first()[0]
+        budget = min(budget, most or 0)
+    cells = written(cells.withColumn("keep", F.lit(budget / max(total, 1))).withColumn("off", F.lit(0.0)), "cells")
 
     before = np.inf
-    for k in range(rounds):
-        change = 0.0
-        for m, target in targets.items():
-            sums = weighed([other for other in targets if other != m]).groupBy(m).agg(F.sum(F.col("n") * F.col("weight")).alias("now"))
-            fitted = sums.join(target, m).join(factors[m].withColumnRenamed(f"{m}_factor", "old"), m)
-            fitted = written(fitted.select(m, (F.col("target") / F.col("now")).alias(f"{m}_factor"), "old"), "factors")
-            moved = fitted.agg(F.max(F.abs(F.log(F.col(f"{m}_factor") / F.col("old"))))).first()[0]
-            change = max(change, moved or 0.0)
-            factors[m] = fitted.drop("old")
-        # Changes shrink from round to round unless targets contradict each other.
-        if change < 1e-3 or k > 5 and change > 0.99 * before:
+    for _ in range(rounds):
+        for m in targets:
+            sums = cells.groupBy(m).agg((budget * F.first(f"{m}_target") / F.sum(F.col("n") * F.col("keep"))).alias("scale"))
+            scaled = cells.join(sums, m).withColumn("off", F.greatest("off", F.abs(F.col("scale") - 1)))
+            cells = written(scaled.withColumn("keep", F.least(F.lit(1.0), F.col("keep") * F.col("scale"))).drop("scale"), "cells")
+        off, largest = cells.agg(F.max("off"), F.max(F.when(F.col("n") > 0, F.col("keep")))).first()
+        if off is None or off < TOLERANCE / 2:
+            break
+        cells = cells.withColumn("off", F.lit(0.0))
+        if off > 0.9 * before and largest >= 1:  # some values have too few tokens for this budget
+            budget, before = 0.8 * budget, np.inf
+            cells = cells.withColumn("keep", 0.8 * F.col("keep"))
+        elif off > 0.99 * before:  # the targets contradict each other
             break
-        before = change
-    return weighed(list(targets))
+        else:
+            before = off
+    return cells
 
 
 def mix(
     docs: DataFrame,
     model: TopicModel,
     power: dict[str, float],
-    budget_share: float = 0.8,
+    budget_share: float = 1.0,
     id_column: str = "doc_id",
     text_column: str = "text",
     seed: int = 29,
@@ -240,9 +244,10 @@ def mix(
     """Draw documents so that tokens follow each margin's shares raised to `power[margin]`.
 
     `docs` has the columns source and lang, or is what `count_terms` gives for them. Returns (id_column, source, lang, topic, n_tokens,
-    keep_probability, kept) for every row; about `budget_share` of all tokens is kept. Every
-    source and language has its own target, null as well, and documents without words are
-    kept as likely as others of their cell. Repeated rows are kept or left together.
+    keep_probability, kept) for every row. As many tokens are kept as the targets allow, but no
+    more than about `budget_share` of all. Every source and language has its own target, null
+    as well, and documents without words are kept as likely as others of their cell. Repeated
+    rows are kept or left together.
     """
     marks = written(topics_and_tokens(docs, model, id_column, text_column), "topics")
     # In a struct, nulls are equal to each other.
@@ -251,13 +256,10 @@ def mix(
     names = [f"{margin}_key" for margin in MARGINS]
     cells = written(named.groupBy(*names).agg(F.sum("n_tokens").alias("n")), "cells")
     targets = {f"{margin}_key": target_shares(cells, f"{margin}_key", power.get(margin, 1.0)) for margin in MARGINS}
-    weighed = written(rake(cells, targets), "weights")
-    sampled = weighed.agg(F.sum(F.col("n") * F.col("weight")), F.sum("n")).first()
-    scale = budget_share * (sampled[1] or 0) / (sampled[0] or 1.0)
-    keep = F.greatest(F.lit(LEAST_KEEP), F.least(F.lit(1.0), F.col("weight") * scale))
+    raked = rake(cells, targets, budget_share).select(*names, F.col("keep").alias("keep_probability"))
     drawn = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 40)) / float(1 << 40)
     return (
-        named.join(weighed.select(*names, keep.alias("keep_probability")), names, "left")
+        named.join(raked, names, "left")
         .withColumn("keep_probability", F.coalesce("keep_probability", F.lit(1.0)))
         .select(F.col("id").alias(id_column), *MARGINS, "n_tokens", "keep_probability", (drawn < F.col("keep_probability")).alias("kept"))
     )

@@ -94,6 +94,12 @@ def test_text_markup_and_host_decide_together(spark):
     assert found[202].language == "de"  # the text outweighs what the markup says
 
 
+def test_declared_language_after_a_long_comment(spark):
+    page = f"<!-- {'server output ' * 1000} --><html lang='fr'><p>12"
+    rows = spark.createDataFrame([(1, None, page)], "page_id long, url string, html string")
+    assert page_evidence(rows).first().declared == "fr"
+
+
 def test_no_pages(spark):
     assert identify_languages(page_evidence(pages(spark).limit(0)), ["de", "fr"]).collect() == []
 

@@ -150,7 +150,7 @@ def page_evidence(pages: DataFrame) -> DataFrame:
             name: [v and v.decode() for v in columns[name]] for name in ("declared", "host")
         }
 
-    declared = F.regexp_extract(F.substring("html", 1, 4000), r"""(?i)<html[^>]*\slang\s*=\s*["']?([a-z]+)""", 1)
+    declared = F.regexp_extract("html", r"""(?i)<html[^>]*\slang\s*=\s*["']?([a-z]+)""", 1)
     host = F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1)
     rows = pages.select(
         F.col("page_id").cast("long").alias("id"), whole_text("html").alias("html"), declared.alias("declared"), host.alias("host")

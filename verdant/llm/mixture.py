@@ -89,7 +89,8 @@ class TermVectors:
         if len(self.terms):
             filled = self.sizes > 0
             starts = (np.cumsum(self.sizes) - self.sizes)[filled]
-            likeness[filled] = np.add.reduceat(centres.T[self.terms] * self.values[:, None], starts, axis=0)
+            for k, centre in enumerate(centres):
+                likeness[filled, k] = np.add.reduceat(centre.take(self.terms) * self.values, starts)
         return likeness
 
 

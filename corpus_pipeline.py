@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.llm.exact_dedup import DigestIndex, deduplicate, digest_of
-from verdant.llm.language import identify_languages
+from verdant.llm.language import OTHER, identify_languages
 from verdant.llm.mixture import count_terms, fit_topics, mix
 from verdant.llm.packing import pack_documents
-from verdant.llm.queries import LANGUAGES, MIXTURE_POWER
+from verdant.llm.queries import MIXTURE_POWER
 from verdant.llm.simhash import near_duplicates
 from verdant.llm.text import written
 
@@ -24,7 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Set `lang` to the language found; documents without letters, and those whose text fits
     no single language, go. A document's source is its host, and its `lang` what it declares."""
     rows = docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
-    found = identify_languages(rows, LANGUAGES).where("text_language is not null and probability >= 0.5")
+    found = identify_languages(rows).where("text_language is not null and probability >= 0.5").where(F.col("language") != OTHER)
     by_id = found.groupBy("id").agg(F.min("language").alias("found_language"))
     kept = docs.join(by_id, docs["doc_id"].eqNullSafe(by_id["id"]))
     return kept.withColumn("lang", F.col("found_language")).select(*(docs[c] if c != "lang" else F.col(c) for c in docs.columns))

@@ -100,6 +100,15 @@ def test_declared_language_after_a_long_comment(spark):
     assert page_evidence(rows).first().declared == "fr"
 
 
+def test_languages_come_from_the_rows_and_others_are_told_apart(spark):
+    """Texts in invented languages, made up for the test; nothing declares the last one."""
+    draw = random.Random(4)
+    words = {"it": ["zione", "gli", "perch", "aggio"], "pl": ["szcz", "owy", "nie", "rzek"], None: ["kkuu", "yht", "jossa", "vaan"]}
+    rows = [(k, " ".join(draw.choices(words[lang], k=40)), lang, "web") for k, lang in enumerate([*["it"] * 60, *["pl"] * 9, *[None] * 9])]
+    found = identify_languages(spark.createDataFrame(rows, "id long, text string, declared string, host string")).collect()
+    assert {(r.id, r.language) for r in found} == {(k, lang or "other") for k, _, lang, _ in rows}
+
+
 def test_no_pages(spark):
     assert identify_languages(page_evidence(pages(spark).limit(0)), ["de", "fr"]).collect() == []
 

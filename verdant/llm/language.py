@@ -3,7 +3,8 @@
 Three sources are combined by Bayes' rule: how likely the text is in each language, what
 the page's markup declares, and what other pages of the same host are written in. Host
 priors are smoothed towards those of the host's domain, these towards the address suffix,
-and these towards the whole corpus, all from grouped sums. A page never counts for itself.
+and these towards the whole corpus, all from grouped sums. A page never counts for itself. The languages are
+those that the corpus declares; texts that fit none of them are in another language.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.llm.text import hash_sample, map_columns, whole_text, written
+from verdant.llm.text import map_columns, summed, whole_text, written
 
 N_GRAMS = 1 << 15
 #: Neighbouring n-grams tell much the same, so a text counts as this many independent ones at most.
 MOST_EVIDENCE = 60
 #: How many pages' worth a level of the hierarchy gets from the level above.
 SMOOTHING = 10.0
+#: The language of texts that fit no known one.
+OTHER = "other"
 
 _HIDDEN = re.compile(r"(?is)<(script|style|noscript)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^<>]*>")
 
@@ -45,18 +48,42 @@ def trigrams(text: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TextModel:
+    #: The known languages, then OTHER.
     languages: list[str]
     #: Log-probability of each n-gram in each language.
     weight: np.ndarray
 
 
-def fit_text_model(rows: DataFrame, languages: list[str], sample_rows: int = 800) -> TextModel:
-    """N-gram probabilities from a bounded sample of rows (id, text, declared) that declare their language."""
-    telling = rows.where(F.col("declared").isin(languages)).select("id", "declared", "text")
-    counts = np.full((len(languages), N_GRAMS), 0.5)
-    for row in hash_sample(telling, sample_rows, "id").collect():
-        counts[languages.index(row["declared"])] += np.bincount(trigrams(row["text"].encode()), minlength=N_GRAMS)
-    return TextModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)))
+def fit_text_model(rows: DataFrame, languages: list[str] | None = None, sample_rows: int = 800) -> TextModel:
+    """N-gram probabilities from about `sample_rows` rows (id, text, declared) of each language.
+
+    Without `languages`, all that rows with letters declare are known. OTHER has a background
+    model, half the mean of all languages and half any n-gram alike. Each language is smoothed
+    towards it, so what a language has never seen fits OTHER better.
+    """
+    telling = rows.where(F.col("declared").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    if languages is not None:
+        telling = telling.where(F.col("declared").isin(languages))
+    n_rows = {row["declared"]: row["count"] for row in telling.groupBy("declared").count().collect()}  # two letters each
+    known = sorted(n_rows) if languages is None else languages
+    counts = np.zeros((len(known), N_GRAMS))
+    if n_rows:
+        shares = F.create_map(*(F.lit(x) for code, n in n_rows.items() for x in (code, min(1.0, sample_rows / n))))
+        place = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 40)) / float(1 << 40)
+
+        def count(columns: dict) -> np.ndarray:
+            sums = np.zeros(counts.shape)
+            for code, text in zip(columns["declared"], columns["text"], strict=True):
+                sums[known.index(code)] += np.bincount(trigrams(text.encode()), minlength=N_GRAMS)
+            return sums.ravel()
+
+        sample = telling.where(place < shares[F.col("declared")]).select("declared", "text")
+        counts = summed(sample, count, counts.size).reshape(counts.shape)
+    n_grams = counts.sum(axis=1, keepdims=True)
+    mean = (counts / np.maximum(n_grams, 1)).sum(axis=0) / max(len(known), 1)
+    background = (mean + 1 / N_GRAMS) / (mean.sum() + 1)
+    smoothed = (counts + 0.5 * N_GRAMS * background) / (n_grams + 0.5 * N_GRAMS)
+    return TextModel([*known, OTHER], np.log(np.vstack([smoothed, background])))
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -82,21 +109,24 @@ def host_sums(evidence: DataFrame, languages: list[str]) -> DataFrame:
     return written(joined.select("host", "host_sums", "domain_sums", "suffix_sums"), "host-sums")
 
 
-def identify_languages(rows: DataFrame, languages: list[str], sample_rows: int = 800) -> DataFrame:
+def identify_languages(rows: DataFrame, languages: list[str] | None = None, sample_rows: int = 800) -> DataFrame:
     """Find the language of each row of (id, text, declared, host).
 
     Returns (id, language, probability, text_language) for every row; text_language is what
-    the text alone says, null without letters. `declared` may be null or any string; only
-    `languages` count. Null hosts are one host. Without any text the declared language and the
+    the text alone says, null without letters. `declared` may be null or any string; what
+    begins with a code of two letters counts, if it is one of `languages` where these are given.
+    A text that fits no known language is in OTHER. Null hosts are one host. Without any text the declared language and the
     host decide. Repeated rows get equal results.
     """
     rows = rows.select(
         "id",
         whole_text("text").alias("text"),
-        F.substring(F.lower("declared"), 1, 2).alias("declared"),
+        F.nullif(F.regexp_extract(F.lower("declared"), "^[a-z]{2}(?![a-z])", 0), F.lit("")).alias("declared"),
         F.coalesce(F.lower("host"), F.lit("")).alias("host"),
     )
-    model = rows.sparkSession.sparkContext.broadcast(fit_text_model(rows, languages, sample_rows))  # fixed size
+    fitted = fit_text_model(rows, languages, sample_rows)
+    languages, known = fitted.languages, fitted.languages[:-1]
+    model = rows.sparkSession.sparkContext.broadcast(fitted)  # a fixed size for each language
 
     def read(columns: dict) -> dict:
         weight = model.value.weight.T
@@ -111,10 +141,10 @@ def identify_languages(rows: DataFrame, languages: list[str], sample_rows: int =
         "language-evidence",
     )
     # How often each language's pages declare each language: a small table whatever the corpus.
-    told = evidence.where(F.col("declared").isin(languages) & F.col("spoken")).groupBy("declared")
-    declares = np.full((len(languages), len(languages)), 0.5) + np.eye(len(languages))
+    told = evidence.where(F.col("declared").isin(known) & F.col("spoken")).groupBy("declared")
+    declares = np.full((len(languages), len(known)), 0.5) + np.eye(len(languages), len(known))
     for row in told.agg(_sums(languages, "belief")).collect():
-        declares[:, languages.index(row["declared"])] += row["sums"]
+        declares[:, known.index(row["declared"])] += row["sums"]
     declares = np.log(declares / declares.sum(axis=1, keepdims=True))
     overall = np.array(evidence.agg(_sums(languages, "belief")).first()["sums"], float)
     overall = np.nan_to_num(overall) + 1.0
@@ -127,8 +157,8 @@ def identify_languages(rows: DataFrame, languages: list[str], sample_rows: int =
             prior = (others + SMOOTHING * prior) / (others.sum(axis=1, keepdims=True) + SMOOTHING)
         scores = likely + np.log(prior)
         for k, code in enumerate(columns["declared"]):
-            if code and code.decode() in languages:
-                scores[k] += declares[:, languages.index(code.decode())]
+            if code and code.decode() in known:
+                scores[k] += declares[:, known.index(code.decode())]
         final = softmax(scores)
         best, text_best = final.argmax(axis=1), likely.argmax(axis=1)
         return {

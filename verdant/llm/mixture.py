@@ -7,16 +7,14 @@ drawn with the probability of its cell, by a seeded hash of its id.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.llm.text import BATCH_ROWS, kept_in_worker, map_columns, whole_text, written
+from verdant.llm.text import kept_in_worker, map_columns, summed, whole_text, written
 
 N_TERMS = 4096
 MARGINS = ("source", "lang", "topic")
@@ -94,23 +92,6 @@ class TermVectors:
         return likeness
 
 
-def summed(rows: DataFrame, function: Callable[[dict], np.ndarray], size: int) -> np.ndarray:
-    """The sum of what `function` gives for batches of rows: `size` numbers, added up in each partition first."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(size)
-        for batch in batches:
-            for k in range(0, batch.num_rows, BATCH_ROWS):
-                sums += function(batch.slice(k, BATCH_ROWS).to_pydict())
-        places = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_pydict({"place": places, "total": sums[places]})
-
-    found = rows.mapInArrow(run, "place long, total double").groupBy("place").agg(F.sum("total").alias("total")).toPandas()
-    sums = np.zeros(size)
-    sums[found["place"].to_numpy(np.int64)] = found["total"]
-    return sums
-
-
 def first_centres(counted: DataFrame, rarity: np.ndarray, n_topics: int, seed: int) -> np.ndarray:
     """Documents to start from, each drawn from all by how little it is like those before it."""
     centres = np.zeros((0, N_TERMS))

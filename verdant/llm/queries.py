@@ -24,7 +24,6 @@ from verdant.llm.simhash import near_duplicates
 from verdant.llm.text import whole_text
 
 
-LANGUAGES = ["de", "en", "es", "fr"]
 #: Target shares are the corpus's own raised to these powers.
 MIXTURE_POWER = {"source": 0.5, "lang": 0.7, "topic": 0.7}
 
@@ -71,7 +70,7 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each web page from its text, markup and address."""
     pages = page_evidence(spark.read.parquet(f"{folder}/pages.parquet"))
-    return identify_languages(pages, LANGUAGES).withColumnRenamed("id", "page_id")
+    return identify_languages(pages).withColumnRenamed("id", "page_id")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Three sources are combined by Bayes' rule: how likely the text is in each language, what
 the page's markup declares, and what other pages of the same host are written in. Host
 priors are smoothed towards those of the host's domain, these towards the address suffix,
-and these towards the whole corpus, all from grouped sums. A page never counts for itself. The languages are
-those that the corpus declares; texts that fit none of them are in another language.
+and these towards the whole corpus, all from grouped sums. A page never counts for itself.
+The languages are those that the corpus declares; a text that fits none of them is in OTHER.
 """
 
 from __future__ import annotations

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdant.llm.decontamination import contaminated_documents
 from verdant.llm.exact_dedup import DigestIndex, deduplicate
 from verdant.llm.language import identify_languages, page_evidence
 from verdant.llm.mixture import count_terms, fit_topics, mix
@@ -106,3 +107,16 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages of 13 words or more that an earlier one has."""
     return repeated_words_removed(_documents(spark, folder), window=13).drop("kept_text")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats ten or more words of a benchmark item, and of which items."""
+    found = contaminated_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), window=10)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

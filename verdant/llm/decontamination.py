@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from verdant.llm.text import whole_text, written
 
 #: Words are runs of digits, lower-case letters and characters beyond ASCII.
-WORD = r"([^\x00-\x2F\x3A-\x60\x7B-\x7F]+)"
+WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 #: Windows that one pass over the documents looks for; they are broadcast, at most this many at once.
 WINDOWS_AT_ONCE = 500_000
 
@@ -27,7 +27,7 @@ def words_of(text_column: str) -> Column:
     text = whole_text(text_column)
     ascii_only = F.octet_length(text) == F.char_length(text)
     lowered = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
-    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(1))
+    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
 
 
 def item_windows(items: DataFrame, window: int, id_column: str, text_column: str) -> DataFrame:

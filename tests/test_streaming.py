@@ -50,6 +50,23 @@ def test_store_traffic_counts_each_file_once_across_restarts(spark):
     assert again == got
 
 
+def test_store_traffic_reads_a_file_a_folder_and_a_pattern(spark, data_dir, tmp_path):
+    visits = spark.read.parquet(str(data_dir / "sf0.001/shop_visits.parquet"))
+    (tmp_path / "one").mkdir()
+    visits.toPandas().to_parquet(tmp_path / "one/shop_visits.parquet", index=False, coerce_timestamps="us")
+    visits.repartition(3).write.parquet(str(tmp_path / "parts/shop_visits.parquet"))
+    counted = visits.filter("activity_status <> 'Cancelled' and trim(target_email) <> ''").selectExpr(
+        "to_date(activity_date) as day", "lower(trim(target_email)) as email", "activity_date"
+    )
+    want = {r.day: (r.visits, r.shoppers) for r in counted.groupBy("day").agg(
+        F.count_distinct("email", "activity_date").alias("visits"), F.count_distinct("email").alias("shoppers")
+    ).collect()}
+    for folder, glob in (("one", "shop_visits.parquet"), ("parts", "shop_visits.parquet"), ("one", "shop_*.parquet")):
+        store = TableStore(spark, tempfile.mkdtemp(prefix="run-store-"))
+        got = run_store_traffic(spark, str(tmp_path / folder), glob, store).collect()
+        assert {r.visit_date: (r.visits, r.shoppers) for r in got} == want
+
+
 def test_activity_merge_stream_equals_batch_merge_and_resumes(spark, data_dir):
     root = str(data_dir / "sf0.001")
     store = TableStore(spark, tempfile.mkdtemp(prefix="run-store-"))

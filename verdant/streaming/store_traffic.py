@@ -1,10 +1,9 @@
 """Daily store traffic kept current as the visit log streams in.
 
-Each micro-batch is normalised like the shop ingest, Cancelled and keyless
-rows are dropped, and its distinct (day, member, visit time) rows are written
-under the batch id (a replayed batch overwrites its own folder, so a restart
-neither loses nor double-counts). The daily result is a plain aggregation over
-those rows, so rows arriving out of time order count in their own day.
+Spark's streaming state remembers every visit, and every day on which a member came. What a
+micro-batch adds to them is counted by day and written under the batch's number, so earlier visits
+are never counted again, late rows count in their own day, and a batch that is run again after a
+stop replaces what it wrote. The daily result is the sum of these small tables.
 """
 
 from __future__ import annotations
@@ -16,22 +15,13 @@ from verdant.functions.expressions import member_key
 from verdant.sources.store import TableStore
 
 
-def visit_rows(batch: DataFrame) -> DataFrame:
+def visit_facts(visits: DataFrame) -> DataFrame:
+    """(visit_date, email, visit_ts) of each counted visit, and once more with a null time: that the member came that day."""
+    times = F.array(F.col("activity_date").cast("timestamp_ntz"), F.lit(None).cast("timestamp_ntz"))
     return (
-        batch.withColumn("email", member_key("target_email"))
+        visits.withColumn("email", member_key("target_email"))
         .filter(F.col("email").isNotNull() & (F.col("activity_status") != "Cancelled"))
-        .select(
-            F.to_date("activity_date").alias("visit_date"),
-            "email",
-            F.col("activity_date").cast("timestamp_ntz").alias("visit_ts"),
-        )
-        .distinct()
-    )
-
-
-def daily_traffic(visits: DataFrame) -> DataFrame:
-    return visits.distinct().groupBy("visit_date").agg(
-        F.count(F.lit(1)).alias("visits"), F.count_distinct("email").alias("shoppers")
+        .select(F.to_date("activity_date").alias("visit_date"), "email", F.explode(times).alias("visit_ts"))
     )
 
 
@@ -39,22 +29,24 @@ def run_store_traffic(
     spark: SparkSession, source_folder: str, file_glob: str, store: TableStore, name: str = "store_traffic"
 ) -> DataFrame:
     """Stream the visit files matching `file_glob` in `source_folder`, each a file or a
-    folder of part files; returns daily traffic."""
-    source = f"{source_folder.rstrip('/')}/{file_glob}"
+    folder of part files; returns visits and distinct shoppers by day."""
+    # In braces even a plain name is a pattern, which the source lists itself: a single file can't be its base path.
+    source = f"{source_folder.rstrip('/')}/{{{file_glob}}}"
     sample = spark.read.parquet(source)
-    state = f"{store.root}/{name}/visits"
+    added = f"{store.root}/{name}/added"
 
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        visit_rows(batch).write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
+    def count_new(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("visit_date").agg(F.count("visit_ts").alias("visits"), F.count_if(F.col("visit_ts").isNull()).alias("shoppers"))
+        counts.write.mode("overwrite").parquet(f"{added}/batch_id={batch_id}")
 
     query = (
-        spark.readStream.schema(sample.schema)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(source)
-        .writeStream.foreachBatch(absorb)
+        visit_facts(spark.readStream.schema(sample.schema).option("maxFilesPerTrigger", 1).parquet(source))
+        .dropDuplicates(["visit_date", "email", "visit_ts"])
+        .writeStream.foreachBatch(count_new)
         .option("checkpointLocation", f"{store.root}/{name}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return daily_traffic(spark.read.parquet(state).drop("batch_id"))
+    days = spark.read.schema("visit_date date, visits long, shoppers long").parquet(added)
+    return days.groupBy("visit_date").agg(F.sum("visits").alias("visits"), F.sum("shoppers").alias("shoppers"))

@@ -6,10 +6,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from verdant.functions.rules import AS_OF, NEXT_AS_OF
+from verdant.functions.rules import AS_OF, HISTORY_AS_OF, NEXT_AS_OF
 from verdant.operators.population import daily_member_counts, member_days
 from verdant.plans import catalog
-from verdant.plans.refresh import bootstrap_history, merge_next_extract, run_refresh
+from verdant.plans.refresh import bootstrap_history, merge_next_extract, process_extract, run_refresh
 from verdant.sources.schemas import table_path
 from verdant.sources.store import TableStore
 
@@ -45,6 +45,17 @@ def test_seeding_then_merging_each_extract_once(spark, data_dir, store):
         bootstrap_history(spark, update, "production", AS_OF, store=store)
 
 
+def test_other_reports_leave_the_merged_version_current(spark, data_dir):
+    root = str(data_dir / SAMPLE)
+    newest = rows(catalog.refresh_published_history(spark, root), "email", "source_seq")
+    store = TableStore.for_session(spark)
+    production = catalog.refreshed(spark, root).production
+    current = store.current(production)
+    catalog.churn_at_date(spark, root).collect()
+    assert rows(catalog.refresh_published_history(spark, root), "email", "source_seq") == newest
+    assert store.current(production) == current and current.version == 1
+
+
 def test_an_empty_batch_leaves_history_as_it_was(spark, data_dir, store, tmp_path):
     log = table_path(str(data_dir / SAMPLE), "activity_log")
     empty = str(tmp_path / "activity_update.parquet")
@@ -52,7 +63,8 @@ def test_an_empty_batch_leaves_history_as_it_was(spark, data_dir, store, tmp_pat
     refreshed = run_refresh(spark, log, empty, store=store)
     assert refreshed.published
     key = ("email", "source_seq", "start_dt", "type_clean")
-    assert rows(refreshed.types, *key) == rows(refreshed.history.types, *key)
+    history = process_extract(spark, log, "activity_log", HISTORY_AS_OF, store=store)
+    assert rows(refreshed.types, *key) == rows(history.types, *key)
 
 
 def test_a_failed_gate_stops_publishing_only(spark, data_dir, store, tmp_path):

@@ -35,14 +35,12 @@ from verdant.plans import jobs, refresh
 from verdant.plans.refresh import (
     ExtractTables,
     RefreshTables,
-    input_key,
     process_extract,
-    production_namespace,
     run_refresh,
 )
 from verdant.sources import ingest
 from verdant.sources.schemas import read_input, table_path
-from verdant.sources.store import TableStore
+from verdant.sources.store import TableStore, input_fingerprint
 from verdant.streaming.activity_merge import announce_extracts, merge_stream
 from verdant.streaming.store_traffic import run_store_traffic
 
@@ -161,7 +159,7 @@ def promotion_gates(spark: SparkSession, root: str) -> DataFrame:
 def bootstrap_history(spark: SparkSession, root: str) -> DataFrame:
     """Plan history, status history and journey seeded from the first extract alone, stacked."""
     path = table_path(root, "activity_log")
-    tables = refresh.bootstrap_history(spark, path, f"seeded_{input_key(path)}")
+    tables = refresh.bootstrap_history(spark, path, f"seeded_{input_fingerprint(spark, [path], {})}")
     stacked = [
         tables[part].select(
             F.lit(name).alias("table_name"), "email", "source_seq", "type_raw", F.col(label).alias("label"), "start_dt", "lead_date"
@@ -177,15 +175,15 @@ def bootstrap_history(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_published_history(spark: SparkSession, root: str) -> DataFrame:
     """The journey after the newest extract is merged into the history already published."""
-    refreshed(spark, root)
-    production = production_namespace(table_path(root, "activity_log"), table_path(root, "activity_update"))
+    production = refreshed(spark, root).production
     version, _ = refresh.merge_next_extract(spark, table_path(root, "activity_next"), "activity_next", production, NEXT_AS_OF)
     return TableStore.for_session(spark).read_path(f"{version}/journey").select(*JOURNEY_COLUMNS)
 
 
 def member_days(spark: SparkSession, root: str) -> DataFrame:
     """The member-day table: each journey row on every midnight that it covers."""
-    return jobs.member_day_table(spark, journey_of(spark, root), refreshed(spark, root).version)
+    tables = refreshed(spark, root)
+    return jobs.member_day_table(spark, tables.journey, tables.path)
 
 
 def monthly_churn_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -201,7 +199,7 @@ def daily_member_counts(spark: SparkSession, root: str) -> DataFrame:
     winback row counts, 2020-01-01 to the end of the run year, written as the
     daily series table."""
     tables = refreshed(spark, root)
-    return jobs.daily_series_table(spark, tables.journey, tables.version)
+    return jobs.daily_series_table(spark, tables.journey, tables.path)
 
 
 DEFAULT_SNAPSHOT_DATES = (date(2023, 12, 31), date(2024, 6, 30), date(2024, 12, 31), date(2025, 6, 30))
@@ -607,7 +605,7 @@ def streaming_activity_merge(spark: SparkSession, root: str) -> DataFrame:
     """Both extracts streamed as manifests, history first, merged batch by batch."""
     store = TableStore.for_session(spark)
     log, update = table_path(root, "activity_log"), table_path(root, "activity_update")
-    key = input_key(log, update)
+    key = input_fingerprint(spark, [log, update], {})
     manifests = f"{store.root}/stream_manifests_{key}"
     announce_extracts(spark, manifests, [(0, log, "activity_log", HISTORY_AS_OF), (1, update, "activity_update", AS_OF)])
     return merge_stream(spark, manifests, store, f"stream_history_{key}").select(*TYPE_COLUMNS)
@@ -616,4 +614,5 @@ def streaming_activity_merge(spark: SparkSession, root: str) -> DataFrame:
 def streaming_store_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Daily visits and distinct shoppers from the visit log read as a stream."""
     store = TableStore.for_session(spark)
-    return run_store_traffic(spark, root, "shop_visits.parquet", store, f"store_traffic_{input_key(root)}")
+    key = input_fingerprint(spark, [table_path(root, "shop_visits")], {})
+    return run_store_traffic(spark, root, "shop_visits.parquet", store, f"store_traffic_{key}")

@@ -29,38 +29,39 @@ from verdant.sources.store import TableStore, input_fingerprint
 PIPELINE_VERSION = "1"
 
 
+def _stored(name: str) -> property:
+    return property(lambda version: version.store.read_path(f"{version.path}/{name}"))
+
+
 @dataclass(frozen=True)
 class ExtractTables:
-    """Published stages of one activity extract."""
+    """The written stages of one activity extract, each opened when it is asked for."""
+
+    store: TableStore
+    path: str
 
-    clean: DataFrame
-    rejects: DataFrame
-    counts: DataFrame
-    events: DataFrame
-    types: DataFrame
-    statuses: DataFrame
+    clean = _stored("clean")
+    rejects = _stored("rejects")
+    counts = _stored("counts")
+    events = _stored("events")
+    types = _stored("types")
+    statuses = _stored("statuses")
 
 
 @dataclass(frozen=True)
 class RefreshTables:
-    history: ExtractTables
-    batch: ExtractTables
-    types: DataFrame
-    statuses: DataFrame
-    gates: DataFrame
-    journey: DataFrame
-    #: Folder of this version; `published` tells whether the gates let it become production.
-    version: str
-    published: bool
-
-
-def input_key(*paths: str) -> str:
-    return hashlib.sha256("|".join(paths).encode()).hexdigest()[:12]
+    """A merged history and its journey, each opened when it is asked for."""
 
+    store: TableStore
+    path: str
+    #: The production tables that this history belongs to, and whether the gates let it become their current version.
+    production: str
+    published: bool
 
-def production_namespace(history_path: str, batch_path: str) -> str:
-    """Folder of the production tables made from one pair of source locations."""
-    return "production_" + input_key(history_path, batch_path)
+    types = _stored("types")
+    statuses = _stored("statuses")
+    gates = _stored("gates")
+    journey = _stored("journey")
 
 
 def _rules_key(rules: Rules) -> str:
@@ -86,9 +87,8 @@ def process_extract(
         spark, [path], {"kind": kind, "as_of": as_of, "rules": _rules_key(rules), "version": PIPELINE_VERSION}
     )
     table = f"extract_{fp}"
-    names = ("clean", "rejects", "counts", "events", "types", "statuses")
-    if store.find(table, fp):
-        return ExtractTables(*[store.read(table, n) for n in names])
+    if done := store.find(table, fp):
+        return ExtractTables(store, done.path)
 
     raw = read_export(spark, path, kind)
     version = store.new_version(table)
@@ -111,33 +111,30 @@ def process_extract(
     written["types"] = store.write_part(types, version, "types")
     written["statuses"] = store.write_part(statuses, version, "statuses")
     store.publish(table, version, fp)
-    return ExtractTables(*[store.read_path(written[n]) for n in names])
+    return ExtractTables(store, version)
 
 
-def _merge_and_publish(
-    store: TableStore, production: str, fp: str, history: tuple[DataFrame, DataFrame], batch: ExtractTables, rules: Rules
-) -> tuple[str, bool]:
-    """Merge a batch into plan and status history, build the journey, and make the result
-    production's next version if no blocking gate fails. Returns (version folder, published).
-
-    The merged version is kept under its own name either way, so a rerun finds it and a
-    blocked one can be reviewed; production then stays as it was."""
-    merged = f"merged_{fp}"
-    if not store.find(merged, fp):
-        version = store.new_version(merged)
-        types = store.read_path(store.write_part(merge_type_history(history[0], batch.types, rules), version, "types"))
-        statuses = store.read_path(store.write_part(merge_status_history(history[1], batch.statuses), version, "statuses"))
-        gates = promotion_gates("types", history[0], types, batch.types).unionByName(
-            promotion_gates("statuses", history[1], statuses, None)
-        )
-        store.write_part(gates.coalesce(1), version, "gates")
-        store.write_part(member_journey(types, statuses, rules), version, "journey")
-        store.publish(merged, version, fp)
-    version = store.current(merged).path
-    passed = store.read(merged, "gates").filter("blocking and not passed").isEmpty()
-    if passed and not store.find(production, fp):
+def _merge(store: TableStore, merged: str, history: tuple[DataFrame, DataFrame], batch: ExtractTables, rules: Rules) -> str:
+    """Merge a batch into plan and status history, check the gates and build the journey; returns the version's folder.
+
+    It is kept under the name `merged`, where a rerun finds it and a blocked one can be reviewed."""
+    version = store.new_version(merged)
+    types = store.read_path(store.write_part(merge_type_history(history[0], batch.types, rules), version, "types"))
+    statuses = store.read_path(store.write_part(merge_status_history(history[1], batch.statuses), version, "statuses"))
+    gates = promotion_gates("types", history[0], types, batch.types).unionByName(
+        promotion_gates("statuses", history[1], statuses, None)
+    )
+    store.write_part(gates.coalesce(1), version, "gates")
+    store.write_part(member_journey(types, statuses, rules), version, "journey")
+    return store.publish(merged, version, merged).path
+
+
+def _publish_if_sound(store: TableStore, production: str, fp: str, version: str) -> bool:
+    """Make a merged version production's current one if no blocking gate fails."""
+    passed = store.read_path(f"{version}/gates").filter("blocking and not passed").isEmpty()
+    if passed:
         store.publish(production, version, fp)
-    return version, passed
+    return passed
 
 
 def run_refresh(
@@ -149,19 +146,24 @@ def run_refresh(
     rules: Rules = DEFAULT_RULES,
     store: TableStore | None = None,
 ) -> RefreshTables:
-    """Merge a newer extract into history, gate, publish and rebuild the journey."""
+    """Merge a newer extract into history, check the gates, rebuild the journey and publish it as
+    the first version of its production tables. Over the same inputs it runs once; what later
+    extracts made of the production tables stays as it is."""
     store = store or TableStore.for_session(spark)
-    history = process_extract(spark, history_path, "activity_log", history_as_of, rules, store)
-    batch = process_extract(spark, batch_path, "activity_update", as_of, rules, store)
     fp = input_fingerprint(
         spark,
         [history_path, batch_path],
         {"as_of": as_of, "history_as_of": history_as_of, "rules": _rules_key(rules), "version": PIPELINE_VERSION},
     )
-    production = production_namespace(history_path, batch_path)
-    version, published = _merge_and_publish(store, production, fp, (history.types, history.statuses), batch, rules)
-    tables = [store.read_path(f"{version}/{n}") for n in ("types", "statuses", "gates", "journey")]
-    return RefreshTables(history, batch, *tables, version, published)
+    production, merged = f"production_{fp}", f"merged_{fp}"
+    if done := store.current(merged):
+        version = done.path
+    else:
+        history = process_extract(spark, history_path, "activity_log", history_as_of, rules, store)
+        batch = process_extract(spark, batch_path, "activity_update", as_of, rules, store)
+        version = _merge(store, merged, (history.types, history.statuses), batch, rules)
+    published = bool(store.commits(production)) or _publish_if_sound(store, production, fp, version)
+    return RefreshTables(store, version, production, published)
 
 
 SEEDED = ("types", "statuses", "journey")
@@ -201,13 +203,17 @@ def merge_next_extract(
     Returns (version folder, published). An extract that was merged before, in whatever
     version, changes nothing; a failed gate leaves production as it was."""
     store = store or TableStore.for_session(spark)
-    batch = process_extract(spark, path, kind, as_of, rules, store)
     current = store.current(production)
     if current is None:
         raise LookupError(f"{production} has no history yet; seed it from a first extract")
     fp = input_fingerprint(spark, [path], {"as_of": as_of, "rules": _rules_key(rules), "into": production})
-    done = next((c for c in store.commits(production) if c.fingerprint == fp), None)
-    if done:
+    if done := next((c for c in store.commits(production) if c.fingerprint == fp), None):
         return done.path, True
-    history = tuple(store.read_path(f"{current.path}/{name}") for name in SEEDED[:2])
-    return _merge_and_publish(store, production, fp, history, batch, rules)
+    merged = f"merged_{fp}_{current.version}"
+    if done := store.current(merged):
+        version = done.path
+    else:
+        batch = process_extract(spark, path, kind, as_of, rules, store)
+        history = tuple(store.read_path(f"{current.path}/{name}") for name in SEEDED[:2])
+        version = _merge(store, merged, history, batch, rules)
+    return version, _publish_if_sound(store, production, fp, version)

@@ -15,6 +15,8 @@ AS_OF = datetime(2025, 8, 2, 12, 0, 0)
 HISTORY_AS_OF = datetime(2025, 7, 1, 0, 0, 0)
 NEXT_AS_OF = datetime(2025, 9, 2, 12, 0, 0)
 CALENDAR_START = date(2020, 1, 1)
+# First day of the store's visit log.
+VISITS_START = date(2023, 1, 1)
 
 # Plan rules: case-sensitive substring of the subject -> plan label, first hit wins.
 TYPE_RULES: tuple[tuple[str, str], ...] = (

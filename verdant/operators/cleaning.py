@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from verdant.functions.expressions import first_rule_label, nullable_word_after
+from verdant.functions.expressions import first_rule_label, member_key, nullable_word_after
 from verdant.functions.rules import DEFAULT_RULES, SIGNUP, STATUS_ACTIVITIES, TYPE_ACTIVITIES, Rules
 from verdant.functions.sequencing import BUCKET, ordered_within
+from verdant.functions.sizing import broadcast_if_small
 
 DEDUP_KEYS = ("email", "activity_ts", "activity_type", "subject", "activity_status")
 COLLISION_KEYS = ("email", BUCKET, "activity_ts", "activity_type")
@@ -139,3 +140,22 @@ def unclassified_events(events: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
         .groupBy("activity_type", "subject")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+def credit_by_account_rule(activity: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Credit each raw activity to a member by the list of accounts that are not members.
+
+    What a listed staff address entered belongs to the target, or to nobody without one; so does an
+    activity without a source. Any other source is the member. `accounts` has (account_id, email,
+    kind); of an address listed repeatedly, the smallest id counts. Every row comes back once."""
+    listed = accounts.select(member_key("email").alias("email"), "account_id", "kind").filter(F.col("email").isNotNull())
+    kinds = broadcast_if_small(listed.groupBy("email").agg(F.min_by("kind", "account_id").alias("kind")))
+    rows = activity.select("source_seq", member_key("source_email").alias("source"), member_key("target_email").alias("target"))
+    entered = rows.join(kinds.withColumnsRenamed({"email": "source", "kind": "source_kind"}), "source", "left")
+    by_staff = F.col("source_kind").eqNullSafe("staff")
+    credited = entered.select(
+        "source_seq",
+        F.when(by_staff | F.col("source").isNull(), F.col("target")).otherwise(F.col("source")).alias("email"),
+        F.when(by_staff, F.col("source")).alias("entered_by"),
+    )
+    return credited.join(kinds, "email", "left").select("source_seq", "email", "entered_by", F.col("kind").alias("account_kind"))

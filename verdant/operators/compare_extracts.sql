@@ -6,5 +6,5 @@ hi AS (SELECT least((SELECT max(activity_ts) FROM h_clean), (SELECT max(activity
 SELECT coalesce(a.week, b.week) AS week, coalesce(a.activity_type, b.activity_type) AS activity_type,
        coalesce(rows_a, 0) AS rows_a, coalesce(rows_b, 0) AS rows_b
 FROM a FULL OUTER JOIN b ON a.week = b.week AND a.activity_type = b.activity_type
-WHERE coalesce(a.week, b.week) >= (SELECT CAST(v AS DATE) - CAST(dayofweek(v) AS INTEGER) FROM lo)
-  AND coalesce(a.week, b.week) <= (SELECT CAST(v AS DATE) FROM hi)
+WHERE coalesce(a.week, b.week) >= (SELECT CAST(v AS DATE) FROM lo)
+  AND coalesce(a.week, b.week) + 6 <= (SELECT CAST(v AS DATE) FROM hi)

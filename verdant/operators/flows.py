@@ -205,3 +205,17 @@ def flow_tie_out(flows: DataFrame) -> DataFrame:
         F.col("net_flow").cast("bigint").alias("net_flow"),
         (F.col("delta") - F.col("net_flow")).cast("bigint").alias("gap"),
     )
+
+
+def trial_conversion_flow(flows: DataFrame, member_rows: DataFrame) -> DataFrame:
+    """Account flows whose trial_conversion counts members instead of matrix weights.
+
+    Counted per month end are the members who enrolled since the last one, out of no state, and
+    whose latest trial began by then. `member_rows` comes from `member_transitions`."""
+    enrolled = (F.col("curr_activity_calc") == "initial enrollment") & (F.col("prev_activity_calc") == NONE_STATE)
+    converted = (
+        member_rows.filter(enrolled & (F.to_date("last_trial_start") <= F.col("current_month")))
+        .groupBy(F.col("current_month").alias("month_end"))
+        .agg(F.count_distinct("email").alias("_converted"))
+    )
+    return flows.join(converted, "month_end", "left").withColumn("trial_conversion", F.coalesce("_converted", F.lit(0))).drop("_converted")

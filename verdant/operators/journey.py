@@ -5,12 +5,12 @@ activity state per row."""
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdant.functions.expressions import date_lit, member_key
+from verdant.functions.expressions import date_lit, member_key, ts_lit
 from verdant.functions.rules import DEFAULT_RULES, SINGLE_RECORD_ENDINGS, Rules
 from verdant.functions.sequencing import BUCKET, carry_last_anchor, ordered_within
 
@@ -215,3 +215,19 @@ def member_history(
         .select("email", "start_dt", "lead_date", "activity_calc", "mem_type", "row_num")
         .orderBy("email", "row_num")
     )
+
+
+def journey_changes(before: DataFrame, before_end: datetime, after: DataFrame, after_end: datetime) -> DataFrame:
+    """Rows that only one of two journeys has: 'removed' are in `before`, 'added' in `after`.
+
+    A row that reaches to its journey's own end is open: it ends nowhere, so it is no change when
+    it merely stays open. Both journeys meet in one grouping, where nulls are equal."""
+    compared = ["email", "start_dt", "end_dt", "mem_type", "activity_calc"]
+
+    def rows(journey: DataFrame, end: datetime, side: str) -> DataFrame:
+        closed = F.nullif(F.col("lead_date"), ts_lit(end))
+        return journey.withColumn("end_dt", closed).select(*compared, F.lit(side).alias("side"))
+
+    both = rows(before, before_end, "removed").unionByName(rows(after, after_end, "added"))
+    sides = both.groupBy(*compared).agg(F.min("side").alias("change"), F.max("side").alias("_other"))
+    return sides.filter("change = _other").drop("_other")

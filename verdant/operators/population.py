@@ -233,3 +233,16 @@ def monthly_enrollments(journey: DataFrame) -> DataFrame:
         .groupBy(year_month("start_dt").alias("month"))
         .agg(F.count_distinct("email").alias("members"))
     )
+
+
+def head_count_restatement(before: DataFrame, after: DataFrame, end: date, start: date = CALENDAR_START) -> DataFrame:
+    """Daily head counts that differ between two states of the journey: (calendar_date, measure, reported, restated, change).
+
+    `before` and `after` are journeys; a day that one of them doesn't cover counts as 0 there."""
+
+    def long(journey: DataFrame, count: str) -> DataFrame:
+        daily = daily_member_counts(journey, start, end)
+        return daily.unpivot("calendar_date", list(DAILY_MEASURE_NAMES), "measure", count)
+
+    both = long(before, "reported").join(long(after, "restated"), ["calendar_date", "measure"], "full").fillna(0, ["reported", "restated"])
+    return both.withColumn("change", F.col("restated") - F.col("reported")).filter("change <> 0")

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdant.functions.expressions import covers, date_lit, epoch_micros, member_key, week_start_sunday
+from verdant.functions.expressions import covers, date_lit, epoch_micros, member_key, week_start_sunday, year_month
 from verdant.functions.rules import ACTIVE, FULL
 from verdant.functions.sequencing import key_aggregates
 
@@ -99,10 +99,9 @@ def compare_extracts(a: DataFrame, b: DataFrame) -> DataFrame:
     a_lo, a_hi = a.agg(F.min("activity_ts")).scalar(), a.agg(F.max("activity_ts")).scalar()
     b_lo, b_hi = b.agg(F.min("activity_ts")).scalar(), b.agg(F.max("activity_ts")).scalar()
     joined = weekly(a, "rows_a").join(weekly(b, "rows_b"), ["week", "activity_type"], "full")
-    lo = week_start_sunday(F.greatest(a_lo, b_lo))
-    hi = F.to_date(F.least(a_hi, b_hi))
+    lo, hi = F.to_date(F.greatest(a_lo, b_lo)), F.to_date(F.least(a_hi, b_hi))
     return (
-        joined.filter((F.col("week") >= lo) & (F.col("week") <= hi))
+        joined.filter((F.col("week") >= lo) & (F.date_add("week", 6) <= hi))
         .select(
             "week",
             "activity_type",
@@ -192,3 +191,19 @@ def type_status_crosstab(memberships: DataFrame, min_count: int = 10) -> DataFra
         .agg(F.count(F.lit(1)).alias("rows"))
         .filter(F.col("rows") > min_count)
     )
+
+
+def new_plan_members_by_month(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Distinct members who signed up newly for a plan, per month, in the plan intervals of two extracts."""
+    a, b = (
+        types.filter(F.lower("type_raw").contains("new")).select(
+            year_month("start_dt").alias("month"),
+            F.col("type_clean").alias("plan"),
+            F.when(F.lit(first), F.col("email")).alias("a"),
+            F.when(F.lit(not first), F.col("email")).alias("b"),
+        )
+        for types, first in ((a, True), (b, False))
+    )
+    # Distinct first, so that each grouping combines before it shuffles.
+    members = a.unionByName(b).distinct()
+    return members.groupBy("month", "plan").agg(F.count("a").alias("members_log"), F.count("b").alias("members_update"))

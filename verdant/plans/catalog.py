@@ -9,13 +9,13 @@ report over the same inputs. Parameters default to the pipeline's run time
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.functions.expressions import member_key
-from verdant.functions.rules import AS_OF, DEFAULT_RULES, HISTORY_AS_OF, NEXT_AS_OF
+from verdant.functions.rules import AS_OF, CALENDAR_START, DEFAULT_RULES, HISTORY_AS_OF, NEXT_AS_OF, VISITS_START
 from verdant.operators import (
     cleaning,
     flows,
@@ -26,6 +26,7 @@ from verdant.operators import (
     quality,
     retention,
     shopping,
+    spells,
     timeseries,
     trials,
 )
@@ -93,6 +94,11 @@ def activity_rejects(spark: SparkSession, root: str) -> DataFrame:
     return _extract(spark, root, "activity_log").rejects
 
 
+def activity_by_staff_rule(spark: SparkSession, root: str) -> DataFrame:
+    """Each activity credited to a member by the list of staff, shared and test accounts."""
+    return cleaning.credit_by_account_rule(read_input(spark, root, "activity_log"), read_input(spark, root, "staff_accounts"))
+
+
 def dedupe_activity(spark: SparkSession, root: str) -> DataFrame:
     clean = _extract(spark, root, "activity_log").clean
     return cleaning.dedupe_activity(clean).select(*cleaning.EVENT_COLUMNS)
@@ -180,6 +186,14 @@ def refresh_published_history(spark: SparkSession, root: str) -> DataFrame:
     return TableStore.for_session(spark).read_path(f"{version}/journey").select(*JOURNEY_COLUMNS)
 
 
+def journey_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What the newest extract changes in the published journey, written for systems fed from it."""
+    newest = refresh_published_history(spark, root)
+    changes = journey_ops.journey_changes(journey_of(spark, root), AS_OF, newest, NEXT_AS_OF)
+    store = TableStore.for_session(spark)
+    return store.read_path(store.write(changes, "journey_changes"))
+
+
 def member_days(spark: SparkSession, root: str) -> DataFrame:
     """The member-day table: each journey row on every midnight that it covers."""
     tables = refreshed(spark, root)
@@ -205,6 +219,13 @@ def daily_member_counts(spark: SparkSession, root: str) -> DataFrame:
 DEFAULT_SNAPSHOT_DATES = (date(2023, 12, 31), date(2024, 6, 30), date(2024, 12, 31), date(2025, 6, 30))
 
 
+def head_count_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Daily head counts reported from the history extract that change with the newer one."""
+    history = _extract_at(spark, root, "activity_log", HISTORY_AS_OF)
+    reported = member_journey(history.types, history.statuses)
+    return population.head_count_restatement(reported, journey_of(spark, root), HISTORY_AS_OF.date() - timedelta(days=1))
+
+
 def snapshot_balances(spark: SparkSession, root: str) -> DataFrame:
     return population.snapshot_balances(journey_of(spark, root), DEFAULT_SNAPSHOT_DATES)
 
@@ -370,6 +391,14 @@ def flow_tie_out(spark: SparkSession, root: str) -> DataFrame:
     return flows.flow_tie_out(account_flows(spark, root))
 
 
+def trial_conversion_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Account flows of every month since 2020, with trial conversions counted from members."""
+    tables, m = refreshed(spark, root), _matrix(spark, root)
+    ends = flows.month_ends(CALENDAR_START.strftime("%Y-%m"), flows.default_months(AS_OF)[1])
+    totals = flows.account_flows(flows.state_transitions(tables.journey, ends), m.cells, m.categories, ends)
+    return flows.trial_conversion_flow(totals, flows.member_transitions(tables.journey, tables.types, ends)).select("month_end", *m.categories)
+
+
 # --- churn and retention -------------------------------------------------------
 
 DEFAULT_CHURN_DATE = date(2025, 7, 31)
@@ -407,6 +436,16 @@ def time_to_winback(spark: SparkSession, root: str) -> DataFrame:
     return retention.time_to_winback(journey_of(spark, root))
 
 
+def membership_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Every unbroken stretch of active membership, how long it lasted and what ended it."""
+    return spells.membership_spells(journey_of(spark, root), AS_OF)
+
+
+def leave_path_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The ways members take after going on leave, and how often each is taken."""
+    return spells.leave_path_counts(journey_of(spark, root))
+
+
 # --- trials --------------------------------------------------------------------
 
 
@@ -501,6 +540,19 @@ def shopping_weekday_profile(spark: SparkSession, root: str) -> DataFrame:
     return shopping.shopping_weekday_profile(_outreach(spark, root).habits, shop)
 
 
+def lapsed_shoppers(spark: SparkSession, root: str) -> DataFrame:
+    """The winback call list: lapsed members who still shop, also exported as a dated CSV."""
+    found, _ = jobs.lapsed_shoppers_job(
+        spark, refreshed(spark, root), table_path(root, "shop_visits"), table_path(root, "contact_directory")
+    )
+    return found
+
+
+def shoppers_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct shoppers over the week, month, quarter and year before every day."""
+    return shopping.shoppers_by_period(jobs.shopper_summary_table(spark, table_path(root, "shop_visits")), VISITS_START, AS_OF.date())
+
+
 def approx_monthly_shoppers(spark: SparkSession, root: str) -> DataFrame:
     return shopping.approx_monthly_shoppers(jobs.shop_table(spark, table_path(root, "shop_visits")))
 
@@ -545,6 +597,11 @@ def compare_extracts(spark: SparkSession, root: str) -> DataFrame:
     return quality.compare_extracts(_extract(spark, root, "activity_log").clean, _extract(spark, root, "activity_update").clean)
 
 
+def new_plan_members_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """New sign-ups per month and plan in the two extracts side by side."""
+    return quality.new_plan_members_by_month(_extract(spark, root, "activity_log").types, _extract(spark, root, "activity_update").types)
+
+
 def interval_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return quality.interval_anomalies(journey_of(spark, root))
 

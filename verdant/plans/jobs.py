@@ -10,6 +10,7 @@ Results are reused within a session for the same inputs.
 from __future__ import annotations
 
 import hashlib
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -20,11 +21,13 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 from verdant.functions.rules import AS_OF
 from verdant.functions.sequencing import BUCKET
 from verdant.operators import flows, invoices, payments, population, shopping
+from verdant.plans.refresh import RefreshTables
 from verdant.sources import ingest
 from verdant.sources.schemas import read_export
 from verdant.sources.store import TableStore, input_fingerprint
 
 JOB_VERSION = "1"
+logger = logging.getLogger(__name__)
 
 
 def _cached(store: TableStore, table: str, fp: str, build) -> DataFrame:
@@ -121,16 +124,24 @@ class FlowMatrix:
     duplicates: DataFrame
 
 
-def flow_matrix(spark: SparkSession, path: str) -> FlowMatrix:
-    """The validated flow-category sheet as a long table, its categories in sheet
-    order, and the state pairs it lists more than once. The sheet has a fixed
-    size (states x states), so it is kept in memory for the session."""
+def flow_matrix(spark: SparkSession, path: str, store: TableStore | None = None) -> FlowMatrix:
+    """The validated flow-category sheet as a long table, its categories in sheet order, and the
+    state pairs that it lists more than once, both written; a repeated pair is also logged."""
+    store = store or TableStore.for_session(spark)
     raw = read_export(spark, path, "flow_matrix")
     categories = ingest.flow_matrix_categories(raw)
     if not categories:
         raise ValueError(f"flow sheet at {path} has no category columns")
-    cells = ingest.clean_flow_matrix(raw).cache()
-    return FlowMatrix(cells, categories, ingest.flow_matrix_duplicates(raw))
+    fp = _fp(spark, [path], kind="flow_matrix")
+    cells, repeated = f"flow_matrix_{fp}", f"flow_matrix_{fp}_repeated"
+
+    def build() -> str:
+        pairs = store.publish(repeated, store.write(ingest.flow_matrix_duplicates(raw), repeated), fp)
+        if not store.read_path(pairs.path).isEmpty():
+            logger.warning("the flow sheet at %s lists state pairs more than once; see %s", path, pairs.path)
+        return store.write(ingest.clean_flow_matrix(raw), cells)
+
+    return FlowMatrix(_cached(store, cells, fp, build), categories, store.read(repeated))
 
 
 @dataclass(frozen=True)
@@ -152,7 +163,7 @@ def monthly_account_flows_job(
     """Month-end flow totals for the months given, orphan pairs as a side table,
     and the totals exported as a dated CSV."""
     store = store or TableStore.for_session(spark)
-    matrix = flow_matrix(spark, matrix_path)
+    matrix = flow_matrix(spark, matrix_path, store)
     ends = flows.month_ends(first_month, last_month)
     transitions_path = store.write(flows.state_transitions(journey, ends), "flow_transitions")
     transitions = store.read_path(transitions_path)
@@ -219,3 +230,22 @@ def invoice_inventory_job(spark: SparkSession, listing_path: str, store: TableSt
     raw = read_export(spark, listing_path, "file_listing")
     inventory = invoices.invoice_inventory(ingest.listing_files(raw))
     return _cached(store, "invoice_inventory", fp, lambda: store.write(inventory, "invoice_inventory"))
+
+
+def lapsed_shoppers_job(
+    spark: SparkSession, tables: RefreshTables, shop_path: str, contacts_path: str, as_of: datetime = AS_OF, store: TableStore | None = None
+) -> tuple[DataFrame, str]:
+    """The call list of lapsed members who still shop, written and exported as a dated CSV."""
+    store = store or TableStore.for_session(spark)
+    shop, contacts = shop_table(spark, shop_path, as_of, store), contacts_table(spark, contacts_path, store)
+    path = store.write(shopping.lapsed_shoppers(tables.journey, tables.types, shop, contacts), "lapsed_shoppers")
+    found = store.read_path(path)
+    return found, export_dated_csv(found, f"{store.root}/exports", "lapsed_shoppers", as_of)
+
+
+def shopper_summary_table(spark: SparkSession, shop_path: str, as_of: datetime = AS_OF, store: TableStore | None = None) -> DataFrame:
+    """Sketches of the shoppers of each day and of blocks of days, written once for each visit log."""
+    store = store or TableStore.for_session(spark)
+    name = f"shopper_summaries_{_fp(spark, [shop_path], as_of=as_of)}"
+    shop = shop_table(spark, shop_path, as_of, store)
+    return _cached(store, name, name, lambda: store.write(shopping.shopper_summaries(shop), name))

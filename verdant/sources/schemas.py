@@ -66,6 +66,7 @@ LISTING_COLUMNS = (
     "path_display",
     "client_modified",
 )
+STAFF_COLUMNS = ("account_id", "email", "kind")
 FLOW_MATRIX_STATE_COLUMNS = ("curr_activity_calc", "prev_activity_calc")
 
 REQUIRED = {
@@ -80,6 +81,7 @@ REQUIRED = {
     "activations": ACTIVATION_COLUMNS,
     "file_listing": LISTING_COLUMNS,
     "flow_matrix": FLOW_MATRIX_STATE_COLUMNS,
+    "staff_accounts": STAFF_COLUMNS,
 }
 
 

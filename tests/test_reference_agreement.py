@@ -13,8 +13,14 @@ REPORTS = available()
 
 
 @pytest.fixture(scope="module")
-def duck(data_dir):
-    return {name: duck_connection(str(data_dir / name)) for name in ("sf0.001", "odd")}
+def duck(spark, data_dir, tmp_path_factory):
+    connections = {}
+    for name in ("sf0.001", "odd"):
+        connections[name] = duck_connection(str(data_dir / name))
+        finished = tmp_path_factory.mktemp(name) / "journey"
+        catalog.journey_of(spark, str(data_dir / name)).write.parquet(str(finished))
+        connections[name].execute(f"CREATE VIEW journey AS SELECT * FROM read_parquet('{finished}/*.parquet')")
+    return connections
 
 
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])

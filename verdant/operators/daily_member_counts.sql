@@ -1,4 +1,4 @@
--- uses: refresh calendar
+-- uses: calendar
 -- Range join of the calendar with the journey, the plain way.
 SELECT c.calendar_date,
        count(*) FILTER (WHERE activity_calc IN ('initial enrollment', 'winback', 'technical activation', 'technical reactivation', 'technical re-activation')) AS active_cnts,
@@ -7,6 +7,6 @@ SELECT c.calendar_date,
        count(*) FILTER (WHERE activity_calc = 'general leave') AS general_leave,
        count(*) FILTER (WHERE activity_calc = 'winback') AS winbacks
 FROM calendar_days c
-JOIN rj ON CAST(c.calendar_date AS TIMESTAMP) BETWEEN rj.start_dt AND rj.lead_date
-WHERE NOT contains(rj.email, 'test')
+JOIN journey ON CAST(c.calendar_date AS TIMESTAMP) BETWEEN journey.start_dt AND journey.lead_date
+WHERE NOT contains(journey.email, 'test')
 GROUP BY c.calendar_date

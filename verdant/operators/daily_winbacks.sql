@@ -1,5 +1,5 @@
--- uses: refresh calendar
-, m AS (SELECT r.*, EXISTS (SELECT 1 FROM rj x WHERE x.email = r.email AND contains(x.activity_calc, 'leave') AND x.start_dt < r.start_dt) AS had_leave FROM rj r)
+-- uses: calendar
+, m AS (SELECT r.*, EXISTS (SELECT 1 FROM journey x WHERE x.email = r.email AND contains(x.activity_calc, 'leave') AND x.start_dt < r.start_dt) AS had_leave FROM journey r)
 SELECT c.calendar_date,
        count(*) FILTER (WHERE activity_calc IN ('initial enrollment', 'winback', 'technical activation', 'technical reactivation', 'technical re-activation')) AS active,
        count(*) FILTER (WHERE activity_calc IN ('deactivated', 'parental leave', 'medical leave', 'care giving leave')) AS inactive,

@@ -1,15 +1,4 @@
--- uses: refresh calendar
-
-, daily AS (
-  SELECT c.calendar_date,
-         count(*) FILTER (WHERE activity_calc IN ('initial enrollment', 'winback', 'technical activation', 'technical reactivation', 'technical re-activation')) AS active_cnts,
-         count(*) FILTER (WHERE activity_calc IN ('parental leave', 'medical leave', 'care giving leave', 'disability leave')) AS temporary_inactive,
-         count(*) FILTER (WHERE activity_calc IN ('cancelled', 'deactivated', 'deactivate', 'suspended')) AS revoked,
-         count(*) FILTER (WHERE activity_calc = 'general leave') AS general_leave,
-         count(*) FILTER (WHERE activity_calc = 'winback') AS winbacks
-  FROM calendar_days c JOIN rj ON CAST(c.calendar_date AS TIMESTAMP) BETWEEN rj.start_dt AND rj.lead_date
-  WHERE NOT contains(rj.email, 'test')
-  GROUP BY c.calendar_date)
+-- uses: calendar daily
 SELECT calendar_date, active_cnts,
        (SELECT max(calendar_date) FROM daily) AS latest_date,
        (SELECT active_cnts FROM daily ORDER BY calendar_date DESC LIMIT 1) AS latest_active

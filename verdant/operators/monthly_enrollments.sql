@@ -1,3 +1,3 @@
--- uses: refresh
-SELECT strftime(start_dt, '%Y-%m') AS month, count(DISTINCT email) AS members FROM rj
+-- uses:
+SELECT strftime(start_dt, '%Y-%m') AS month, count(DISTINCT email) AS members FROM journey
 WHERE activity_calc = 'initial enrollment' GROUP BY 1

@@ -4,12 +4,13 @@ The reference statements sit beside the operators as ``<query>.sql`` files.
 Their first line names the shared preludes they build on (``-- uses: ...``):
 
 * ``log``: the chain over ``activity_log`` (CTEs ``log_clean``, ``log_types``,
-  ``log_statuses``, ``log_journey`` ...), run time ``AS_OF``;
-* ``refresh``: both extracts through the chain, the merged histories
-  ``mt`` / ``ms`` and the refreshed journey ``rj``;
-* ``calendar``: ``calendar_days`` from 2020-01-01 to the end of the run year.
+  ``log_statuses`` ...), run time ``AS_OF``;
+* ``refresh``: both extracts through the chain and the merged histories ``mt`` / ``ms``;
+* ``calendar``: ``calendar_days`` from 2020-01-01 to the end of the run year;
+* ``daily``: the daily head counts.
 
-Tables are referenced by their export names, registered as views.
+Tables are referenced by their export names, registered as views. Statements about the member
+journey read it, finished, as the table ``journey``.
 """
 
 from __future__ import annotations
@@ -47,10 +48,6 @@ def chain_ctes(prefix: str, src: str, as_of) -> str:
     )
 
 
-def journey_ctes(j: str, t: str, s: str) -> str:
-    return _template("member_journey").format(j=j, t=t, s=s)
-
-
 def merge_ctes(m: str, h: str, b: str) -> str:
     return _template("merge_history").format(m=m, h=h, b=b)
 
@@ -65,7 +62,7 @@ def calendar_cte() -> str:
 
 def prelude(kind: str) -> list[str]:
     if kind == "log":
-        return [chain_ctes("log", "activity_log", AS_OF), journey_ctes("log_journey", "log_types", "log_statuses")]
+        return [chain_ctes("log", "activity_log", AS_OF)]
     if kind == "refresh":
         return [
             chain_ctes("h", "activity_log", HISTORY_AS_OF),
@@ -74,10 +71,11 @@ def prelude(kind: str) -> list[str]:
             f"mt AS ({_trial_columns('mt_base')})",
             merge_ctes("ms", "h_statuses", "b_statuses"),
             "ms AS (SELECT * FROM ms_base)",
-            journey_ctes("rj", "mt", "ms"),
         ]
     if kind == "calendar":
         return [calendar_cte()]
+    if kind == "daily":
+        return [f"daily AS ({_template('daily_member_counts')})"]
     if kind == "balances":
         rows = ", ".join(f"('{b}', '{c}', '{p}')" for b, c, p in BALANCE_PAIRS)
         return [f"balance_pairs(balance, curr_activity_calc, prev_activity_calc) AS (VALUES {rows})"]
@@ -92,11 +90,12 @@ def reference_sql(query: str) -> str:
     uses = first.removeprefix("-- uses:").split() if first.startswith("-- uses:") else []
     ctes = [c for kind in uses for c in prelude(kind)]
     body = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--"))
+    body = body.lstrip()
     if not ctes:
-        return body
-    return "WITH " + ",\n".join(ctes) + "\n" + body.lstrip()
+        return "WITH " + body[1:].lstrip() if body.startswith(",") else body
+    return "WITH " + ",\n".join(ctes) + "\n" + body
 
 
 def available() -> list[str]:
-    skip = {"activity_chain", "trial_columns", "merge_history", "member_journey"}
+    skip = {"activity_chain", "trial_columns", "merge_history"}
     return sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in skip)

@@ -40,6 +40,15 @@ def test_later_batches_lose_to_the_index(spark):
     assert sorted(r.keep_id for r in index.rows().collect()) == [0, 1, 12]
 
 
+def test_the_index_outlives_a_session(spark, tmp_path):
+    folder = str(tmp_path / "index")
+    deduplicate(documents(spark, ["a b", "c"]), DigestIndex(spark, folder, buckets=4)).collect()
+    later = spark.newSession()  # knows no table of the first one once that is dropped
+    later.sql(f"DROP TABLE {DigestIndex(later, folder).table}")
+    found = deduplicate(documents(later, ["c", "e"], [7, 8]), DigestIndex(later, folder)).collect()
+    assert sorted((r.doc_id, r.keep_id, r.kept) for r in found) == [(7, 1, False), (8, 8, True)]
+
+
 def test_a_frequent_text_and_an_empty_table(spark):
     rows = spark.range(0, 21_000).selectExpr("id as doc_id", "if(id % 2 = 0, 'same', string(id)) as text")
     got = deduplicate(rows, DigestIndex(spark))

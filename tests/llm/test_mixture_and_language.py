@@ -4,17 +4,33 @@ import numpy as np
 from corpus import documents, odd_texts
 
 from verdant.llm.language import identify_languages, page_evidence, visible_text
-from verdant.llm.mixture import count_terms, fit_topics, mix, rake, tempered
+from verdant.llm.mixture import count_terms, fit_topics, mix, quotas, rake
 from verdant.llm.queries import MIXTURE_POWER
 
 
-def test_raking_meets_both_margins(spark):
-    cells = spark.createDataFrame([(0, 0, 60), (0, 1, 10), (1, 0, 20), (1, 1, 30)], "row int, column int, n long")
-    shares = {"row": [(0, 0.5), (1, 0.5)], "column": [(0, 0.6), (1, 0.4)]}
-    targets = {margin: spark.createDataFrame(rows, f"{margin} int, target double") for margin, rows in shares.items()}
-    kept = rake(cells, targets, 60 / 120).selectExpr("row", "column", "n * keep as kept").toPandas()
-    assert np.allclose(kept.groupby("row")["kept"].sum(), [30, 30], atol=0.1)
-    assert np.allclose(kept.groupby("column")["kept"].sum(), [36, 24], atol=0.1)
+def kept_tokens(rows, margin):
+    rows = rows.assign(sampled=rows["n_tokens"] * rows["keep_probability"])
+    return rows.groupby(margin, dropna=False)[["n_tokens", "sampled"]].sum()
+
+
+def test_quotas_keep_scarce_values_whole():
+    assert np.allclose(quotas(np.array([900.0, 100.0]), 0.5, 400), [300, 100])
+    assert np.allclose(quotas(np.array([900.0, 400.0, 1.0]), 0.5, 501), [300, 200, 1])
+    assert np.allclose(quotas(np.array([5.0, 0.0]), 0.5, 5), [5, 0])
+
+
+def test_raking_meets_every_margin(spark):
+    draw = random.Random(8)
+    cells = [(f"s{k}" if k else None, lang, topic, int(draw.paretovariate(1.5) * 20)) for k in range(60) for lang in ("en", "de", None) for topic in range(3)]
+    power = {"source": 0.8, "lang": 0.7, "topic": 0.9}
+    raked = rake(spark.createDataFrame(cells, "source string, lang string, topic int, n long"), power, 0.6).collect()
+    keep = {(r.source, r.lang, r.topic): r.keep for r in raked}
+    assert len(keep) == len(cells) and all(0 < k <= 1 for k in keep.values())
+    total = sum(c[3] for c in cells)
+    for place, margin in enumerate(("source", "lang", "topic")):
+        values = sorted({c[place] for c in cells}, key=str)
+        tokens, kept = (np.array([sum(f(c) for c in cells if c[place] == v) for v in values], float) for f in (lambda c: c[3], lambda c: c[3] * keep[c[:3]]))
+        assert np.abs(kept - quotas(tokens, power[margin], 0.6 * total)).max() < 0.01 * total, margin
 
 
 def test_sampled_tokens_follow_the_targets(spark):
@@ -23,28 +39,36 @@ def test_sampled_tokens_follow_the_targets(spark):
     )
     got = mix(rows, fit_topics(rows), {"source": 0.5}, budget_share=0.6).where("kept").groupBy("source").sum("n_tokens").collect()
     tokens = {r[0]: r[1] for r in got}
-    want = tempered({"big": 2 / 3, "small": 1 / 3}, 0.5)
-    assert abs(tokens["big"] / sum(tokens.values()) - want["big"]) < 0.03
+    assert abs(tokens["big"] / sum(tokens.values()) - 2**0.5 / (1 + 2**0.5)) < 0.03
     assert abs(sum(tokens.values()) / 60_000 - 0.6) < 0.03
 
 
-def test_production_settings_meet_every_target(spark, data_dir):
+def test_production_settings_keep_most_and_even_out(spark, data_dir):
     docs = count_terms(spark.read.parquet(str(data_dir / "sf0.1/documents.parquet")))
     rows = mix(docs, fit_topics(docs), MIXTURE_POWER).toPandas()
-    rows["sampled"] = rows["n_tokens"] * rows["keep_probability"]
-    assert rows["sampled"].sum() > 0.2 * rows["n_tokens"].sum()
+    assert abs((rows["n_tokens"] * rows["keep_probability"]).sum() / rows["n_tokens"].sum() - 0.9) < 0.01
     for margin, power in MIXTURE_POWER.items():
-        sums = rows.groupby(margin)[["n_tokens", "sampled"]].sum()
-        want = tempered((sums["n_tokens"] / sums["n_tokens"].sum()).to_dict(), power)
-        got = (sums["sampled"] / sums["sampled"].sum()).to_dict()
-        assert all(abs(got[value] / want[value] - 1) < 0.01 for value in want), margin
+        sums = kept_tokens(rows, margin)
+        want = quotas(sums["n_tokens"].to_numpy(float), power, 0.9 * sums["n_tokens"].sum())
+        assert np.abs(sums["sampled"] - want).max() < 0.02 * sums["n_tokens"].sum(), margin
+
+
+def test_a_tiny_source_changes_nothing_for_the_others(spark):
+    rows = spark.range(0, 3000).selectExpr("id as doc_id", "repeat('some words ', 5) as text", "concat('s', id % 3) as source", "'en' as lang")
+    tiny = spark.createDataFrame([(3000, "word", "tiny", "en")], rows.schema)
+    shares = []
+    for docs in (rows, rows.union(tiny)):
+        sums = kept_tokens(mix(docs, fit_topics(docs), MIXTURE_POWER).toPandas(), "source")
+        shares.append((sums["sampled"] / sums["n_tokens"]).to_dict())
+    assert all(abs(shares[0][s] - shares[1][s]) < 0.01 and shares[0][s] > 0.85 for s in ("s0", "s1", "s2"))
+    assert shares[1]["tiny"] > 0.99
 
 
 def test_each_small_source_has_its_own_target(spark):
     rows = spark.range(0, 6000).selectExpr(
         "id as doc_id", "'some words' as text", "if(id < 2000, 'big', concat('small', id % 2000)) as source", "'en' as lang"
     )
-    got = mix(rows, fit_topics(rows), {"source": 0.5}).groupBy("source").agg({"keep_probability": "max"}).collect()
+    got = mix(rows, fit_topics(rows), {"source": 0.5}, budget_share=0.7).groupBy("source").agg({"keep_probability": "max"}).collect()
     keep = {r[0]: r[1] for r in got}
     assert len(keep) == 2001
     assert keep["big"] < 0.2 < 0.9 < min(v for k, v in keep.items() if k != "big")

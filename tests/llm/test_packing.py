@@ -31,7 +31,7 @@ def test_word_by_word_ids_equal_the_whole_text(tokenizer, data_dir):
 
 def test_round_trip_and_little_padding(spark, tokenizer):
     texts = odd_texts() * 4
-    packed = pack_documents(documents(spark, texts), FILE, length=128, group_rows=100)
+    packed = pack_documents(documents(spark, texts), FILE, length=128, group_bytes=30_000)
     rows = packed.collect()
     pieces, filled = defaultdict(list), defaultdict(list)
     for r in rows:

@@ -7,8 +7,9 @@ share is one row there, and the anti-join shuffles the batch's digests only.
 
 from __future__ import annotations
 
-import uuid
+from hashlib import sha256
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,28 +34,42 @@ def text_digests(docs: DataFrame, id_column: str, text_column: str) -> DataFrame
 
 
 class DigestIndex:
-    """The texts kept so far: (digest, keep_id), bucketed and sorted by digest."""
+    """The texts kept so far: (digest, keep_id), bucketed and sorted by digest.
 
-    def __init__(self, spark: SparkSession, table: str | None = None, buckets: int = 16):
-        """Opens `table`, or with no name makes a new index in the shared folder.
-        `buckets` is fixed when the index is first written; let it grow with the corpus."""
+    The index lives in its folder. Each session that opens it puts a table over the files there, so
+    that joins use their buckets."""
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, buckets: int = 16):
+        """Opens the index in `folder`, or makes one there; with no folder, a new one in the shared folder.
+        `buckets` is fixed when the index is made; let it grow with the corpus."""
         self.spark = spark
-        self.table = table or f"digest_index_{uuid.uuid4().hex[:12]}"
+        self.folder = (folder or shared_folder(spark, "digest-index")).rstrip("/")
         self.buckets = buckets
-
-    def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.table)
+        self.table = f"digest_index_{sha256(self.folder.encode()).hexdigest()[:16]}"
+
+    def open(self, id_type: str) -> None:
+        """Put the table over the folder, which is laid out first if it is new."""
+        layout = f"{self.folder}/layout"
+        try:
+            made = self.spark.read.schema("buckets int, id_type string").parquet(layout).first()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            made = (self.buckets, id_type)
+            self.spark.createDataFrame([made], "buckets int, id_type string").coalesce(1).write.parquet(layout)
+        self.buckets, id_type = made
+        place = f"{self.folder}/digests".replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id {id_type}) USING parquet "
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{place}'"
+        )
 
     def rows(self) -> DataFrame:
         return self.spark.table(self.table)
 
     def add(self, kept: DataFrame) -> None:
         writer = kept.select("digest", "keep_id").repartition(self.buckets, "digest").write
-        writer = writer.bucketBy(self.buckets, "digest").sortBy("digest").format("parquet")
-        if self.exists():
-            writer.mode("append").saveAsTable(self.table)
-        else:
-            writer.option("path", shared_folder(self.spark, self.table)).saveAsTable(self.table)
+        writer.bucketBy(self.buckets, "digest").sortBy("digest").format("parquet").mode("append").saveAsTable(self.table)
 
 
 def deduplicate(docs: DataFrame, index: DigestIndex, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -75,10 +90,8 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_column: str = "doc_id",
         ),
         "texts",
     )
-    fresh = texts
-    if index.exists():
-        fresh = written(texts.join(index.rows(), "digest", "left_anti"), "fresh-texts")
-    index.add(fresh)
+    index.open(dict(texts.dtypes)["keep_id"])
+    index.add(written(texts.join(index.rows(), "digest", "left_anti"), "fresh-texts"))
     owners = texts.drop("keep_id").join(index.rows(), "digest")
 
     frequent = rows.count() // HOT_SHARE + 1

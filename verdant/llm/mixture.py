@@ -1,7 +1,7 @@
 """Sample a corpus so that its tokens follow target shares of source, language and topic.
 
 Tokens are summed by (source, language, topic) cell. Iterative proportional fitting rakes the
-table of cells until the sampled tokens meet each target in turn, and each document is then
+table of cells until the sampled tokens meet the quotas of each margin, and each document is then
 drawn with the probability of its cell, by a seeded hash of its id.
 """
 
@@ -14,12 +14,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from verdant.functions.sizing import broadcast_if_small
 from verdant.llm.text import kept_in_worker, map_columns, summed, whole_text, written
 
 N_TERMS = 4096
+COUNTED = ("id bigint", "source string", "lang string", "n_tokens bigint", "hashed_terms binary", "term_counts binary")
 MARGINS = ("source", "lang", "topic")
-#: Shares of the sampled tokens are met to within this part of their targets.
-TOLERANCE = 0.01
+#: Quotas of languages and topics are met to within this part of all sampled tokens.
+TOLERANCE = 0.001
+#: Documents that a pass brings as possible centres of topics.
+CANDIDATES = 32
 
 
 @dataclass(frozen=True)
@@ -47,9 +51,10 @@ class TermOfWord(dict):
 def count_terms(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, source, lang, n_tokens, hashed_terms, term_counts) of every row, written; tokens are words.
 
-    The last two are packed arrays of the text's terms and how often it has each.
+    The last two are packed arrays of the text's terms and how often it has each. A table that
+    this function made is returned as it is.
     """
-    if "hashed_terms" in docs.columns:
+    if [(f.name, f.dataType.simpleString()) for f in docs.schema] == [tuple(c.split()) for c in COUNTED]:
         return docs
 
     def read(columns: dict) -> dict:
@@ -66,8 +71,7 @@ def count_terms(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         return {"id": columns["id"]} | names | found
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), "source", "lang", whole_text(text_column).alias("text"))
-    schema = "id long, source string, lang string, n_tokens long, hashed_terms binary, term_counts binary"
-    return written(map_columns(rows, read, schema), "terms")
+    return written(map_columns(rows, read, ", ".join(COUNTED)), "terms")
 
 
 class TermVectors:
@@ -93,26 +97,39 @@ class TermVectors:
 
 
 def first_centres(counted: DataFrame, rarity: np.ndarray, n_topics: int, seed: int) -> np.ndarray:
-    """Documents to start from, each drawn from all by how little it is like those before it."""
+    """Documents to start from, drawn from all by how little they are like those before them.
+
+    Each pass over the documents brings some candidates and fills half of the places still open, so
+    that documents of a rare kind, which only stand out once the others have their centres, get one."""
     centres = np.zeros((0, N_TERMS))
-    for k in range(n_topics):
+    packed = ("hashed_terms", "term_counts")
+
+    def lucks(columns: dict, centres: np.ndarray) -> np.ndarray:
+        """The largest of these keys falls on a row with a chance in proportion to how unlike the centres it is."""
+        unlike = 1 - TermVectors(columns, rarity).likeness(centres).max(axis=1, initial=0)
+        unlike[np.array([not terms for terms in columns["hashed_terms"]], bool)] = 0
+        return np.where(unlike > 1e-6, np.log(np.array(columns["chance"])) / np.maximum(unlike, 1e-6), -np.inf)
+
+    while len(centres) < n_topics:
 
         def draw(columns: dict, centres: np.ndarray = centres) -> dict:
-            unlike = 1 - TermVectors(columns, rarity).likeness(centres).max(axis=1, initial=0)
-            unlike[np.array([not packed for packed in columns["hashed_terms"]], bool)] = 0
-            # The largest of these keys falls on a row with a chance in proportion to `unlike`.
-            keys = np.where(unlike > 1e-6, np.log(np.array(columns["chance"])) / np.maximum(unlike, 1e-6), -np.inf)
-            best = int(keys.argmax())
-            return {"luck": [keys[best]]} | {name: [columns[name][best]] for name in ("hashed_terms", "term_counts")}
-
-        chance = (F.pmod(F.xxhash64(F.lit(seed + k), "id", "hashed_terms"), F.lit(1 << 40)) + 1) / float((1 << 40) + 1)
-        rows = counted.select("hashed_terms", "term_counts", chance.alias("chance"))
-        drawn = map_columns(rows, draw, "luck double, hashed_terms binary, term_counts binary")
-        best = drawn.where(F.col("luck") > float("-inf")).agg(F.max(F.struct("luck", "hashed_terms", "term_counts"))).first()[0]
-        if best is None:  # every document is like one of the centres
+            luck = lucks(columns, centres)
+            best = np.argsort(-luck)[:CANDIDATES]
+            return {"luck": luck[best]} | {name: [columns[name][k] for k in best] for name in (*packed, "chance")}
+
+        chance = (F.pmod(F.xxhash64(F.lit(seed + len(centres)), "id", "hashed_terms"), F.lit(1 << 40)) + 1) / float((1 << 40) + 1)
+        drawn = map_columns(counted.select(*packed, chance.alias("chance")), draw, "luck double, hashed_terms binary, term_counts binary, chance double")
+        best = drawn.where(F.col("luck") > float("-inf")).orderBy(F.desc("luck"), *packed).limit(CANDIDATES).collect()
+        if not best:  # every document is like one of the centres
             break
-        vector = TermVectors({name: [bytes(best[name])] for name in ("hashed_terms", "term_counts")}, rarity)
-        centres = np.vstack([centres, np.bincount(vector.terms, vector.values, N_TERMS)])
+        columns = {name: [r[name] if name == "chance" else bytes(r[name]) for r in best] for name in (*packed, "chance")}
+        for _ in range(-(-(n_topics - len(centres)) // 2)):
+            luck = lucks(columns, centres)
+            place = int(luck.argmax())
+            if luck[place] == -np.inf:
+                break
+            vector = TermVectors({name: [columns[name][place]] for name in packed}, rarity)
+            centres = np.vstack([centres, np.bincount(vector.terms, vector.values, N_TERMS)])
     return np.vstack([centres, np.zeros((n_topics - len(centres), N_TERMS))])
 
 
@@ -122,7 +139,7 @@ def fit_topics(
     id_column: str = "doc_id",
     text_column: str = "text",
     seed: int = 3,
-    rounds: int = 12,
+    rounds: int = 6,
 ) -> TopicModel:
     """Topics as groups of like vocabulary: spherical k-means over the hashed terms of all documents.
 
@@ -147,7 +164,7 @@ def fit_topics(
         sums = summed(packed, members, n_topics * N_TERMS).reshape(n_topics, N_TERMS)
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
         before, centres = centres, np.where(lengths > 0, sums / np.maximum(lengths, 1), centres)
-        if np.abs(centres - before).max() < 1e-3:
+        if np.abs(centres - before).max() < 1e-2:
             break
     return TopicModel(rarity, centres)
 
@@ -163,85 +180,122 @@ def topics_and_tokens(docs: DataFrame, model: TopicModel, id_column: str, text_c
     return map_columns(count_terms(docs, id_column, text_column), read, "id long, source string, lang string, topic int, n_tokens long")
 
 
-def tempered(shares: dict[str, float], power: float) -> dict[str, float]:
-    """Shares raised to `power` and scaled to sum to 1: under 1, small values gain and large ones lose."""
-    raised = {k: v**power for k, v in shares.items() if v > 0}
-    return {k: v / sum(raised.values()) for k, v in raised.items()}
+def quotas(tokens: np.ndarray, power: float, budget: float) -> np.ndarray:
+    """How many tokens to keep of each value: in proportion to its tokens raised to `power`, but
+    never more than it has. What scarce values can't fill, the others share."""
+    raised = np.power(tokens, power, where=tokens > 0, out=np.zeros_like(tokens))
+    return np.minimum(tokens, min(water_level(tokens, raised, budget), 1e300) * raised)
+
+
+def water_level(tokens: np.ndarray, raised: np.ndarray, budget: float) -> float:
+    """The factor at which min(tokens, factor * raised) adds up to the budget."""
+    held = np.flatnonzero(raised > 0)
+    order = held[np.argsort(tokens[held] / raised[held])]
+    tokens, raised = tokens[order], raised[order]
+    whole = np.concatenate([[0], np.cumsum(tokens)])  # with the first k values whole
+    open_ = np.concatenate([np.cumsum(raised[::-1])[::-1], [0]])
+    levels = (budget - whole[:-1]) / open_[:-1]
+    fits = np.flatnonzero(levels <= tokens / raised)
+    return float(levels[fits[0]]) if len(fits) else np.inf
 
 
-def target_shares(cells: DataFrame, margin: str, power: float) -> DataFrame:
-    """(margin, target) of every value that has tokens: its share raised to `power`, scaled to sum to 1."""
-    sums = cells.groupBy(margin).agg(F.sum("n").alias("n")).where("n > 0")
-    raised = written(sums.select(margin, F.pow(F.col("n").cast("double"), F.lit(power)).alias("raised")), "raised")
-    total = raised.agg(F.sum("raised")).first()[0] or 1.0
-    return raised.select(margin, (F.col("raised") / total).alias("target"))
+def _scales(tokens: np.ndarray, weights: np.ndarray, rows: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """For each row the factor at which its cells' min(1, factor * weight) keep the tokens wanted."""
+    low, high = np.full(len(wanted), -40.0), np.full(len(wanted), 40.0)
+    for _ in range(40):
+        middle = (low + high) / 2
+        kept = np.bincount(rows, tokens * np.minimum(1, np.exp(middle)[rows] * weights), len(wanted))
+        low, high = np.where(kept < wanted, middle, low), np.where(kept < wanted, high, middle)
+    return np.exp(high)
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], budget_share: float = 1.0, rounds: int = 60) -> DataFrame:
-    """Find keep probabilities of cells so that the sampled tokens meet the target shares of every margin.
+def rake(cells: DataFrame, power: dict[str, float], budget_share: float, rounds: int = 20) -> DataFrame:
+    """(source, lang, topic, keep): keep probabilities that meet the quotas of every margin.
 
-    `cells` has a column for each margin and the tokens `n`; `targets` has (margin, target) by
-    margin. Returns the cells whose values all have targets, with `keep`. Each step scales one
-    margin by a grouped sum, and no probability passes 1. The budget starts at the most that the
-    scarcest value allows, at most `budget_share` of all tokens, and is lowered where the margins
-    together allow less. Where targets contradict each other, the last margin's are met.
+    `cells` has source, lang, topic and their tokens `n`. Each round passes once over the sources:
+    every source scales its own cells to its quota, and what that leaves of each language and topic
+    is added up, one number each, to scale those margins for the next round. Where the margins
+    contradict each other, the sources' quotas are met.
     """
-    total = cells.agg(F.sum("n")).first()[0] or 0
-    budget = budget_share * total
-    for m, target in targets.items():
-        cells = cells.join(target.withColumnRenamed("target", f"{m}_target"), m)
-        most = cells.groupBy(m).agg((F.sum("n") / F.first(f"{m}_target")).alias("most")).agg(F.min("most")).first()[0]
-        budget = min(budget, most or 0)
-    cells = written(cells.withColumn("keep", F.lit(budget / max(total, 1))).withColumn("off", F.lit(0.0)), "cells")
-
-    before = np.inf
+    small = cells.groupBy("lang", "topic").agg(F.sum("n").alias("n")).collect()  # one row for each language and topic
+    langs = {name: k for k, name in enumerate(sorted({r["lang"] for r in small}, key=lambda v: (v is not None, v or "")))}
+    n_topics = max((r["topic"] for r in small), default=0) + 1
+    table = np.zeros((len(langs), n_topics))
+    for r in small:
+        table[langs[r["lang"]], r["topic"]] = r["n"]
+    budget = budget_share * table.sum()
+    by_lang, by_topic = (quotas(table.sum(axis=k), power.get(m, 1.0), budget) for k, m in ((1, "lang"), (0, "topic")))
+
+    sources = cells.groupBy("source").agg(F.sum("n").cast("double").alias("n"), F.collect_list(F.struct("lang", "topic", "n")).alias("cells"))
+    sources = written(sources, "sources")
+    # The level of the sources' quotas follows from sums over sources of about the same size.
+    raised = F.pow("n", F.lit(power.get("source", 1.0)))
+    bins = sources.where("n > 0").groupBy(F.round(F.log2("n") * 64)).agg(F.sum("n"), F.sum(raised)).collect()
+    level = water_level(np.array([r[1] for r in bins]), np.array([r[2] for r in bins]), budget)
+    sources = sources.withColumn("quota", F.least(F.col("n"), F.lit(min(level, 1e300)) * raised))
+
+    def flat(columns: dict, factors: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(row, language, topic, tokens, keep) of every cell of a batch of sources."""
+        rows = np.repeat(np.arange(len(columns["cells"])), [len(c) for c in columns["cells"]])
+        listed = [cell for c in columns["cells"] for cell in c]
+        lang = np.array([langs[cell["lang"]] for cell in listed], np.int64)
+        topic = np.array([cell["topic"] for cell in listed], np.int64)
+        tokens = np.array([cell["n"] for cell in listed], np.float64)
+        weights = factors[lang, topic]
+        return rows, lang, topic, tokens, np.minimum(1, _scales(tokens, weights, rows, np.array(columns["quota"], np.float64))[rows] * weights)
+
+    factors = np.ones_like(table)
     for _ in range(rounds):
-        for m in targets:
-            sums = cells.groupBy(m).agg((budget * F.first(f"{m}_target") / F.sum(F.col("n") * F.col("keep"))).alias("scale"))
-            scaled = cells.join(sums, m).withColumn("off", F.greatest("off", F.abs(F.col("scale") - 1)))
-            cells = written(scaled.withColumn("keep", F.least(F.lit(1.0), F.col("keep") * F.col("scale"))).drop("scale"), "cells")
-        off, largest = cells.agg(F.max("off"), F.max(F.when(F.col("n") > 0, F.col("keep")))).first()
-        if off is None or off < TOLERANCE / 2:
-            break
-        cells = cells.withColumn("off", F.lit(0.0))
-        if off > 0.9 * before and largest >= 1:  # some values have too few tokens for this budget
-            budget, before = 0.8 * budget, np.inf
-            cells = cells.withColumn("keep", 0.8 * F.col("keep"))
-        elif off > 0.99 * before:  # the targets contradict each other
+
+        def left(columns: dict, factors: np.ndarray = factors) -> np.ndarray:
+            _, lang, topic, tokens, keep = flat(columns, factors)
+            return np.bincount(lang * n_topics + topic, tokens * keep, table.size)
+
+        kept = summed(sources, left, table.size).reshape(table.shape)
+        off = max(np.abs(kept.sum(axis=k) - want).max(initial=0) for k, want in ((1, by_lang), (0, by_topic)))
+        if off <= TOLERANCE * budget:
             break
-        else:
-            before = off
-    return cells
+        for _ in range(5):
+            for k, want in ((1, by_lang), (0, by_topic)):
+                scale = np.expand_dims(np.clip(want / np.maximum(kept.sum(axis=k), 1e-9), 0.1, 10), k)
+                kept, factors = kept * scale, np.clip(factors * scale, 1e-9, 1e9)
+
+    def spread(columns: dict) -> dict:
+        rows, _, topic, _, keep = flat(columns, factors)
+        names = [v and v.decode() for v in columns["source"]]
+        lang = [cell["lang"] for c in columns["cells"] for cell in c]
+        return {"source": [names[k] for k in rows], "lang": lang, "topic": topic, "keep": keep}
+
+    return written(map_columns(sources, spread, "source string, lang string, topic int, keep double"), "raked")
 
 
 def mix(
     docs: DataFrame,
     model: TopicModel,
     power: dict[str, float],
-    budget_share: float = 1.0,
+    budget_share: float = 0.9,
     id_column: str = "doc_id",
     text_column: str = "text",
     seed: int = 29,
 ) -> DataFrame:
     """Draw documents so that tokens follow each margin's shares raised to `power[margin]`.
 
-    `docs` has the columns source and lang, or is what `count_terms` gives for them. Returns (id_column, source, lang, topic, n_tokens,
-    keep_probability, kept) for every row. As many tokens are kept as the targets allow, but no
-    more than about `budget_share` of all. Every source and language has its own target, null
-    as well, and documents without words are kept as likely as others of their cell. Repeated
-    rows are kept or left together.
+    `docs` has the columns source and lang, or is what `count_terms` gives for them. Returns
+    (id_column, source, lang, topic, n_tokens, keep_probability, kept) for every row. About
+    `budget_share` of all tokens are kept: at 1 everything, and the lower it is, the nearer the
+    large values come to their targets. Values too scarce for their target are kept whole and the
+    others share the rest, so a tiny source changes nothing for them. Every source and language has
+    its own target, null as well. Documents without words are kept as likely as others of their
+    cell, and repeated rows are kept or left together. Texts may have any length.
     """
     marks = written(topics_and_tokens(docs, model, id_column, text_column), "topics")
+    cells = written(marks.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n")), "cells")
     # In a struct, nulls are equal to each other.
-    keys = [F.struct(margin).alias(f"{margin}_key") for margin in MARGINS]
-    named = marks.select("*", *keys)
-    names = [f"{margin}_key" for margin in MARGINS]
-    cells = written(named.groupBy(*names).agg(F.sum("n_tokens").alias("n")), "cells")
-    targets = {f"{margin}_key": target_shares(cells, f"{margin}_key", power.get(margin, 1.0)) for margin in MARGINS}
-    raked = rake(cells, targets, budget_share).select(*names, F.col("keep").alias("keep_probability"))
+    key = F.struct(*MARGINS).alias("cell")
+    raked = rake(cells, power, budget_share).select(key, F.col("keep").alias("keep_probability"))
     drawn = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 40)) / float(1 << 40)
     return (
-        named.join(raked, names, "left")
-        .withColumn("keep_probability", F.coalesce("keep_probability", F.lit(1.0)))
+        marks.withColumn("cell", key)
+        .join(broadcast_if_small(raked), "cell")
         .select(F.col("id").alias(id_column), *MARGINS, "n_tokens", "keep_probability", (drawn < F.col("keep_probability")).alias("kept"))
     )

@@ -139,7 +139,7 @@ def pack_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
     keep_ids: bool = True,
-    group_rows: int = 4096,
+    group_bytes: int = 16 << 20,
     seed: int = 11,
 ) -> DataFrame:
     """Place every document's tokens in sequences of at most `length` ids.
@@ -148,10 +148,12 @@ def pack_documents(
     sequence_id, offset, ids), where ids are little-endian unsigned 32-bit and empty
     without `keep_ids`. Each id of a document lies in exactly one piece, and the pieces of
     a sequence leave no gap. Null and empty texts are the single id 0. Repeated rows are
-    packed as often as they occur, and an empty table gives no sequence.
+    packed as often as they occur, and an empty table gives no sequence. Pieces are packed in
+    random groups of about `group_bytes` of text, so a very long document is shared out too.
     """
     pieces = token_pieces(docs, tokenizer_file, length, id_column, text_column, keep_ids)
-    n_groups = max(1, -(-docs.count() // group_rows))
+    total = docs.agg(F.sum(F.octet_length(whole_text(text_column)) + 1)).first()[0] or 0
+    n_groups = max(1, -(-total // group_bytes))
 
     def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["length", "id", "start"], ascending=[False, True, True], kind="stable")
@@ -161,7 +163,7 @@ def pack_documents(
         group["offset"] = [offset for _, offset in placed]
         return group.drop(columns="pack_group")
 
-    grouped = pieces.withColumn("pack_group", F.pmod(F.xxhash64(F.lit(seed), "id", "doc_tokens"), F.lit(n_groups)))
+    grouped = pieces.withColumn("pack_group", F.pmod(F.xxhash64(F.lit(seed), "id", "start", "ids_crc32"), F.lit(n_groups)))
     packed = grouped.groupBy("pack_group").applyInPandas(pack, f"{PIECE}, sequence_id long, offset long")
     return packed.withColumnRenamed("id", id_column)
 

@@ -183,3 +183,13 @@ def next_anchor_after(
         .withColumn(out, F.coalesce(F.min(anchor_value).over(inside), F.col("_after")))
         .drop("_after", *day)
     )
+
+
+def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str, bucket: str = BUCKET) -> DataFrame:
+    """For every row, the largest `value` of the rows of its key at or before it in ``order``."""
+    df, day = _with_day(df, order[0])
+    buckets = [bucket, *day]
+    earlier = Window.partitionBy(*keys).orderBy(*buckets).rowsBetween(Window.unboundedPreceding, -1)
+    stats = df.groupBy(*keys, *buckets).agg(F.max(value).alias("_max")).select(*keys, *buckets, F.max("_max").over(earlier).alias("_before"))
+    inside = Window.partitionBy(*keys, *buckets).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.join(stats, [*keys, *buckets]).withColumn(out, F.greatest(F.max(value).over(inside), "_before")).drop("_before", *day)

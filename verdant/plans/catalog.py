@@ -21,6 +21,7 @@ from verdant.operators import (
     flows,
     history,
     intervals,
+    lifecycle,
     payments,
     population,
     quality,
@@ -226,6 +227,22 @@ def head_count_restatement(spark: SparkSession, root: str) -> DataFrame:
     return population.head_count_restatement(reported, journey_of(spark, root), HISTORY_AS_OF.date() - timedelta(days=1))
 
 
+def daily_lifecycle_stages(spark: SparkSession, root: str) -> DataFrame:
+    """How many people are in each stage of membership on each day, trials included."""
+    tables = refreshed(spark, root)
+    return lifecycle.daily_lifecycle_stages(lifecycle.stage_timeline(tables.journey, tables.types))
+
+
+def member_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The profile table: everything known about each person in one row, written for lists and case reviews."""
+    tables = refreshed(spark, root)
+    shop, contacts = jobs.shop_table(spark, table_path(root, "shop_visits")), jobs.contacts_table(spark, table_path(root, "contact_directory"))
+    roster, failures = (jobs.report_table(spark, table_path(root, kind), kind) for kind in ("member_roster", "payment_failures"))
+    timeline = lifecycle.stage_timeline(tables.journey, tables.types)
+    store = TableStore.for_session(spark)
+    return store.read_path(store.write(lifecycle.member_profile(timeline, tables.types, shop, contacts, roster, failures), "member_profile"))
+
+
 def snapshot_balances(spark: SparkSession, root: str) -> DataFrame:
     return population.snapshot_balances(journey_of(spark, root), DEFAULT_SNAPSHOT_DATES)
 

@@ -1,8 +1,10 @@
 import hashlib
+import random
 
+import numpy as np
 from corpus import documents, odd_texts
 
-from verdant.llm.passages import repeated_words_removed
+from verdant.llm.passages import repeated_words_removed, two_lowest
 
 
 def brute_force(rows, window):
@@ -41,6 +43,23 @@ def test_sample_documents_match_brute_force(spark, data_dir):
     assert result(repeated_words_removed(docs)) == want
 
 
+def test_a_passage_in_a_third_of_all_documents(spark):
+    draw = random.Random(3)
+    passage = " ".join(f"p{k}" for k in range(16))
+    texts = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(20)) for _ in range(300)]
+    texts = [f"{t} {passage} {t[:40]}" if k % 3 == 1 else t for k, t in enumerate(texts)]
+    got = result(repeated_words_removed(documents(spark, texts), shard_bytes=4000))
+    assert got == brute_force(list(enumerate(texts)), 13)
+    assert [doc for doc, (_, n, _) in sorted(got.items()) if n] == list(range(4, 300, 3))
+
+
+def test_two_lowest_ids_of_each_key():
+    keys = [np.array(k, np.uint64) for k in ([1, 2], [1], [1, 3], [2], [1, 2])]
+    rows = two_lowest(keys, [9, 4, 4, 7, 5]).to_pylist()
+    assert [(r["key"], r["id"]) for r in rows] == [(1, 4), (1, 5), (2, 5), (2, 7), (3, 4)]
+    assert two_lowest([], []).num_rows == 0
+
+
 def test_rows_without_an_id_are_last(spark):
     text = " ".join(f"w{k}" for k in range(20))
     got = repeated_words_removed(documents(spark, [text, text + " more"], [None, 3])).collect()

@@ -8,9 +8,13 @@ with a smaller id. Repeats are found and removed in three passes over the texts:
    phrases, are compared across the corpus.
 2. Windows whose anchor recurs are compared whole, which confirms the recurring
    passages.
-3. Documents are dealt over shards. The anchors of a shard's confirmed windows are compiled
-   into an Aho-Corasick automaton, all texts of the shard are streamed through it, and where
-   it finds a phrase every occurrence of a confirmed window is located.
+3. The anchors of a shard's confirmed windows are compiled into an Aho-Corasick automaton and
+   all texts of the shard are streamed through it. Wherever it finds a phrase, the windows
+   around that place are compared with the confirmed ones.
+
+Texts are dealt over shards by id, and a shard names at most two of its documents for each
+phrase or window. So a passage that a third of all documents share is compared in a few rows
+a shard, not in a row for each document.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.llm.text import covered_positions, map_columns, whole_text, window_hashes, word_hashes
+from verdant.llm.text import covered_positions, whole_text, window_hashes, word_hashes
 
 #: Rows without an id count as the last document.
 LAST_ID = 2**63 - 1
@@ -79,6 +83,21 @@ def recurring(keys: DataFrame, later_only: bool) -> DataFrame:
     return keys.repartition("key").sortWithinPartitions("key", "id").mapInArrow(runs, "key long, id long")
 
 
+def two_lowest(keys: list[np.ndarray], ids: list[int]) -> pa.Table:
+    """(key, id) rows with the two smallest ids of each key, from the keys of each id. They tell
+    whether a key has several ids, and which is its first once the smallest of all is set aside."""
+    key = np.concatenate([*keys, np.empty(0, np.uint64)]).view(np.int64)
+    doc = np.repeat(np.array(ids, np.int64), [len(k) for k in keys])
+    order = np.lexsort((doc, key))
+    key, doc = key[order], doc[order]
+    fresh = np.ones(len(key), bool)
+    fresh[1:] = (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])
+    key, doc = key[fresh], doc[fresh]
+    low = np.ones(len(key), bool)
+    low[2:] = key[2:] != key[:-2]
+    return pa.table({"key": key[low], "id": doc[low]})
+
+
 def _rows(table: pa.Table) -> Iterator[tuple[int, bytes]]:
     return zip(table.column("id").to_pylist(), table.column("text").cast(pa.binary()).to_pylist(), strict=True)
 
@@ -105,24 +124,24 @@ def repeated_words_removed(
     )
     sharded = texts.select(shard, "id", "text").groupBy("shard")
 
-    def anchors_of(columns: dict) -> dict:
-        keys = []
-        for text in columns["text"]:
+    def anchors_of(texts: pa.Table) -> pa.Table:
+        keys, ids = [], []
+        for doc, text in _rows(texts):
             own = anchor_hashes(word_hashes(text.split()), window, phrase)
             keys.append(np.unique(own[np.r_[True, own[1:] != own[:-1]]] if len(own) else own))
-        found = np.concatenate([*keys, np.empty(0, np.uint64)]).view(np.int64)
-        return {"key": found, "id": np.repeat(np.array(columns["id"], np.int64), [len(k) for k in keys])}
+            ids.append(doc)
+        return two_lowest(keys, ids)
 
     def windows_of(texts: pa.Table, anchors: pa.Table) -> pa.Table:
         shared = np.unique(anchors.column("key").to_numpy().view(np.uint64))
-        keys, ids = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        if len(shared):
-            for doc, text in _rows(texts):
-                hashes = word_hashes(text.split())
-                recurs = among(anchor_hashes(hashes, window, phrase), shared) >= 0
-                keys.append(np.unique(window_hashes(hashes, window)[recurs]) if recurs.any() else keys[0])
-                ids.append(np.full(len(keys[-1]), doc))
-        return pa.table({"key": np.concatenate(keys).view(np.int64), "id": np.concatenate(ids)})
+        keys, ids = [], []
+        for doc, text in _rows(texts) if len(shared) else ():
+            hashes = word_hashes(text.split())
+            recurs = among(anchor_hashes(hashes, window, phrase), shared) >= 0
+            if recurs.any():
+                keys.append(np.unique(window_hashes(hashes, window)[recurs]))
+                ids.append(doc)
+        return two_lowest(keys, ids)
 
     def remove(texts: pa.Table, passages: pa.Table) -> pa.Table:
         told = PassageIndex(texts, passages, window, phrase)
@@ -146,7 +165,7 @@ def repeated_words_removed(
         [("id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string())]
         + [("kept_sha256", pa.string())]
     )
-    anchors = recurring(map_columns(texts, anchors_of, "key long, id long"), later_only=False)
+    anchors = recurring(sharded.applyInArrow(anchors_of, "key long, id long"), later_only=False)
     shard_anchors = anchors.select(shard, "key").groupBy("shard")
     windows = sharded.cogroup(shard_anchors).applyInArrow(windows_of, "key long, id long")
     told = recurring(windows, later_only=True).select(shard, "key", "id")
@@ -175,7 +194,7 @@ class PassageIndex:
     """
 
     def __init__(self, texts: pa.Table, passages: pa.Table, window: int, phrase: int):
-        self.window = window
+        self.window, self.phrase = window, phrase
         key, doc = passages.column("key").to_numpy().view(np.uint64), passages.column("id").to_numpy()
         order = np.lexsort((doc, key))
         key, doc = key[order], doc[order]
@@ -199,11 +218,17 @@ class PassageIndex:
             self.automaton.make_automaton()
 
     def repeats(self, doc: int, words: list[bytes]) -> np.ndarray:
-        """Where windows start in a text that also stand in a document before `doc`. Only texts in
-        which the automaton finds a phrase are compared window by window."""
+        """Where windows start in a text that also stand in a document before `doc`: some of those
+        around the places at which the automaton finds a phrase."""
         if len(words) < self.window or not len(self.automaton):
             return np.empty(0, np.int64)
-        if next(self.automaton.iter("".join(map(self.letters.get, words, repeat("   ")))), None) is None:
-            return np.empty(0, np.int64)
-        place = among(window_hashes(word_hashes(words), self.window), self.keys)
-        return np.flatnonzero((place >= 0) & (self.since[place] <= doc))
+        hits = self.automaton.iter("".join(map(self.letters.get, words, repeat("   "))))
+        phrases = (np.fromiter((last for last, _ in hits), np.int64) + 1) // 3 - self.phrase
+        if not len(phrases):
+            return phrases
+        near = np.zeros(len(words), bool)
+        for back in range(self.window - self.phrase + 1):
+            near[np.maximum(phrases - back, 0)] = True
+        starts = np.flatnonzero(near[: len(words) - self.window + 1])
+        place = among(window_hashes(word_hashes(words), self.window)[starts], self.keys)
+        return starts[(place >= 0) & (self.since[place] <= doc)]

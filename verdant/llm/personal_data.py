@@ -1,10 +1,12 @@
 """Personal data in texts: fixed patterns, then a semi-Markov random field for the rest.
 
 The patterns find e-mail and IP addresses, payment cards and telephone numbers. What they
-leave is read by a semi-Markov conditional random field: around digits and @ signs every
-span of up to MOST_TOKENS tokens is scored as a whole (its shape, length, checksums and the
-word before it), and dynamic programming chooses boundaries and kinds together. Its weights
-are learned from generated examples when a job starts.
+leave is read by a semi-Markov conditional random field. Its candidates are all spans of up to
+MOST_TOKENS tokens that hold a digit or an @ sign or are assigned to the name of a secret, as in
+"password=". Each is scored as a whole (its shape, length, checksums and what stands before it),
+and dynamic programming chooses boundaries and kinds together. Text without a candidate is plain
+in every segmentation, so it is searched for candidates but not scored. The weights are learned
+from generated examples when a job starts.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from verdant.llm.text import map_columns, whole_text
 
 #: In the order in which spans are listed. The last two are found by the random field alone:
-#: numbers of cards or accounts that fail the card checksum, and keys, tokens or passwords.
+#: numbers of accounts, of people and of cards that fail their checksum, and keys, tokens or passwords.
 KINDS = ("email", "ip", "card", "phone", "account", "secret")
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -81,14 +83,32 @@ N_FEATURES = 1 << 12
 TOKEN = re.compile(r"\w+|[^\w\s]")
 NEAR = 24
 _MARK = re.compile("[0-9@]")
+_MARK_OR_ASSIGNMENT = re.compile("[0-9@:=]")
+#: What names a secret in front of a colon or an equals sign.
+_SECRET_NAME = re.compile(
+    r"(?i)(?:password|passwd|passphrase|passcode|\bpass|pwd|secret|token|credentials?|\bkey|[_ -]key|apikey)[\"']? ?\Z"
+)
+NAME_LENGTH = 16
 
 
-def span_features(text: str, start: int, end: int, before: str) -> list[int]:
-    """Hashed features of a whole span and of the word before it."""
+def assigns_secret(text: str, at: int) -> bool:
+    """Whether the colon or equals sign at a place follows the name of a secret."""
+    return _SECRET_NAME.search(text, max(0, at - NAME_LENGTH), at) is not None
+
+
+def span_features(text: str, start: int, end: int, before: str, sign: str = "") -> list[int]:
+    """Hashed features of a whole span, of the word before it and of the sign that assigns it."""
     span = text[start:end]
     digits, letters = _digits(span), sum(map(str.isalpha, span))
     shape = re.sub(r"a+", "a", re.sub(r"[^\W\d_]", "a", re.sub(r"\d+", lambda m: str(min(len(m[0]), 9)), span)))
     one_token = span.isalnum()
+    case = "title" if span.istitle() else "lower" if span.islower() else "upper" if span.isupper() else "mixed"
+    if sign and not digits:
+        goes_on = not text[end : end + 1].isspace() and text[end + 1 : end + 2].isalnum()
+        wide = " " in span
+        told = [f"assigned {sign} {case} one {one_token}", f"assigned wide {wide} on {goes_on}", f"assigned {before.lower()}"]
+        told.append(f"assigned length {min(len(span) // 4, 5)} wide {wide} on {goes_on}")
+        return [xxhash.xxh3_64_intdigest(f) % N_FEATURES for f in told]
     told = [
         f"shape {shape[:20]}",
         f"digits {min(len(digits), 20)} letters {letters > 0}",
@@ -98,14 +118,19 @@ def span_features(text: str, start: int, end: int, before: str) -> list[int]:
         f"before {before.lower()}",
         f"before {before.lower()} one {one_token} long {len(span) >= 8}",
         f"card {16 <= len(digits) <= 19 and not letters}",
+        f"one {one_token} {case} length {min(len(span) // 4, 8)} letters {min(letters, 3)}",
+        f"comma {',' in span}",
         f"cut {text[start - 1 : start].isdigit() or text[end : end + 1].isdigit()}",
     ]
+    if sign:
+        told.append(f"assigned {sign[0]} digits one {one_token}")
     return [xxhash.xxh3_64_intdigest(f) % N_FEATURES for f in told]
 
 
 def segments(text: str, taken: list[Span] = ()) -> tuple[int, list[tuple[int, int, int, int, list[int]]]]:
     """The tokens' number, and the candidate entities (first token, end token, start, end,
-    features): spans with a digit or @ sign, without line breaks or wide gaps, clear of `taken`."""
+    features): spans with a digit or @ sign or assigned to the name of a secret, without line
+    breaks or wide gaps, clear of `taken`."""
     tokens = [(m.start(), m.end()) for m in TOKEN.finditer(text)]
     words = [text[a:b] for a, b in tokens]
     used = bytearray(len(text))
@@ -113,18 +138,24 @@ def segments(text: str, taken: list[Span] = ()) -> tuple[int, list[tuple[int, in
         used[start:end] = b"\1" * (end - start)
     free = [not any(used[a:b]) for a, b in tokens]
     found = []
+    signs = {}
+    for k, word in enumerate(words):
+        if word in ":=" and assigns_secret(text, tokens[k][0]):
+            quote = words[k + 1] if words[k + 1 : k + 2] in (['"'], ["'"]) else ""
+            signs[k + 1 + len(quote)] = word + quote
     for i, (start, _) in enumerate(tokens):
         if not (words[i][0].isalnum() or words[i] in "+("):
             continue
         before = next((w for w in reversed(words[max(0, i - 4) : i]) if w[0].isalpha()), "")
-        marked = False
+        sign = signs.get(i, "")
+        marked = sign != ""
         for j in range(i, min(len(tokens), i + MOST_TOKENS)):
             if not free[j] or j > i and text[tokens[j - 1][1] : tokens[j][0]] not in ("", " "):
                 break
             marked = marked or _MARK.search(words[j]) is not None
             if marked and words[j][-1].isalnum():
                 end = tokens[j][1]
-                found.append((i, j + 1, start, end, span_features(text, start, end, before)))
+                found.append((i, j + 1, start, end, span_features(text, start, end, before, sign)))
     return len(tokens), found
 
 
@@ -210,10 +241,12 @@ class SegmentModel:
         return out[::-1]
 
 
-def examples(seed: int = 4, n: int = 260) -> list[tuple[str, list[Span]]]:
+def examples(seed: int = 4, n: int = 500) -> list[tuple[str, list[Span]]]:
     """Generated training sentences and their entities. Every value in them is made up."""
     draw = random.Random(seed)
 
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
     def some(symbols: str, least: int, most: int) -> str:
         return "".join(draw.choices(symbols, k=draw.randint(least, most)))
 
@@ -223,12 +256,20 @@ def examples(seed: int = 4, n: int = 260) -> list[tuple[str, list[Span]]]:
     def entity() -> tuple[str, str, str]:
         """The text before an entity, the entity and its kind; without a kind it is none."""
         key = draw.choice(["token", "key", "api_key", "secret", "password", "TOKEN", "Password"])
+        named = draw.choice(["password", "passwd", "pwd", "passphrase", "db_password"])
         quote = draw.choice(['"', "'", ""])
         return draw.choice(
             [
                 (f"{key} = {quote}", some("0123456789abcdef", 24, 64), "secret"),
                 (f"{key}: {quote}", some("0123456789abcdefghijkXYZ", 16, 40) + "7q", "secret"),
                 ("", some("0123456789ABCDEF", 32, 64), "secret"),
+                ("", some(capitals, 4, 6) + "7" + some(capitals + "234567", 11, 30), "secret"),
+                ("", some(capitals, 8, 12) + digits(1)[0] + some(capitals, 7, 12), "secret"),
+                (f"{named}={quote}", some("abcdefghijXYZ", 6, 16), "secret"),
+                (f"{named}: {quote}", "-".join(some("abcdefghij", 3, 8) for _ in range(draw.randint(2, 4))), "secret"),
+                (f"{named}: ", some("abcdefghijklm", 6, 14), "secret"),
+                (f"{named.title()}: ", some("abcdefghij", 4, 9).title(), ""),
+                (draw.choice(["key: ", "secret: ", "Key: "]), some("abcdefghij", 2, 9), ""),
                 ("", "".join(digits(16)), "account"),
                 ("", draw.choice(" -").join(digits(4, 4, 4, 4)), "account"),
                 ("", "({}) {}-{}".format(*digits(3, 3, 4)), "phone"),
@@ -239,6 +280,8 @@ def examples(seed: int = 4, n: int = 260) -> list[tuple[str, list[Span]]]:
                 ("", "-".join(["20" + digits(2)[0], "0" + digits(1)[0], "1" + digits(1)[0]]), ""),
                 (draw.choice(["page ", "in ", "No. ", "chapter ", ""]), digits(draw.randint(1, 5))[0], ""),
                 ("", ",".join(digits(2, 3, 3)), ""),
+                ("in 20", "{}, {},{},{}".format(*digits(2, 1, 3, 3)), ""),
+                ("", "-".join(digits(3, 2, 4)), "account"),
                 ("", ":".join(digits(2, 2)), ""),
                 (draw.choice(["A", "W", "x", "mp"]), digits(1)[0], ""),
             ]
@@ -252,7 +295,7 @@ def examples(seed: int = 4, n: int = 260) -> list[tuple[str, list[Span]]]:
             text += before
             if kind:
                 spans.append((kind, len(text), len(text) + len(value)))
-            text += value + draw.choice(['" ', " ", ", ", ".", "### "]) + some("abcdefghij", 2, 7) + " "
+            text += value + draw.choice(['" ', " ", ", ", ". ", "### "]) + some("abcdefghij", 2, 7) + " "
         out.append((text, spans))
     return out
 
@@ -273,19 +316,21 @@ def trained_model(epochs: int = 5, rate: float = 0.3) -> SegmentModel:
 
 
 def learned_spans(text: str, fixed: list[Span], model: SegmentModel) -> list[Span]:
-    """What the random field finds around the digits and @ signs outside the fixed spans."""
+    """What the random field finds outside the fixed spans. It reads the stretches that hold
+    candidates, with NEAR characters and the rest of a word on both sides."""
     used = bytearray(len(text)) if fixed else b""
     for _, start, end in fixed:
         used[start:end] = b"\1" * (end - start)
     regions: list[list[int]] = []
-    for mark in _MARK.finditer(text):
+    for mark in _MARK_OR_ASSIGNMENT.finditer(text):
         at = mark.start()
-        if fixed and used[at]:
+        if fixed and used[at] or mark[0] in ":=" and not assigns_secret(text, at):
             continue
+        last = min(len(text), at + NEAR) if mark[0] in ":=" else at
         if regions and at - regions[-1][1] <= 2 * NEAR:
-            regions[-1][1] = at
+            regions[-1][1] = max(regions[-1][1], last)
         else:
-            regions.append([at, at])
+            regions.append([at, last])
     out = []
     for first, last in regions:
         start, end = max(0, first - NEAR), min(len(text), last + NEAR)
@@ -302,7 +347,8 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     """(id_column, spans) for every row: spans is an array of (kind, start, end, fixed), by kind
     in the order of KINDS, then start. Places are code points, the end exclusive; `fixed` tells
     spans of the fixed patterns from learned ones, which never overlap them. Null texts count as
-    empty, and repeated rows get equal spans.
+    empty, and repeated rows get equal spans. Of a very long text only the stretches with
+    candidates are scored, one after the other.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trained_model())  # a fixed number of weights
 

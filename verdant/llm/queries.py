@@ -42,7 +42,15 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     fixed = F.filter("spans", lambda s: s["fixed"])
     counts = [F.expr(f"size(filter(spans, s -> s.fixed and s.kind = '{k}'))").cast("long").alias(f"n_{k}") for k in KINDS[:4]]
-    return found.select("doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    learned = [F.expr(f"size(filter(spans, s -> s.kind = '{k}'))").cast("long").alias(f"n_{k}") for k in KINDS[4:]]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(listed(fixed), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        *learned,
+        F.size("spans").cast("long").alias("n_spans"),
+    )
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:

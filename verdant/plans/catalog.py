@@ -29,6 +29,7 @@ from verdant.operators import (
     shopping,
     spells,
     timeseries,
+    trial_scores,
     trials,
 )
 from verdant.operators import journey as journey_ops
@@ -45,6 +46,7 @@ from verdant.sources.schemas import read_input, table_path
 from verdant.sources.store import TableStore, input_fingerprint
 from verdant.streaming.activity_merge import announce_extracts, merge_stream
 from verdant.streaming.store_traffic import run_store_traffic
+from verdant.streaming.visit_standing import run_visit_standing
 
 TYPE_COLUMNS = (
     "email",
@@ -533,6 +535,14 @@ def trial_gaps(spark: SparkSession, root: str) -> DataFrame:
 # --- shopping ------------------------------------------------------------------
 
 
+def trial_conversion_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The chance of each running trial to convert, so that outreach goes where it helps."""
+    store = TableStore.for_session(spark)
+    shop = jobs.shop_table(spark, table_path(root, "shop_visits"))
+    judged = store.read_path(store.write(trial_scores.early_trials(types_of(spark, root), shop), "early_trials"))
+    return trial_scores.score_running_trials(judged, trial_scores.fit_conversion(judged))
+
+
 def _outreach(spark: SparkSession, root: str) -> jobs.Outreach:
     return jobs.trial_outreach_job(
         spark, types_of(spark, root), table_path(root, "shop_visits"), table_path(root, "contact_directory")
@@ -690,3 +700,12 @@ def streaming_store_traffic(spark: SparkSession, root: str) -> DataFrame:
     store = TableStore.for_session(spark)
     key = input_fingerprint(spark, [table_path(root, "shop_visits")], {})
     return run_store_traffic(spark, root, "shop_visits.parquet", store, f"store_traffic_{key}")
+
+
+def visit_standing(spark: SparkSession, root: str) -> DataFrame:
+    """Each store visit with the shopper's stage of membership at that moment, from the visit log read as a stream."""
+    store = TableStore.for_session(spark)
+    tables = refreshed(spark, root)
+    timeline = jobs.stage_timeline_table(spark, tables.journey, tables.types, tables.path)
+    key = input_fingerprint(spark, [table_path(root, "shop_visits")], {"history": tables.path})
+    return run_visit_standing(spark, root, "shop_visits.parquet", timeline, store, f"visit_standing_{key}")

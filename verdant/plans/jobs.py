@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 from verdant.functions.rules import AS_OF
 from verdant.functions.sequencing import BUCKET
-from verdant.operators import flows, invoices, payments, population, shopping
+from verdant.operators import flows, invoices, lifecycle, payments, population, shopping
 from verdant.plans.refresh import RefreshTables
 from verdant.sources import ingest
 from verdant.sources.schemas import read_export
@@ -77,6 +77,13 @@ def member_day_table(spark: SparkSession, journey: DataFrame, version: str, stor
     return _cached(store, f"member_days_{fp}", fp, lambda: store.write(population.member_days(journey), f"member_days_{fp}"))
 
 
+def stage_timeline_table(spark: SparkSession, journey: DataFrame, types: DataFrame, version: str, store: TableStore | None = None) -> DataFrame:
+    """Everyone's stages of membership in one history version, written once for later queries."""
+    store = store or TableStore.for_session(spark)
+    fp = hashlib.sha256(f"{version}|stages|{JOB_VERSION}".encode()).hexdigest()[:24]
+    return _cached(store, f"stages_{fp}", fp, lambda: store.write(lifecycle.stage_timeline(journey, types), f"stages_{fp}"))
+
+
 def shop_table(spark: SparkSession, path: str, as_of: datetime = AS_OF, store: TableStore | None = None) -> DataFrame:
     """The store-visit table: keyed rows stamped with the ingest time, partitioned by month."""
     store = store or TableStore.for_session(spark)

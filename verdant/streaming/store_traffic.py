@@ -25,14 +25,19 @@ def visit_facts(visits: DataFrame) -> DataFrame:
     )
 
 
+def visit_stream(spark: SparkSession, source_folder: str, file_glob: str, files_per_batch: int = 1) -> DataFrame:
+    """The visit files matching `file_glob` in `source_folder`, each a file or a folder of part files, as a stream."""
+    # In braces even a plain name is a pattern, which the source lists itself: a single file can't be its base path.
+    source = f"{source_folder.rstrip('/')}/{{{file_glob}}}"
+    schema = spark.read.parquet(source).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+
+
 def run_store_traffic(
     spark: SparkSession, source_folder: str, file_glob: str, store: TableStore, name: str = "store_traffic"
 ) -> DataFrame:
     """Stream the visit files matching `file_glob` in `source_folder`, each a file or a
     folder of part files; returns visits and distinct shoppers by day."""
-    # In braces even a plain name is a pattern, which the source lists itself: a single file can't be its base path.
-    source = f"{source_folder.rstrip('/')}/{{{file_glob}}}"
-    sample = spark.read.parquet(source)
     added = f"{store.root}/{name}/added"
 
     def count_new(batch: DataFrame, batch_id: int) -> None:
@@ -40,7 +45,7 @@ def run_store_traffic(
         counts.write.mode("overwrite").parquet(f"{added}/batch_id={batch_id}")
 
     query = (
-        visit_facts(spark.readStream.schema(sample.schema).option("maxFilesPerTrigger", 1).parquet(source))
+        visit_facts(visit_stream(spark, source_folder, file_glob))
         .dropDuplicates(["visit_date", "email", "visit_ts"])
         .writeStream.foreachBatch(count_new)
         .option("checkpointLocation", f"{store.root}/{name}/_checkpoint")

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from verdant.functions.rules import AS_OF, HISTORY_AS_OF, NEXT_AS_OF
+from verdant.operators.history import merge_status_history, merge_type_history
+from verdant.operators.journey import member_journey
 from verdant.operators.population import daily_member_counts, member_days
 from verdant.plans import catalog
 from verdant.plans.refresh import bootstrap_history, merge_next_extract, process_extract, run_refresh
@@ -45,6 +47,20 @@ def test_seeding_then_merging_each_extract_once(spark, data_dir, store):
         bootstrap_history(spark, update, "production", AS_OF, store=store)
 
 
+@pytest.mark.parametrize("sample", [SAMPLE, "odd"])
+def test_only_changed_members_are_recomputed_and_all_rows_equal_a_full_rebuild(spark, data_dir, store, sample):
+    log, newest = (table_path(str(data_dir / sample), n) for n in ("activity_log", "activity_next"))
+    history = bootstrap_history(spark, log, "production", AS_OF, store=store)
+    version, _ = merge_next_extract(spark, newest, "activity_next", "production", NEXT_AS_OF, store=store)
+    batch = process_extract(spark, newest, "activity_next", NEXT_AS_OF, store=store)
+    types = merge_type_history(history["types"], batch.types)
+    statuses = merge_status_history(history["statuses"], batch.statuses)
+    for name, want in (("types", types), ("statuses", statuses), ("journey", member_journey(types, statuses))):
+        assert rows(store.read_path(f"{version}/{name}"), *want.columns) == rows(want, *want.columns), name
+    changed = store.read_path(f"{version}/changed_members").count()
+    assert 0 < changed < types.select("email").distinct().count() / 2
+
+
 def test_other_reports_leave_the_merged_version_current(spark, data_dir):
     root = str(data_dir / SAMPLE)
     newest = rows(catalog.refresh_published_history(spark, root), "email", "source_seq")

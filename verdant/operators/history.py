@@ -3,9 +3,13 @@ checks that guard publishing a merged history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from verdant.functions.expressions import ts_lit
 from verdant.functions.rules import DEFAULT_RULES, Rules
 from verdant.functions.sequencing import BUCKET
 from verdant.operators.intervals import (
@@ -57,6 +61,35 @@ def merge_status_history(history: DataFrame, batch: DataFrame) -> DataFrame:
     return _merge_intervals(history, batch, STATUS_INTERVAL_COLUMNS).select(*STATUS_INTERVAL_COLUMNS, BUCKET)
 
 
+@dataclass(frozen=True)
+class Extension:
+    """How a later batch extends one interval history."""
+
+    #: Members without rows from here on, in history or batch, keep all their rows.
+    since: datetime
+    #: Where last intervals ended, and where they end now.
+    old_end: datetime
+    new_end: datetime
+
+    def moved_end(self) -> Column:
+        """lead_date of the rows of unchanged members: only their last interval grows."""
+        return F.when(F.col("lead_date") == ts_lit(self.old_end), ts_lit(self.new_end)).otherwise(F.col("lead_date"))
+
+
+def extension(history: DataFrame, batch: DataFrame) -> Extension | None:
+    """None if the batch is not later than all of history, or either is empty: everyone's rows may change then."""
+    old_end = history.agg(F.max("ingest_date")).first()[0]
+    first, new_end = batch.agg(F.min("start_dt"), F.max("ingest_date")).first()
+    if old_end is None or new_end is None or new_end <= old_end:
+        return None
+    return Extension(min(first, old_end), old_end, new_end)
+
+
+def changed_members(history: DataFrame, batch: DataFrame, since: datetime) -> DataFrame:
+    """Members with rows that a batch replaces or adds; the list grows with the batch, not with history."""
+    return history.filter(F.col("start_dt") >= ts_lit(since)).select("email").union(batch.select("email")).distinct()
+
+
 RAW_COLUMNS = ("source_seq", "email", "target_name", "activity_type", "subject", "activity_ts", "activity_status")
 
 

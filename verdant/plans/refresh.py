@@ -15,12 +15,14 @@ import hashlib
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from verdant.functions.rules import AS_OF, DEFAULT_RULES, HISTORY_AS_OF, Rules
 from verdant.functions.sequencing import BUCKET
+from verdant.functions.sizing import broadcast_if_small
 from verdant.operators import cleaning, intervals
-from verdant.operators.history import merge_status_history, merge_type_history, promotion_gates
+from verdant.operators.history import changed_members, extension, merge_status_history, merge_type_history, promotion_gates
 from verdant.operators.journey import member_journey
 from verdant.sources import ingest
 from verdant.sources.schemas import read_export
@@ -114,18 +116,42 @@ def process_extract(
     return ExtractTables(store, version)
 
 
-def _merge(store: TableStore, merged: str, history: tuple[DataFrame, DataFrame], batch: ExtractTables, rules: Rules) -> str:
+def _merge(
+    store: TableStore, merged: str, history: tuple[DataFrame, DataFrame], batch: ExtractTables, rules: Rules, journey: DataFrame | None = None
+) -> str:
     """Merge a batch into plan and status history, check the gates and build the journey; returns the version's folder.
 
-    It is kept under the name `merged`, where a rerun finds it and a blocked one can be reviewed."""
+    It is kept under the name `merged`, where a rerun finds it and a blocked one can be reviewed. Given the
+    journey of that history, a later batch recomputes only the members that it changes: the others' rows are
+    copied, and their last intervals end at the new run time."""
     version = store.new_version(merged)
-    types = store.read_path(store.write_part(merge_type_history(history[0], batch.types, rules), version, "types"))
-    statuses = store.read_path(store.write_part(merge_status_history(history[1], batch.statuses), version, "statuses"))
+    batches = (batch.types, batch.statuses)
+    extensions = [extension(h, b) for h, b in zip(history, batches, strict=True)] if journey is not None else [None]
+    if None in extensions:
+        types = store.read_path(store.write_part(merge_type_history(history[0], batch.types, rules), version, "types"))
+        statuses = store.read_path(store.write_part(merge_status_history(history[1], batch.statuses), version, "statuses"))
+        store.write_part(member_journey(types, statuses, rules), version, "journey")
+    else:
+        lists = [changed_members(h, b, e.since) for h, b, e in zip(history, batches, extensions, strict=True)]
+        changed = store.read_path(store.write_part(lists[0].union(lists[1]).distinct(), version, "changed_members"))
+        listed = broadcast_if_small(changed)
+
+        def of_changed(rows: DataFrame) -> DataFrame:
+            return rows.join(listed, "email", "left_semi")
+
+        def copied(rows: DataFrame, lead_date: Column, recomputed: DataFrame) -> DataFrame:
+            return rows.join(listed, "email", "left_anti").withColumn("lead_date", lead_date).unionByName(recomputed)
+
+        plan_end, status_end = (e.moved_end() for e in extensions)
+        recomputed = merge_type_history(of_changed(history[0]), batch.types, rules), merge_status_history(of_changed(history[1]), batch.statuses)
+        types = store.read_path(store.write_part(copied(history[0], plan_end, recomputed[0]), version, "types"))
+        statuses = store.read_path(store.write_part(copied(history[1], status_end, recomputed[1]), version, "statuses"))
+        journey_end = F.when(F.col("activity").isin(list(rules.full)), plan_end).otherwise(status_end)
+        store.write_part(copied(journey, journey_end, member_journey(of_changed(types), of_changed(statuses), rules)), version, "journey")
     gates = promotion_gates("types", history[0], types, batch.types).unionByName(
         promotion_gates("statuses", history[1], statuses, None)
     )
     store.write_part(gates.coalesce(1), version, "gates")
-    store.write_part(member_journey(types, statuses, rules), version, "journey")
     return store.publish(merged, version, merged).path
 
 
@@ -214,6 +240,6 @@ def merge_next_extract(
         version = done.path
     else:
         batch = process_extract(spark, path, kind, as_of, rules, store)
-        history = tuple(store.read_path(f"{current.path}/{name}") for name in SEEDED[:2])
-        version = _merge(store, merged, history, batch, rules)
+        *history, journey = (store.read_path(f"{current.path}/{name}") for name in SEEDED)
+        version = _merge(store, merged, tuple(history), batch, rules, journey)
     return version, _publish_if_sound(store, production, fp, version)

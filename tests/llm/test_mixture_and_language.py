@@ -3,7 +3,7 @@ import random
 import numpy as np
 from corpus import documents, odd_texts
 
-from verdant.llm.language import identify_languages, page_evidence, visible_text
+from verdant.llm.language import fit_text_model, identify_languages, page_evidence, visible_text
 from verdant.llm.mixture import count_terms, fit_topics, mix, quotas, rake
 from verdant.llm.queries import MIXTURE_POWER
 
@@ -133,6 +133,21 @@ def test_languages_come_from_the_rows_and_others_are_told_apart(spark):
     assert {(r.id, r.language) for r in found} == {(k, lang or "other") for k, _, lang, _ in rows}
 
 
+def test_rarely_declared_codes_are_no_languages(spark):
+    """Texts in two invented languages, made up for the test; some declare a mistyped code."""
+    draw = random.Random(6)
+    words = {"it": ["zione", "gli", "perch", "aggio"], "pl": ["szcz", "owy", "nie", "rzek"]}
+    rows = []
+    for k in range(200):
+        lang = "it" if k % 2 else "pl"
+        rows.append((k, " ".join(draw.choices(words[lang], k=40)), {7: "ti", 8: "lp"}.get(k, lang), "web"))
+    rows += rows[:3]  # repeated rows
+    table = spark.createDataFrame(rows, "id long, text string, declared string, host string")
+    assert fit_text_model(table, least_share=0.01).languages == ["it", "pl", "other"]
+    found = identify_languages(table, least_share=0.01).collect()
+    assert len(found) == 203 and all(r.language == ("it" if r.id % 2 else "pl") for r in found)
+
+
 def test_no_pages(spark):
     assert identify_languages(page_evidence(pages(spark).limit(0)), ["de", "fr"]).collect() == []
 

@@ -4,7 +4,7 @@ Three sources are combined by Bayes' rule: how likely the text is in each langua
 the page's markup declares, and what other pages of the same host are written in. Host
 priors are smoothed towards those of the host's domain, these towards the address suffix,
 and these towards the whole corpus, all from grouped sums. A page never counts for itself.
-The languages are those that the corpus declares; a text that fits none of them is in OTHER.
+The languages are those that a fair share of the corpus declares; a text that fits none of them is in OTHER.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ MOST_EVIDENCE = 60
 SMOOTHING = 10.0
 #: The language of texts that fit no known one.
 OTHER = "other"
+#: A code that fewer of the declaring rows name is taken for a typing error, so the model and the
+#: beliefs stored with each page have a bounded size however many codes are declared.
+LEAST_SHARE = 1e-4
 
 _HIDDEN = re.compile(r"(?is)<(script|style|noscript)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^<>]*>")
 
@@ -54,10 +57,12 @@ class TextModel:
     weight: np.ndarray
 
 
-def fit_text_model(rows: DataFrame, languages: list[str] | None = None, sample_rows: int = 800) -> TextModel:
+def fit_text_model(
+    rows: DataFrame, languages: list[str] | None = None, sample_rows: int = 800, least_share: float = LEAST_SHARE
+) -> TextModel:
     """N-gram probabilities from about `sample_rows` rows (id, text, declared) of each language.
 
-    Without `languages`, all that rows with letters declare are known. OTHER has a background
+    Without `languages`, all are known that at least `least_share` of the declaring rows with letters name. OTHER has a background
     model, half the mean of all languages and half any n-gram alike. Each language is smoothed
     towards it, so what a language has never seen fits OTHER better.
     """
@@ -65,6 +70,10 @@ def fit_text_model(rows: DataFrame, languages: list[str] | None = None, sample_r
     if languages is not None:
         telling = telling.where(F.col("declared").isin(languages))
     n_rows = {row["declared"]: row["count"] for row in telling.groupBy("declared").count().collect()}  # two letters each
+    if languages is None:
+        least = least_share * sum(n_rows.values())
+        n_rows = {code: n for code, n in n_rows.items() if n >= least}
+        telling = telling.where(F.col("declared").isin(list(n_rows)))
     known = sorted(n_rows) if languages is None else languages
     counts = np.zeros((len(known), N_GRAMS))
     if n_rows:
@@ -109,12 +118,15 @@ def host_sums(evidence: DataFrame, languages: list[str]) -> DataFrame:
     return written(joined.select("host", "host_sums", "domain_sums", "suffix_sums"), "host-sums")
 
 
-def identify_languages(rows: DataFrame, languages: list[str] | None = None, sample_rows: int = 800) -> DataFrame:
+def identify_languages(
+    rows: DataFrame, languages: list[str] | None = None, sample_rows: int = 800, least_share: float = LEAST_SHARE
+) -> DataFrame:
     """Find the language of each row of (id, text, declared, host).
 
     Returns (id, language, probability, text_language) for every row; text_language is what
     the text alone says, null without letters. `declared` may be null or any string; what
-    begins with a code of two letters counts, if it is one of `languages` where these are given.
+    begins with a code of two letters counts, if it is one of `languages` or, where these are not
+    given, if at least `least_share` of the declaring rows name it.
     A text that fits no known language is in OTHER. Null hosts are one host. Without any text the declared language and the
     host decide. Repeated rows get equal results.
     """
@@ -124,7 +136,7 @@ def identify_languages(rows: DataFrame, languages: list[str] | None = None, samp
         F.nullif(F.regexp_extract(F.lower("declared"), "^[a-z]{2}(?![a-z])", 0), F.lit("")).alias("declared"),
         F.coalesce(F.lower("host"), F.lit("")).alias("host"),
     )
-    fitted = fit_text_model(rows, languages, sample_rows)
+    fitted = fit_text_model(rows, languages, sample_rows, least_share)
     languages, known = fitted.languages, fitted.languages[:-1]
     model = rows.sparkSession.sparkContext.broadcast(fitted)  # a fixed size for each language
 

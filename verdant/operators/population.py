@@ -20,6 +20,7 @@ from verdant.functions.expressions import (
     date_lit,
     first_covered_day,
     last_covered_day,
+    month_ends_between,
     year_month,
 )
 from verdant.functions.rules import ACTIVE, AS_OF, CALENDAR_START, REVOKED, TEMPORARY
@@ -58,6 +59,21 @@ def covered_days(journey: DataFrame) -> DataFrame:
     )
 
 
+def month_end_rows(journey: DataFrame, lo: date, hi: date, facts: Sequence[Column], also: Sequence[Column] = ()) -> DataFrame:
+    """(email, *also, month_end, *facts) for each month end in [lo, hi] that a journey row covers.
+
+    `facts` are taken from the row, `also` aggregates all rows of the member. Rows meet by member as
+    distinct spans of month ends before these are listed, so a row for each month is never moved, and
+    grouping the result by member and month moves nothing either."""
+    first = F.last_day(F.greatest(first_covered_day("start_dt"), date_lit(lo)))
+    last = F.date_sub(F.trunc(F.date_add(F.least(last_covered_day("lead_date"), date_lit(hi)), 1), "month"), 1)
+    span = F.when(first <= last, F.struct(first.alias("first"), last.alias("last"), F.struct(*facts).alias("facts")))
+    members = journey.groupBy("email").agg(F.collect_set(span).alias("_spans"), *also)
+    spans = members.withColumn("_span", F.explode("_spans")).drop("_spans")
+    listed = spans.withColumn("month_end", F.explode(month_ends_between(F.col("_span.first"), F.col("_span.last"))))
+    return listed.select("*", "_span.facts.*").drop("_span")
+
+
 def daily_counts(
     journey: DataFrame,
     measures: Mapping[str, Column],

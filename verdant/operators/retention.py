@@ -30,7 +30,7 @@ from verdant.functions.rules import (
     WINBACK_SERIES_INACTIVE,
 )
 from verdant.functions.sequencing import BUCKET, key_aggregates, next_anchor_after
-from verdant.operators.population import calendar_end, covered_days, daily_counts
+from verdant.operators.population import calendar_end, daily_counts, month_end_rows
 
 CHURN_CATEGORIES = ("active throughout", "churners", "irrelevant")
 
@@ -85,28 +85,37 @@ def monthly_churn_rate(journey: DataFrame, first: date, last: date) -> DataFrame
     row at all then or later. Changing plan is not churn; a member active in two plans counts in both.
     """
     before = first.replace(day=1) - timedelta(days=1)
-    rows = covered_days(journey).select(
-        "email",
-        "mem_type",
+    facts = [
+        F.col("mem_type").alias("plan"),
         F.col("activity_calc").isin(list(ACTIVE)).alias("active"),
         F.col("activity_calc").isin(list(INACTIVE)).alias("inactive"),
-        F.greatest("first_day", date_lit(before)).alias("lo"),
-        F.least("last_day", date_lit(last)).alias("hi"),
-    )
-    months = F.transform(F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("interval 1 month")), F.last_day)
-    at_end = rows.filter("lo <= hi").withColumn("day", F.explode(months)).filter("day between lo and hi")
-    was_active = at_end.filter(F.col("active") & (F.col("day") < date_lit(last))).select(
-        "email", F.col("mem_type").alias("plan"), F.last_day(F.add_months("day", 1)).alias("month_end")
+    ]
+    at_end = month_end_rows(journey, before, last, facts, [F.max("start_dt").alias("latest")])
+    # A row tells the member's state at its month end, and the plan that they may be lost from by the next one.
+    none, following = F.lit(None), F.last_day(F.add_months("month_end", 1))
+    sides = F.inline(
+        F.array(
+            F.struct("month_end", "active", "inactive", none.cast("struct<plan:string>").alias("was_in")),
+            F.struct(
+                following.alias("month_end"),
+                none.cast("boolean").alias("active"),
+                none.cast("boolean").alias("inactive"),
+                F.when(F.col("active"), F.struct("plan")).alias("was_in"),
+            ),
+        )
     )
-    state = at_end.groupBy("email", F.col("day").alias("month_end")).agg(
-        F.bool_or("active").alias("active"), F.bool_or("inactive").alias("inactive")
+    months = at_end.select("email", "latest", sides).filter(F.col("month_end") <= date_lit(last))
+    state = months.groupBy("email", "month_end").agg(
+        F.max("latest").alias("latest"),
+        F.bool_or("active").alias("active"),
+        F.bool_or("inactive").alias("inactive"),
+        F.collect_set("was_in").alias("was_in"),
     )
-    latest = journey.groupBy("email").agg(F.max("start_dt").alias("latest"))
     gone = F.col("active").isNull() & (F.col("latest") <= F.col("month_end").cast("timestamp_ntz"))
     lost = ~F.coalesce("active", F.lit(False)) & (F.coalesce("inactive", F.lit(False)) | gone)
-    members = was_active.distinct().join(state, ["email", "month_end"], "left").join(latest, "email")
-    counts = members.groupBy("month_end", "plan").agg(
-        F.count(F.lit(1)).alias("active_before"), F.count_if(lost).alias("churners")
+    members = state.select("month_end", lost.alias("lost"), F.explode("was_in").alias("_in"))
+    counts = members.groupBy("month_end", F.col("_in.plan").alias("plan")).agg(
+        F.count(F.lit(1)).alias("active_before"), F.count_if("lost").alias("churners")
     )
     return counts.withColumn("churn_rate", F.col("churners") / F.col("active_before"))
 

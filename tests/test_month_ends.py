@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+from verdant.operators.flows import member_transitions, month_ends
 from verdant.operators.retention import monthly_churn_rate
 
 ROWS = [
@@ -31,3 +32,19 @@ def test_churn_is_counted_without_shipping_member_months(spark):
         (date(2024, 3, 31), "beet", 2, 1, 0.5),  # b comes back later, c doesn't
         (date(2024, 4, 30), "apple", 1, 1, 1.0),
     ]
+
+
+def test_member_transitions_without_shipping_member_months(spark):
+    types = spark.createDataFrame(
+        [("a", (datetime(2023, 12, 1), "2 mo trial")), ("b", None)], "email string, latest_trial struct<start_dt:timestamp_ntz,type_clean:string>"
+    )
+    rows = member_transitions(spark.createDataFrame(ROWS, COLUMNS), types, month_ends("2024-02", "2024-04"))
+    assert "Broadcast" not in plan_of(rows)
+    trial = (datetime(2023, 12, 1), "2 mo trial")
+    assert sorted(tuple(r) for r in rows.collect()) == [
+        (date(2024, 2, 29), "a", "initial enrollment", "initial enrollment", *trial),
+        (date(2024, 2, 29), "b", "winback", "None", None, None),
+        (date(2024, 2, 29), "c", "winback", "None", None, None),
+        (date(2024, 3, 31), "a", "initial enrollment", "initial enrollment", *trial),
+        (date(2024, 4, 30), "a", "cancelled", "initial enrollment", *trial),
+    ]

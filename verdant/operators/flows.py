@@ -1,10 +1,9 @@
 """Month-end state transitions and the account-flow totals built on them.
 
 A member's state at a month end is the activity of every journey row covering
-that day. Rows are exploded only to the month ends they cover (a few per row),
-de-duplicated per (member, day, state), and each month end is paired with the
-previous one by an equi-join on (member, previous month end), so no step pairs
-rows across months and a member's pairs are bounded by their distinct states.
+that day. Each state counts at its own month end and as the previous state of
+the next one, and the two meet in one grouping by member and month, so no step
+pairs rows across months and a member's pairs are bounded by their distinct states.
 """
 
 from __future__ import annotations
@@ -15,9 +14,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from verdant.functions.expressions import date_lit, first_covered_day, last_covered_day, month_ends_between
+from verdant.functions.expressions import date_lit, first_covered_day, last_covered_day
 from verdant.functions.rules import AS_OF, BALANCE_PAIRS, BALANCES, BUCKET_WORDS, FULL
 from verdant.functions.sizing import broadcast_if_small
+from verdant.operators.population import month_end_rows
 
 NONE_STATE = "None"
 
@@ -53,39 +53,23 @@ def _previous_end(d: date) -> date:
     return date.fromordinal(date(d.year, d.month, 1).toordinal() - 1)
 
 
-def month_end_states(journey: DataFrame, lo: date, hi: date) -> DataFrame:
-    """Distinct (email, month_end, state) for month ends in [lo, hi] covered by a row."""
-    spans = journey.select(
-        "email",
-        "activity_calc",
-        F.greatest(first_covered_day("start_dt"), date_lit(lo)).alias("_lo"),
-        F.least(last_covered_day("lead_date"), date_lit(hi)).alias("_hi"),
-    )
-    return spans.select(
-        "email", F.col("activity_calc").alias("state"), F.explode(month_ends_between(F.col("_lo"), F.col("_hi"))).alias("month_end")
-    ).distinct()
-
-
 def member_transitions_rows(journey: DataFrame, ends: Sequence[date]) -> DataFrame:
     """One row per (current_month, email, current state, previous state); a member
     with no state at the previous month end gets the previous state 'None'."""
     lo, hi = _previous_end(min(ends)), max(ends)
-    states = month_end_states(journey, lo, hi)
-    current = states.filter(F.col("month_end") >= date_lit(min(ends))).select(
-        "email",
-        F.col("month_end").alias("current_month"),
-        F.col("state").alias("curr_activity_calc"),
-        F.last_day(F.add_months("month_end", -1)).alias("_prev_end"),
-    )
-    previous = states.select(
-        "email", F.col("month_end").alias("_prev_end"), F.col("state").alias("prev_activity_calc")
-    )
-    return current.join(previous, ["email", "_prev_end"], "left").select(
-        "current_month",
-        "email",
-        "curr_activity_calc",
-        F.coalesce("prev_activity_calc", F.lit(NONE_STATE)).alias("prev_activity_calc"),
+    states = month_end_rows(journey, lo, hi, [F.col("activity_calc").alias("state")])
+    none, following = F.lit(None).cast("string"), F.last_day(F.add_months("month_end", 1))
+    sides = F.inline(
+        F.array(
+            F.struct(F.col("month_end").alias("current_month"), F.col("state").alias("curr"), none.alias("prev")),
+            F.struct(following.alias("current_month"), none.alias("curr"), F.col("state").alias("prev")),
+        )
     )
+    months = states.select("email", sides).filter(F.col("current_month").between(date_lit(min(ends)), date_lit(hi)))
+    paired = months.groupBy("current_month", "email").agg(F.collect_set("curr").alias("curr"), F.collect_set("prev").alias("prev"))
+    return paired.select("current_month", "email", F.explode("curr").alias("curr_activity_calc"), "prev").select(
+        "current_month", "email", "curr_activity_calc", F.explode_outer("prev").alias("prev_activity_calc")
+    ).fillna(NONE_STATE, ["prev_activity_calc"])
 
 
 def state_transitions(journey: DataFrame, ends: Sequence[date]) -> DataFrame:
@@ -93,7 +77,7 @@ def state_transitions(journey: DataFrame, ends: Sequence[date]) -> DataFrame:
     return (
         member_transitions_rows(journey, ends)
         .groupBy("current_month", "curr_activity_calc", "prev_activity_calc")
-        .agg(F.count_distinct("email").alias("unq_email"))
+        .agg(F.count("email").alias("unq_email"))
     )
 
 
@@ -179,9 +163,9 @@ def bucket_comparison(journey: DataFrame, d1: date, d2: date) -> DataFrame:
 
 def member_transitions(journey: DataFrame, types: DataFrame, ends: Sequence[date]) -> DataFrame:
     """Member-level month-end transitions with each member's latest trial."""
-    trials = types.groupBy("email").agg(F.max("latest_trial").alias("lt"))
-    rows = member_transitions_rows(journey, ends).distinct()
-    return rows.join(trials, "email", "left").select(
+    # Both sides are grouped by member already, and a member's months outnumber what Spark expects of them.
+    trials = types.groupBy("email").agg(F.max("latest_trial").alias("lt")).hint("shuffle_hash")
+    return member_transitions_rows(journey, ends).join(trials, "email", "left").select(
         "current_month",
         "email",
         "curr_activity_calc",

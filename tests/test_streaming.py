@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -67,6 +68,15 @@ def test_store_traffic_reads_a_file_a_folder_and_a_pattern(spark, data_dir, tmp_
         assert {r.visit_date: (r.visits, r.shoppers) for r in got} == want
 
 
+def test_store_traffic_takes_many_small_files_in_one_batch(spark, tmp_path):
+    for k in range(5):
+        _write_visits(spark, [(k, "Ann", "ann@example.org", "Store Visit", "Shopping", datetime(2024, 3, 1, k), "Completed")], tmp_path / f"visits_{k}.parquet")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-store-"))
+    got = run_store_traffic(spark, str(tmp_path), "visits_*.parquet", store, "traffic").collect()
+    assert [tuple(r) for r in got] == [(datetime(2024, 3, 1).date(), 5, 1)]
+    assert len(list(Path(store.root, "traffic/added").glob("batch_id=*"))) == 1
+
+
 def test_activity_merge_stream_equals_batch_merge_and_resumes(spark, data_dir):
     root = str(data_dir / "sf0.001")
     store = TableStore(spark, tempfile.mkdtemp(prefix="run-store-"))

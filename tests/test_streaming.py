@@ -75,6 +75,8 @@ def test_store_traffic_takes_many_small_files_in_one_batch(spark, tmp_path):
     got = run_store_traffic(spark, str(tmp_path), "visits_*.parquet", store, "traffic").collect()
     assert [tuple(r) for r in got] == [(datetime(2024, 3, 1).date(), 5, 1)]
     assert len(list(Path(store.root, "traffic/added").glob("batch_id=*"))) == 1
+    state = Path(store.root, "traffic/_checkpoint/state")
+    assert list(state.rglob("*.zip")) and not list(state.rglob("*.delta"))  # kept on disk, not in the heap
 
 
 def test_activity_merge_stream_equals_batch_merge_and_resumes(spark, data_dir):

@@ -13,11 +13,20 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from verdant.functions.sequencing import BUCKET, carry_last_anchor, key_aggregates, next_anchor_after, ordered_within
-
-
-@pytest.fixture(scope="module")
-def events(spark):
+from verdant.functions.sequencing import (
+    BUCKET,
+    busy_members,
+    carry_last_anchor,
+    key_aggregates,
+    next_anchor_after,
+    ordered_within,
+    split_alike,
+    split_busy,
+)
+
+
+@pytest.fixture(scope="module", params=["all split by month", "the hot member split by day"])
+def events(spark, request):
     rows = []
     seq = 0
     base = datetime(2021, 1, 1, 8, 0)
@@ -29,6 +38,8 @@ def events(spark):
     for k in range(4):
         rows.append(("month@example.org", 20_000 + k, datetime(2023, 5, 1 + k, 12, 0), k == 2))
     df = spark.createDataFrame(rows, "email string, source_seq long, ts timestamp_ntz, flag boolean")
+    if request.param == "the hot member split by day":
+        return split_busy(df, "ts", ["hot@example.org"])
     return df.withColumn(BUCKET, F.trunc(F.to_date("ts"), "month"))
 
 
@@ -86,3 +97,24 @@ def test_key_aggregates_attach_whole_member_values(events):
     )
     cols = ["email", "source_seq", "first_seq", "flags"]
     assert _collect(got, cols) == _collect(want, cols)
+
+
+def test_only_members_with_a_large_share_of_rows_are_split(spark):
+    rows = spark.range(3000).select(F.when(F.col("id") < 1500, "desk").otherwise(F.concat(F.lit("m"), F.col("id") % 100)).alias("email"))
+    assert busy_members(rows) == ["desk"]
+
+
+def test_a_member_split_in_one_table_is_split_in_all(events):
+    first, second = split_alike("ts", split_busy(events, "ts", ["hot@example.org"]), split_busy(events, "ts", []))
+    assert _collect(first, ["source_seq", BUCKET]) == _collect(second, ["source_seq", BUCKET])
+
+
+def test_rows_partitioned_by_member_are_not_shuffled_again(spark, events, tmp_path):
+    split_busy(events, "ts", ["hot@example.org"]).write.parquet(str(tmp_path / "events"))
+    rows = spark.read.parquet(str(tmp_path / "events")).repartition("email", BUCKET)
+    once = ordered_within(rows, ["email"], ["ts", "source_seq"], number="n")
+    twice = ordered_within(once, ["email"], ["ts", "source_seq"], leads={"next_ts": "ts"})
+    plan = twice._jdf.queryExecution().executedPlan().toString()
+    # Every other exchange is of the split members' rows alone.
+    whole = [line for line in plan.splitlines() if "FileScan" in line and "PushedFilters" in line and "Not(EqualTo(month_bucket" not in line]
+    assert len(whole) == 1

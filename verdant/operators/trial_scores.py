@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdant.functions.expressions import date_lit, epoch_micros, month_start, ts_lit
+from verdant.functions.expressions import date_lit, epoch_micros, ts_lit
 from verdant.functions.rules import AS_OF, DEFAULT_RULES, VISITS_START, Rules
 from verdant.functions.sequencing import BUCKET, carry_last_anchor, next_anchor_after, ordered_within
 
@@ -30,7 +30,7 @@ def _with_early_trips(trials: DataFrame, visits: DataFrame, days: int) -> DataFr
     Visits are numbered once; a trial reads the number reached before it starts and the one at the
     end of its first days, so a busy member's trials are never paired with all of their visits."""
     times = visits.join(trials.select("email").distinct(), "email", "left_semi").select("email", F.col("visit_ts").alias("at")).distinct()
-    numbered = ordered_within(times.withColumn(BUCKET, month_start("at")), ["email"], ["at"], number="reached", number_base=1)
+    numbered = ordered_within(times.withColumn(BUCKET, F.to_date("at")), ["email"], ["at"], number="reached", number_base=1)
     looks = F.explode(
         F.array(
             F.struct(F.col("start_dt").alias("at"), F.lit(0).alias("turn"), F.lit(-1).alias("sign")),
@@ -38,7 +38,7 @@ def _with_early_trips(trials: DataFrame, visits: DataFrame, days: int) -> DataFr
         )
     )
     asked = trials.select(F.struct(*TRIAL_COLUMNS).alias("trial"), looks.alias("look")).select(
-        "trial", "trial.email", "look.*", month_start("look.at").alias(BUCKET), F.lit(False).alias("is_visit")
+        "trial", "trial.email", "look.*", F.to_date("look.at").alias(BUCKET), F.lit(False).alias("is_visit")
     )
     rows = numbered.withColumns({"turn": F.lit(1), "is_visit": F.lit(True)}).unionByName(asked, allowMissingColumns=True)
     seen = carry_last_anchor(rows, ["email"], ["at", "turn"], "is_visit", ["reached"], "last").filter(~F.col("is_visit"))

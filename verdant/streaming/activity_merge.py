@@ -19,6 +19,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from verdant.functions.rules import DEFAULT_RULES, Rules
+from verdant.functions.sequencing import split_alike
 from verdant.operators.history import merge_type_history
 from verdant.plans.refresh import process_extract
 from verdant.sources.store import TableStore
@@ -57,7 +58,7 @@ def merge_stream(
                 raise RuntimeError(f"extract {m['seq']} arrived before extract {last + 1}")
             as_of = datetime.fromisoformat(m["as_of"])
             extract = process_extract(spark, m["path"], m["kind"], as_of, rules, store)
-            merged = extract.types if last < 0 else merge_type_history(store.read(table), extract.types, rules)
+            merged = extract.types if last < 0 else merge_type_history(*split_alike("start_dt", store.read(table), extract.types), rules)
             store.publish(table, store.write(merged, table), f"seq-{m['seq']}")
 
     query = (

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.functions.expressions import month_start
 from verdant.functions.sequencing import BUCKET, carry_last_anchor
 from verdant.sources.ingest import clean_shop_log
 from verdant.sources.store import TableStore
@@ -27,7 +26,7 @@ def stage_at_visits(visits: DataFrame, timeline: DataFrame) -> DataFrame:
     known = timeline.join(visits.select("email").distinct(), "email", "left_semi")
     pieces = known.select("email", F.col("since").alias("at"), F.lit(0).alias("turn"), F.lit(True).alias("begins"), "stage")
     looks = visits.select("email", F.col("visit_ts").alias("at"), F.lit(1).alias("turn"), F.lit(False).alias("begins"), "source_seq")
-    rows = pieces.unionByName(looks, allowMissingColumns=True).withColumn(BUCKET, month_start("at"))
+    rows = pieces.unionByName(looks, allowMissingColumns=True).withColumn(BUCKET, F.to_date("at"))
     held = carry_last_anchor(rows, ["email"], ["at", "turn"], "begins", ["stage"], "held")
     return held.filter(~F.col("begins")).select("source_seq", "email", F.col("at").alias("visit_ts"), F.col("held.stage").alias("stage"))
 

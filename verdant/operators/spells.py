@@ -11,9 +11,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.functions.expressions import month_start, ts_lit, whole_days_between
+from verdant.functions.expressions import ts_lit, whole_days_between
 from verdant.functions.rules import ACTIVE, AS_OF
-from verdant.functions.sequencing import BUCKET, carry_last_anchor, ordered_within
+from verdant.functions.sequencing import BUCKET, bucket_at, carry_last_anchor, ordered_within
 
 ORDER = ("start_dt", "source_seq")
 
@@ -32,10 +32,10 @@ def membership_spells(journey: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
 
     first = F.when((F.col("row_num") == 1) & active, change(*ORDER, "activity_calc", F.lit(True)))
     then = F.when(F.col("next_start").isNotNull() & (active != next_active), change("next_start", "next_seq", "next_state", next_active))
-    changes = rows.select("email", F.explode(F.array_compact(F.array(first, then))).alias("c")).select("email", "c.*")
+    changes = rows.select("email", BUCKET, F.explode(F.array_compact(F.array(first, then))).alias("c")).select("email", BUCKET, "c.*")
     # Openings and closings alternate, so each opening is ended by the change after it.
     numbered = ordered_within(
-        changes.withColumn(BUCKET, month_start("start_dt")),
+        changes.withColumn(BUCKET, bucket_at("start_dt")),
         ["email"],
         ORDER,
         number="_change",

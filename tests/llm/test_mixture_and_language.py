@@ -4,7 +4,7 @@ import numpy as np
 from corpus import documents, odd_texts
 
 from verdant.llm.language import fit_text_model, identify_languages, page_evidence, visible_text
-from verdant.llm.mixture import count_terms, fit_topics, mix, quotas, rake
+from verdant.llm.mixture import TermOfWord, count_terms, fit_topics, mix, quotas, rake, term
 from verdant.llm.queries import MIXTURE_POWER
 
 
@@ -13,6 +13,13 @@ def kept_tokens(rows, margin):
     return rows.groupby(margin, dropna=False)[["n_tokens", "sampled"]].sum()
 
 
+def test_a_worker_remembers_few_words():
+    terms = TermOfWord()
+    words = [b"word%d" % k for k in range(120_000)]
+    assert [terms[w] for w in words] == [term(w) for w in words]
+    assert len(terms) <= 50_000
+
+
 def test_quotas_keep_scarce_values_whole():
     assert np.allclose(quotas(np.array([900.0, 100.0]), 0.5, 400), [300, 100])
     assert np.allclose(quotas(np.array([900.0, 400.0, 1.0]), 0.5, 501), [300, 200, 1])

@@ -39,10 +39,14 @@ def term(word: bytes) -> int:
 
 
 class TermOfWord(dict):
-    """The hashed term of each word, found when a worker first meets the word."""
+    """The hashed term of each word, found when a worker first meets the word.
+
+    A worker keeps this while it does other work, so it holds common words and few others."""
+
+    MOST = 50_000
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= self.MOST:
             self.clear()
         self[word] = term(word)
         return self[word]

@@ -70,6 +70,14 @@ def test_states_and_texts_of_plan_rows(spark):
     assert got["ed", 6].activity_calc == "initial enrollment" and got["ed", 6].lead_date == day(5, 1)
 
 
+def test_plan_and_status_rows_are_shuffled_by_member_together(spark):
+    types = [("ann", 1, "Carrot Plan - Status: New_0", "carrot", day(1, 1), day(6, 1))]
+    statuses = [("ann", 2, "Status changed from Active to General Leave_0", "general leave", day(3, 1), day(4, 1))]
+    plan = member_journey(intervals(spark, types), intervals(spark, statuses))._jdf.queryExecution().executedPlan().toString()
+    # One shuffle of all rows; the others move summaries of the members who are split.
+    assert plan.count("Exchange hashpartitioning(email") == 10, plan
+
+
 def test_changes_between_two_journeys(spark):
     schema = "email string, start_dt timestamp_ntz, lead_date timestamp_ntz, mem_type string, activity_calc string"
     old_end, new_end = day(8, 2), day(9, 2)

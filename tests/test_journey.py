@@ -101,3 +101,4 @@ def test_changes_between_two_journeys(spark):
         ("bo", day(8, 10), "None", "added"),
         ("di", day(1, 1), "2024-02-01 00:00:00", "removed"),
     ]
+    assert "SortAggregate" not in changes._jdf.queryExecution().executedPlan().toString()

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from verdant.operators.shopping import approx_monthly_shoppers
+from verdant.sources.ingest import ingest_counts
 from verdant.sources.store import TableStore
 
 
@@ -48,3 +49,22 @@ def test_store_versions_publish_and_find(spark):
     reopened = TableStore(spark, store.root)
     assert [c.version for c in reopened.commits("t")] == [0, 1]
     assert reopened.read("t").count() == 5
+
+
+def test_partitioned_tables_are_computed_once(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-store-"))
+    computed = spark.sparkContext.accumulator(0)
+
+    def month(number: int) -> int:
+        computed.add(1)
+        return number % 12
+
+    rows = spark.range(600).withColumn("month", F.udf(month, "int")("id"))
+    written = store.read_path(store.write(rows, "t", partition_by=["month"], cluster_by=["id"]))
+    assert computed.value == 600
+    assert written.groupBy("month").count().filter("count = 50").count() == 12
+
+
+def test_ingest_counts_come_from_the_written_tables(spark):
+    counts = ingest_counts(spark.range(7), spark.range(5), spark.range(2)).collect()
+    assert [r.asDict() for r in counts] == [{"input_rows": 7, "kept_rows": 5, "rejected_rows": 2}]

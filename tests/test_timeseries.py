@@ -7,6 +7,7 @@ from datetime import date, datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from verdant.operators.timeseries import (
     decompose_active_series,
@@ -91,3 +92,11 @@ def test_strength_of_a_constant_series_is_null_not_an_error(spark):
     )
     strength = series_strength(decompose_active_series(series, trend_windows=(0,))).collect()
     assert len(strength) == 1
+
+
+def test_series_are_fitted_in_several_tasks(spark):
+    days = spark.range(30).selectExpr("date_add(date'2020-01-01', cast(id as int)) calendar_date", "cast(id % 7 as double) observed")
+    series = days.crossJoin(spark.range(8).selectExpr("concat('plan ', id) segment"))
+    fitted = decompose_active_series(series, (7, 9)).select("segment", "t_window", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(fitted) == 16
+    assert len({r["task"] for r in fitted}) > 4

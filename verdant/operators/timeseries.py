@@ -27,6 +27,7 @@ from verdant.functions.rules import ACTIVE, AS_OF, CALENDAR_START
 PERIOD = 7
 SEASONAL_WINDOW = 7
 TREND_WINDOWS = (301, 401, 501, 683, 0)  # 0: the default window for the period
+FIT_TASKS = 64
 
 
 def default_trend_window(period: int = PERIOD, seasonal_window: int = SEASONAL_WINDOW) -> int:
@@ -157,7 +158,9 @@ def decompose_active_series(
             }
         )
 
-    return fan.groupBy("segment", "t_window").applyInPandas(fit, DECOMPOSITION_SCHEMA)
+    # The series are small but slow to fit. Spark would merge them into one task by their size, unless told a number.
+    spread = fan.repartition(FIT_TASKS, "segment", "t_window")
+    return spread.groupBy("segment", "t_window").applyInPandas(fit, DECOMPOSITION_SCHEMA)
 
 
 def series_strength(components: DataFrame) -> DataFrame:
